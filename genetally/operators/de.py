@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from genetally.functions.stats import erfc_py
 from genetally.operators import nbmodel as nb
+from genetally.session import ship_package
 
 TREND_ITERATIONS = 10
 
@@ -97,6 +98,7 @@ def _genewise(batches):
 
 def genewise_dispersions(rows: DataFrame) -> DataFrame:
     """Moments and Cox-Reid maximum-likelihood dispersion of every (scope, gene)."""
+    ship_package(rows.sparkSession)
     return rows.mapInPandas(_genewise, _GENEWISE_SCHEMA)
 
 
@@ -203,6 +205,7 @@ def shrink_and_test(rows: DataFrame, genewise: DataFrame, trend: DataFrame, prio
               .join(genewise.select("scope", "gene_id", "base_mean", "disp_gene"), ["scope", "gene_id"])
               .join(F.broadcast(trend.select("scope", "a0", "a1")), "scope", "left")
               .join(F.broadcast(prior), "scope", "left"))
+    ship_package(rows.sparkSession)
     return joined.mapInPandas(_shrink_and_test, _TEST_SCHEMA)
 
 
@@ -298,4 +301,5 @@ def fit_glm(rows: DataFrame, dispersions: DataFrame, X: np.ndarray, terms: list[
     ``rows`` are gene rows whose arrays follow the row order of ``X``.
     """
     joined = rows.join(dispersions.select("scope", "gene_id", "dispersion"), ["scope", "gene_id"])
+    ship_package(rows.sparkSession)
     return joined.select("gene_id", "y", "s", "dispersion").mapInPandas(_irls_factory(X, terms), _GLM_SCHEMA)

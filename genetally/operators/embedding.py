@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from genetally.session import ship_package
+
 DEFAULT_NEIGHBOURS = 15
 
 
@@ -47,6 +49,7 @@ def _partial_gram(batches):
 
 def gram(vectors: DataFrame) -> DataFrame:
     """Sample x sample Gram matrix per scope: (scope, i, j, g), partial products summed."""
+    ship_package(vectors.sparkSession)
     return (vectors.select("scope", "x").mapInPandas(_partial_gram, _GRAM_SCHEMA)
             .groupBy("scope", "i", "j").agg(F.sum("g").alias("g")))
 

@@ -221,7 +221,7 @@ def top_genes_heatmap(spark: SparkSession, folder: str, n: int = TOP_GENES) -> D
            .where(F.col("rank") <= n).select("comparison_id", "gene_id", "rank", "padj"))
     v = m.vst.withColumnRenamed("scope", "comparison_id").join(top, ["comparison_id", "gene_id"])
     g = Window.partitionBy("comparison_id", "gene_id")
-    z = (F.col("vst") - F.avg("vst").over(g)) / F.stddev_samp("vst").over(g)
+    z = F.try_divide(F.col("vst") - F.avg("vst").over(g), F.stddev_samp("vst").over(g))
     zc = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), z))
     return (v.withColumn("z", zc)
             .select("comparison_id", "gene_id", "rank", "padj", "sample_id", "vst", "z",

@@ -65,3 +65,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+_SHIPPED_FLAG = "spark.genetally.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``genetally`` package importable by Python workers (once per session).
+
+    Python steps (``mapInPandas``) unpickle functions by module reference, so the
+    workers need the package. When it is installed on the executors this is a no-op
+    in effect; otherwise the package is zipped on the driver and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+    import tempfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="genetally-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "genetally"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="genetally")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
