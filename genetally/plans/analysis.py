@@ -409,4 +409,4 @@ def enrichment_run(spark: SparkSession, folder: str, out_dir: str | None = None)
     put(volcano_table(spark, folder), "volcano")
     updown = gsea_updown_tables(spark, folder)
     put(updown, "enrichment")
-    return spark.read.parquet(f"{out}/enrichment")
+    return spark.read.schema(updown.schema).parquet(f"{out}/enrichment").select(*updown.columns)
