@@ -43,11 +43,14 @@ def exon_lists(gene_features: DataFrame) -> DataFrame:
 def exon_islands(gene_features: DataFrame) -> DataFrame:
     """Merge each gene's exons sharing at least one base (directly or by chain) into islands.
 
-    Gaps-and-islands: order exons by start, carry the running maximum end of the
-    previous exons; an exon starting after it opens a new island. Touching exons
-    (end + 1 = next start) stay apart. Windows are partitioned by gene and seqname.
+    Gaps-and-islands over the distinct intervals of a gene (each with its number of
+    exon rows), ordered by (start, end) so the order has no ties: carry the running
+    maximum end of the previous intervals; an interval starting after it opens a
+    new island. Touching exons (end + 1 = next start) stay apart. Windows are
+    partitioned by gene and seqname.
     """
-    ex = exons(gene_features).select("gene_id", "seqname", "start", "end")
+    ex = (exons(gene_features).groupBy("gene_id", "seqname", "start", "end")
+          .agg(F.count(F.lit(1)).alias("n")))
     order = Window.partitionBy("gene_id", "seqname").orderBy("start", "end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     flagged = (ex.withColumn("reach", F.max("end").over(before))
@@ -56,7 +59,7 @@ def exon_islands(gene_features: DataFrame) -> DataFrame:
                  .withColumn("island", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     return (flagged.groupBy("gene_id", "seqname", "island")
             .agg(F.min("start").alias("island_start"), F.max("end").alias("island_end"),
-                 F.count(F.lit(1)).alias("n_exons"))
+                 F.sum("n").alias("n_exons"))
             .drop("island"))
 
 
