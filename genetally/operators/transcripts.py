@@ -26,17 +26,22 @@ def kept_transcripts(transcript_quant: DataFrame) -> DataFrame:
     """Transcript FPKM rows of transcripts present in every sample, none null, mean not 0.
 
     Replaces a fold of N inner joins by one grouping: a transcript (null names equal)
-    is kept when its distinct samples equal the table's sample count.
+    is kept when its distinct samples equal the table's sample count. Identical
+    repeated rows count once. The distinct-sample count is the largest dense rank
+    of the sample within the transcript's window, so no per-row sample set is built;
+    all windows share one partitioning by the transcript key.
     """
     parsed = parse_attributes(transcript_quant)
     n_samples = F.lit(transcript_quant.select(names.quant_sample(F.col("file_path"))).distinct().count())
-    tx = parsed.where(F.col("feature") == "transcript").select("sample_id", *TRANSCRIPT_KEY, "fpkm")
+    tx = (parsed.where(F.col("feature") == "transcript")
+          .select("sample_id", *TRANSCRIPT_KEY, "fpkm").distinct())
     w = Window.partitionBy(*TRANSCRIPT_KEY)
-    return (tx.withColumn("_n", F.size(F.collect_set("sample_id").over(w)))
+    return (tx.withColumn("_rank", F.dense_rank().over(w.orderBy("sample_id")))
+              .withColumn("_n", F.max("_rank").over(w))
               .withColumn("_nulls", F.count_if(F.col("fpkm").isNull()).over(w))
               .withColumn("_mean", F.avg("fpkm").over(w))
               .where((F.col("_n") == n_samples) & (F.col("_nulls") == 0) & (F.col("_mean") != 0))
-              .drop("_n", "_nulls", "_mean"))
+              .drop("_rank", "_n", "_nulls", "_mean"))
 
 
 def transcript_fpkm(transcript_quant: DataFrame, descriptions: DataFrame) -> DataFrame:

@@ -357,9 +357,9 @@ reads AS (
          length(seq) AS read_len,
          length(seq) - length(replace(seq, 'N', '')) AS n_bases,
          CASE WHEN length(qual) = length(seq)
-              THEN len(list_filter(split(qual, ''), c -> ascii(c) - 33 < 15)) END AS low_qual_bases,
-         len(list_filter(split(qual, ''), c -> ascii(c) - 33 >= 20)) AS q20,
-         len(list_filter(split(qual, ''), c -> ascii(c) - 33 >= 30)) AS q30
+              THEN len(list_filter(split(qual, ''), lambda c: ascii(c) - 33 < 15)) END AS low_qual_bases,
+         len(list_filter(split(qual, ''), lambda c: ascii(c) - 33 >= 20)) AS q20,
+         len(list_filter(split(qual, ''), lambda c: ascii(c) - 33 >= 30)) AS q30
   FROM (SELECT DISTINCT * FROM fastq_records)
 ),
 own AS (
@@ -613,11 +613,15 @@ WITH fields AS (
   SELECT collection, line_no, string_split(line, chr(9)) AS f FROM (SELECT DISTINCT * FROM gene_set_lines)
 ),
 members AS (
-  SELECT collection, f[1] AS set_name, f[2] AS url, unnest(f[3:]) AS symbol
+  SELECT collection, line_no, f[1] AS set_name, f[2] AS url, unnest(f[3:]) AS symbol
   FROM fields WHERE len(f) >= 3
+),
+urls AS (
+  SELECT collection, set_name, arg_min(url, line_no) AS url FROM members GROUP BY ALL
 )
-SELECT DISTINCT collection, set_name, symbol, first(url) OVER (PARTITION BY collection, set_name) AS url0
-FROM members WHERE symbol <> ''
+SELECT DISTINCT m.collection, m.set_name, m.symbol, u.url
+FROM members m JOIN urls u USING (collection, set_name)
+WHERE m.symbol <> ''
 """
 
 GENE_SET_SIZES = r"""
@@ -649,3 +653,86 @@ SELECT path,
        CAST(count(DISTINCT (size_bytes, modified_at)) AS BIGINT) AS versions
 FROM fastq_files GROUP BY path
 """
+
+# Comparisons resolved to their samples, as in COMPARISON_CELLS (needs records and the sheet).
+_CELLS = """
+comparisons AS (
+  SELECT DISTINCT trim(ctrl_cell_type) AS cc, trim(ctrl_group) AS cg,
+         trim(treat_cell_type) AS tc, trim(treat_group) AS tg
+  FROM contrasts
+  WHERE line_no > 2 AND ctrl_cell_type IS NOT NULL AND ctrl_group IS NOT NULL
+    AND treat_cell_type IS NOT NULL AND treat_group IS NOT NULL
+),
+cell_samples AS (SELECT * FROM sheet_kept WHERE sample_id IN (SELECT sample_id FROM records)),
+cells AS (
+  SELECT cc || '_' || cg || '_vs_' || tc || '_' || tg AS comparison_id, s.sample_id
+  FROM comparisons c JOIN cell_samples s
+    ON (s.cell_type = c.cc AND s.treatment = c.cg) OR (s.cell_type = c.tc AND s.treatment = c.tg)
+)"""
+
+# Median-of-ratios factors per scope ('all' and every comparison).
+_SIZE_FACTORS = """
+scope_samples AS (
+  SELECT 'all' AS scope, sample_id FROM sample_ids
+  UNION SELECT comparison_id, sample_id FROM cells
+),
+scoped AS (SELECT s.scope, c.gene_id, c.sample_id, c.read_count FROM scope_samples s JOIN counts c USING (sample_id)),
+used AS (SELECT scope, gene_id, avg(ln(read_count)) AS g FROM scoped GROUP BY scope, gene_id HAVING min(read_count) > 0),
+ratios AS (SELECT s.scope, s.sample_id, ln(s.read_count) - u.g AS r FROM scoped s JOIN used u USING (scope, gene_id)),
+per_sample AS (SELECT scope, sample_id, exp(median(r)) AS size_factor, count(*) AS n FROM ratios GROUP BY ALL),
+factors AS (
+  SELECT s.scope, s.sample_id, p.size_factor, CAST(coalesce(p.n, 0) AS BIGINT) AS n_genes_used
+  FROM scope_samples s LEFT JOIN per_sample p USING (scope, sample_id)
+)"""
+
+SIZE_FACTORS = f"""
+WITH {_record_hits('')}, {_SHEET}, {_CELLS}, {_SIZE_FACTORS}
+SELECT scope, sample_id, size_factor, n_genes_used FROM factors
+"""
+
+NORMALIZED_COUNTS = f"""
+WITH {_record_hits('')}, {_SHEET}, {_CELLS}, {_SIZE_FACTORS},
+normed AS (
+  SELECT s.scope, s.gene_id, s.sample_id, s.read_count / f.size_factor AS norm_count
+  FROM scoped s JOIN factors f USING (scope, sample_id)
+)
+SELECT scope, gene_id, sample_id, norm_count,
+       avg(norm_count) OVER (PARTITION BY scope, gene_id) AS base_mean,
+       var_samp(norm_count) OVER (PARTITION BY scope, gene_id) AS base_var
+FROM normed
+"""
+
+QC_ROLLUP = f"""
+WITH {_record_hits('')}, {_READS},
+reads_part AS (
+  SELECT sample_id,
+         CAST(count(*) FILTER (WHERE reason <> 'malformed') AS BIGINT) AS raw_reads,
+         CAST(count(*) FILTER (WHERE reason = 'ok') AS BIGINT) AS passed_reads
+  FROM decided WHERE mate = 1 GROUP BY sample_id
+  HAVING count(*) FILTER (WHERE reason <> 'malformed') > 0
+),
+map_part AS (
+  SELECT sample_id, 100.0 * count(*) FILTER (WHERE flag & 4 = 0) / count(*) AS mapped_pct
+  FROM records WHERE flag & 256 = 0 GROUP BY sample_id
+),
+asg_part AS (
+  SELECT sample_id, CAST(count(*) FILTER (WHERE status = 'assigned') AS BIGINT) AS assigned,
+         100.0 * count(*) FILTER (WHERE status = 'assigned') / count(*) AS assigned_pct
+  FROM status GROUP BY sample_id
+),
+ids AS (SELECT sample_id FROM reads_part UNION SELECT sample_id FROM map_part UNION SELECT sample_id FROM asg_part)
+SELECT i.sample_id, r.raw_reads, r.passed_reads, m.mapped_pct, a.assigned, a.assigned_pct
+FROM ids i LEFT JOIN reads_part r USING (sample_id) LEFT JOIN map_part m USING (sample_id)
+LEFT JOIN asg_part a USING (sample_id)
+"""
+
+# The end-to-end runs return the rows of their last table.
+COUNT_RUN = COUNT_POSTPROCESS
+FULL_RUN = QC_ROLLUP
+
+STREAMING_GENE_COUNTS = f"""
+WITH {_record_hits('')}
+SELECT gene_id, sample_id, read_count FROM counts WHERE read_count > 0
+"""
+
+STREAMING_QC_INGEST = QC_LOG_TABLE

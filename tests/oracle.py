@@ -28,7 +28,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        if value == 0:
+        if abs(value) < 1e-12:
             return 0.0
         return float(f"{value:.{digits}g}")
     if hasattr(value, "item"):
