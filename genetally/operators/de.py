@@ -39,7 +39,7 @@ def gene_rows(norm: DataFrame, design: DataFrame) -> DataFrame:
     (scope, sample_id, grp INT) for the samples of each scope. Arrays are bounded by
     the number of samples of a scope.
     """
-    rows = norm.join(F.broadcast(design), ["scope", "sample_id"])
+    rows = norm.join(design, ["scope", "sample_id"])
     agg = rows.groupBy("scope", "gene_id").agg(
         F.array_sort(F.collect_list(F.struct("sample_id", "grp", "read_count", "size_factor"))).alias("x"),
         F.first("base_mean").alias("base_mean"), F.first("base_var").alias("base_var"))
@@ -115,7 +115,7 @@ def dispersion_trend(genewise: DataFrame, iterations: int = TREND_ITERATIONS) ->
     coefs = use.select("scope").distinct().select("scope", F.lit(0.1).alias("a0"), F.lit(1.0).alias("a1"),
                                                    F.lit(0).cast("bigint").alias("n_genes"))
     for _ in range(iterations):
-        fit = use.join(F.broadcast(coefs.select("scope", "a0", "a1")), "scope").withColumn("fit", F.col("a0") + F.col("a1") * F.col("x"))
+        fit = use.join(coefs.select("scope", "a0", "a1"), "scope").withColumn("fit", F.col("a0") + F.col("a1") * F.col("x"))
         ratio = F.col("yv") / F.col("fit")
         fit = fit.where((F.col("fit") > 0) & (ratio > 1e-4) & (ratio < 15)).withColumn(
             "w", F.lit(1.0) / (F.col("fit") * F.col("fit")))
@@ -135,10 +135,10 @@ def dispersion_trend(genewise: DataFrame, iterations: int = TREND_ITERATIONS) ->
 def prior_variance(genewise: DataFrame, trend: DataFrame) -> DataFrame:
     """Per scope: squared MAD of log(gene-wise / trend) dispersion residuals."""
     res = (genewise.where((F.col("base_mean") > 0) & (F.col("disp_gene") >= 100 * nb.MIN_DISP))
-           .join(F.broadcast(trend), "scope")
+           .join(trend, "scope")
            .withColumn("lr", F.log(F.col("disp_gene")) - F.log(F.col("a0") + F.col("a1") / F.col("base_mean"))))
     med = res.groupBy("scope").agg(F.median("lr").alias("m"))
-    mad = (res.join(F.broadcast(med), "scope").groupBy("scope")
+    mad = (res.join(med, "scope").groupBy("scope")
            .agg(F.median(F.abs(F.col("lr") - F.col("m"))).alias("mad")))
     return mad.select("scope", ((F.col("mad") * 1.4826) ** 2).alias("var_log_disp"))
 
@@ -203,8 +203,8 @@ def shrink_and_test(rows: DataFrame, genewise: DataFrame, trend: DataFrame, prio
     """MAP dispersions and (for two-group scopes) Wald tests of every (scope, gene)."""
     joined = (rows.drop("base_mean", "base_var")
               .join(genewise.select("scope", "gene_id", "base_mean", "disp_gene"), ["scope", "gene_id"])
-              .join(F.broadcast(trend.select("scope", "a0", "a1")), "scope", "left")
-              .join(F.broadcast(prior), "scope", "left"))
+              .join(trend.select("scope", "a0", "a1"), "scope", "left")
+              .join(prior, "scope", "left"))
     ship_package(rows.sparkSession)
     return joined.mapInPandas(_shrink_and_test, _TEST_SCHEMA)
 
@@ -242,7 +242,7 @@ def independent_filter(results: DataFrame, alpha: float = 0.1,
         F.percentile("base_mean", list(quantiles)).alias("cut"))
     grid = cuts.select("scope", F.posexplode("cut").alias("i", "cutoff")).withColumn(
         "theta", F.element_at(F.array(*[F.lit(q) for q in quantiles]), F.col("i") + 1))
-    cand = tested.select("scope", "gene_id", "base_mean", "pvalue").join(F.broadcast(grid), "scope").where(
+    cand = tested.select("scope", "gene_id", "base_mean", "pvalue").join(grid, "scope").where(
         (F.col("i") == 0) | (F.col("base_mean") > F.col("cutoff")))
     cand = cand.withColumn("cand", F.concat_ws("#", "scope", F.col("i").cast("string")))
     adj = bh_adjust(cand, group="cand", out="padj_cand")
@@ -250,9 +250,9 @@ def independent_filter(results: DataFrame, alpha: float = 0.1,
         F.count_if(F.col("padj_cand") < alpha).alias("rejections"))
     best_w = Window.partitionBy("scope").orderBy(F.col("rejections").desc(), F.col("i"))
     best = score.withColumn("_r", F.row_number().over(best_w)).where(F.col("_r") == 1).drop("_r")
-    chosen = adj.join(F.broadcast(best.select("scope", "i")), ["scope", "i"]).select(
+    chosen = adj.join(best.select("scope", "i"), ["scope", "i"]).select(
         "scope", "gene_id", F.col("padj_cand").alias("padj_filtered"))
-    return (results.join(F.broadcast(best.select("scope", "theta", "cutoff", "rejections")), "scope", "left")
+    return (results.join(best.select("scope", "theta", "cutoff", "rejections"), "scope", "left")
             .join(chosen, ["scope", "gene_id"], "left")
             .withColumn("filtered", F.col("pvalue").isNotNull() & F.col("padj_filtered").isNull()))
 

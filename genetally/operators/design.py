@@ -79,8 +79,9 @@ def comparisons(contrasts: DataFrame) -> DataFrame:
 def comparison_cells(contrasts: DataFrame, seq_samples: DataFrame, count_samples: DataFrame) -> DataFrame:
     """Control and treated samples of every comparison (one row per comparison, side, sample).
 
-    ``count_samples`` holds the sample ids that have alignments; the sheet is small
-    and broadcast, so both sides resolve in one pass without a driver loop.
+    ``count_samples`` holds the sample ids that have alignments. Both sides of every
+    comparison resolve in one join (the sheet is small, so AQE broadcasts it once its
+    size is measured), without a driver loop over comparisons.
     """
     sheet = clean_sheet(seq_samples).join(count_samples.select("sample_id").distinct(), "sample_id")
     comps = comparisons(contrasts)
@@ -90,7 +91,7 @@ def comparison_cells(contrasts: DataFrame, seq_samples: DataFrame, count_samples
         F.struct(F.lit("treat").alias("side"), F.col("treat_cell_type").alias("cell_type"),
                  F.col("treat_group").alias("treatment")))).alias("s")
     ).select("comparison_id", "s.*")
-    return (sides.join(F.broadcast(sheet), ["cell_type", "treatment"])
+    return (sides.join(sheet, ["cell_type", "treatment"])
             .select("comparison_id", "side", "sample_id", "cell_type", "treatment").distinct())
 
 

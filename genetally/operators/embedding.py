@@ -97,12 +97,12 @@ def nearest_samples(G: DataFrame, index: DataFrame, k: int = DEFAULT_NEIGHBOURS)
     """k nearest samples of every sample by Euclidean distance of expression profiles."""
     diag = G.where(F.col("i") == F.col("j")).select("scope", "i", F.col("g").alias("gi"))
     d = (G.where(F.col("i") != F.col("j"))
-         .join(F.broadcast(diag), ["scope", "i"])
-         .join(F.broadcast(diag.withColumnRenamed("i", "j").withColumnRenamed("gi", "gj")), ["scope", "j"])
+         .join(diag, ["scope", "i"])
+         .join(diag.withColumnRenamed("i", "j").withColumnRenamed("gi", "gj"), ["scope", "j"])
          .withColumn("distance", F.sqrt(F.greatest(F.lit(0.0), F.col("gi") + F.col("gj") - 2 * F.col("g")))))
     names_i = index.select("scope", "i", "sample_id")
     names_j = index.select("scope", F.col("i").alias("j"), F.col("sample_id").alias("neighbour_id"))
-    d = d.join(F.broadcast(names_i), ["scope", "i"]).join(F.broadcast(names_j), ["scope", "j"])
+    d = d.join(names_i, ["scope", "i"]).join(names_j, ["scope", "j"])
     w = Window.partitionBy("scope", "sample_id").orderBy("distance", "neighbour_id")
     return (d.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("scope", "sample_id", "rank", "neighbour_id", "distance"))

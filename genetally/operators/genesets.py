@@ -30,7 +30,7 @@ def set_sizes(gene_set_lines: DataFrame, gene_features: DataFrame,
               min_size: int = MIN_SET_SIZE, max_size: int = MAX_SET_SIZE) -> DataFrame:
     """Listed members, members in the annotation's named genes, and the size-window flag."""
     members = parse_sets(gene_set_lines)
-    universe = F.broadcast(named_universe(gene_features).withColumn("known", F.lit(1)))
+    universe = named_universe(gene_features).withColumn("known", F.lit(1))
     sizes = (members.join(universe, "symbol", "left")
              .groupBy("collection", "set_name")
              .agg(F.count(F.lit(1)).alias("n_listed"), F.count("known").alias("n_in_universe")))

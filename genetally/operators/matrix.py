@@ -53,7 +53,7 @@ def tpm(long: DataFrame, lengths: DataFrame) -> DataFrame:
 def fpkm(long: DataFrame, lengths: DataFrame, lib_sizes: DataFrame) -> DataFrame:
     """Fragments per kilobase per million: count * 1e9 / (length * N); null when N is 0."""
     joined = (long.join(lengths.select("gene_id", "length"), "gene_id")
-              .join(F.broadcast(lib_sizes.select("sample_id", "library_size")), "sample_id"))
+              .join(lib_sizes.select("sample_id", "library_size"), "sample_id"))
     denom = F.col("length").cast("double") * F.col("library_size")
     return joined.select("gene_id", "sample_id",
                          F.when(F.col("library_size") > 0,

@@ -17,9 +17,10 @@ def scope_members(samples: DataFrame, cells: DataFrame) -> DataFrame:
 def scoped_counts(long: DataFrame, members: DataFrame) -> DataFrame:
     """Counts of each scope's samples: (scope, gene_id, sample_id, read_count).
 
-    ``members`` is one row per (scope, sample) and is broadcast.
+    ``members`` is one row per (scope, sample); being sheet-sized, AQE turns this into a
+    broadcast join once its runtime size is known.
     """
-    return long.join(F.broadcast(members), "sample_id").select("scope", "gene_id", "sample_id", "read_count")
+    return long.join(members, "sample_id").select("scope", "gene_id", "sample_id", "read_count")
 
 
 def size_factors(scoped: DataFrame, members: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def size_factors(scoped: DataFrame, members: DataFrame) -> DataFrame:
     """
     n_scope = members.groupBy("scope").agg(F.count(F.lit(1)).alias("n_scope"))
     w = Window.partitionBy("scope", "gene_id")
-    ranked = (scoped.join(F.broadcast(n_scope), "scope")
+    ranked = (scoped.join(n_scope, "scope")
               .withColumn("n_pos", F.count_if(F.col("read_count") > 0).over(w))
               .where(F.col("n_pos") == F.col("n_scope"))
               .withColumn("lc", F.log(F.col("read_count").cast("double")))
@@ -46,7 +47,7 @@ def size_factors(scoped: DataFrame, members: DataFrame) -> DataFrame:
 def normalized_counts(scoped: DataFrame, factors: DataFrame) -> DataFrame:
     """Counts over size factors, with per (scope, gene) mean and sample variance."""
     w = Window.partitionBy("scope", "gene_id")
-    joined = scoped.join(F.broadcast(factors.select("scope", "sample_id", "size_factor")),
+    joined = scoped.join(factors.select("scope", "sample_id", "size_factor"),
                          ["scope", "sample_id"])
     norm = joined.withColumn("norm_count", F.try_divide(F.col("read_count").cast("double"),
                                                         F.col("size_factor")))

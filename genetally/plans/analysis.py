@@ -108,7 +108,7 @@ class ExpressionModel:
     @cached_property
     def vst(self) -> DataFrame:
         """Variance-stabilised values per (scope, gene, sample) with the scope's blind trend."""
-        v = self.norm.join(F.broadcast(self.blind_trend.select("scope", "a0", "a1")), "scope", "left")
+        v = self.norm.join(self.blind_trend.select("scope", "a0", "a1"), "scope", "left")
         return self._persist(v.select(
             "scope", "gene_id", "sample_id", "norm_count",
             normalise.vst_expr(F.col("norm_count"), F.coalesce("a0", F.lit(0.0)),
@@ -185,7 +185,7 @@ def de_significant_table(spark: SparkSession, folder: str, out_dir: str | None =
     sig = m.results.where((F.col("pvalue") < HIT_P) & (F.abs("log2_fold_change") > HIT_LFC))
     cells = m.cells.select("comparison_id", "sample_id", "side")
     joined = (sig.join(m.first_symbol, "gene_id", "left")
-              .join(F.broadcast(cells), "comparison_id")
+              .join(cells, "comparison_id")
               .join(m.published, ["gene_id", "sample_id"]))
     out = joined.select("comparison_id", "gene_id", "symbol", "base_mean", "log2_fold_change", "lfc_se",
                         "stat", "pvalue", "padj", "side", "sample_id", "read_count")
@@ -241,7 +241,7 @@ def sample_pca(spark: SparkSession, folder: str, components: tuple[int, int] = (
     G, idx = _gram_of(m.vst)
     scores = embedding.pca_scores(spark, G, idx, components)
     sheet = design.clean_sheet(m.tables.seq_samples)
-    return scores.join(F.broadcast(sheet), "sample_id", "left")
+    return scores.join(sheet, "sample_id", "left")
 
 
 def pca_top_variable(spark: SparkSession, folder: str, ntop: int = 500) -> DataFrame:
@@ -250,10 +250,10 @@ def pca_top_variable(spark: SparkSession, folder: str, ntop: int = 500) -> DataF
     allv = m.vst.where(F.col("scope") == normalise.ALL_SCOPE)
     var = allv.groupBy("gene_id").agg(F.var_samp("vst").alias("v"))
     top = var.orderBy(F.col("v").desc(), "gene_id").limit(ntop).select("gene_id")
-    G, idx = _gram_of(allv.join(F.broadcast(top), "gene_id"))
+    G, idx = _gram_of(allv.join(top, "gene_id"))
     scores = embedding.pca_scores(spark, G, idx, (1, 2))
     sheet = design.clean_sheet(m.tables.seq_samples)
-    return scores.join(F.broadcast(sheet), "sample_id", "left")
+    return scores.join(sheet, "sample_id", "left")
 
 
 def sample_knn(spark: SparkSession, folder: str, k: int = embedding.DEFAULT_NEIGHBOURS) -> DataFrame:
@@ -277,7 +277,7 @@ def umap_embedding(spark: SparkSession, folder: str, k: int = embedding.DEFAULT_
     Y = embedding.umap_layout(dist, k)
     rows = [(names[i], float(Y[i, 0]), float(Y[i, 1])) for i in range(n)]
     out = spark.createDataFrame(rows, "sample_id string, umap_1 double, umap_2 double")
-    return out.join(F.broadcast(design.clean_sheet(m.tables.seq_samples)), "sample_id", "left")
+    return out.join(design.clean_sheet(m.tables.seq_samples), "sample_id", "left")
 
 
 # ---- enrichment -------------------------------------------------------------------------

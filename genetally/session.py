@@ -8,10 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings every job relies on: UTC timestamps, AQE with skew-join
-# splitting and partition coalescing.
+# splitting and partition coalescing. Joins with small derived tables (per-sample
+# or per-comparison figures) carry no broadcast hint: AQE measures their actual
+# size at run time and broadcasts them only below the threshold, otherwise the
+# join stays a sort-merge join.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -84,12 +84,12 @@ def stream_qc_ingest(spark: SparkSession, logs_path: str, table: str, checkpoint
         snapshots.write(lines, lines_table, batch_id)
         lines = snapshots.latest(spark, lines_table, LINES_SCHEMA)
         touched = batch.select(names.log_sample(F.col("log_path")).alias("sample")).distinct()
-        affected = lines.join(F.broadcast(touched), names.log_sample(F.col("log_path")) == F.col("sample"),
+        affected = lines.join(touched, names.log_sample(F.col("log_path")) == F.col("sample"),
                               "left_semi")
         fresh = qclogs.qc_table(affected)
         prev = snapshots.latest(spark, qc_table, QC_SCHEMA, before=batch_id)
         keep = prev.withColumn("sample", F.regexp_replace("sample_name", "_[12]$", "")).join(
-            F.broadcast(touched), "sample", "left_anti").drop("sample")
+            touched, "sample", "left_anti").drop("sample")
         snapshots.write(keep.unionByName(fresh), qc_table, batch_id)
 
     _run(stream, upsert, checkpoint)
