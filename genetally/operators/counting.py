@@ -59,11 +59,14 @@ def gene_keys_are_unique(exon_bins: DataFrame) -> bool:
 
 def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stranded: str = "none",
                        width: int = BIN_WIDTH, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                       feature_type: str = "exon", group_key: str = "gene_id") -> DataFrame:
+                       feature_type: str = "exon", group_key: str = "gene_id",
+                       countable_only: bool = False) -> DataFrame:
     """One row per distinct alignment record: sample_id, status and the gene it is assigned to.
 
     ``stranded`` is 'none' (strand ignored) or 'reverse' (first-in-pair and unpaired
     reads on the strand opposite to the exon, second-in-pair on the same strand).
+    With ``countable_only`` unmapped, secondary and multi-mapped records are dropped
+    before the per-record shuffle: enough for counts, which only use assigned records.
 
     The per-record decision aggregates a 64-bit key of the gene id so the
     aggregation stays hash-based; the gene id is restored by a join on that key
@@ -73,7 +76,10 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     flag = F.col("flag")
     countable = (~has_bit(flag, UNMAPPED) & ~has_bit(flag, SECONDARY)
                  & (F.col("nh").isNull() | (F.col("nh") == 1)))
-    recs = alignments.select(*RECORD_COLUMNS).withColumn(
+    recs = alignments.select(*RECORD_COLUMNS)
+    if countable_only:
+        recs = recs.where(countable)
+    recs = recs.withColumn(
         "blocks", F.when(countable, aligned_blocks()).otherwise(
             F.array().cast("array<struct<block_start:bigint,block_end:bigint>>")))
     if stranded == "reverse":
@@ -144,9 +150,14 @@ def assignment_summary(assignments: DataFrame) -> DataFrame:
     return per.select("sample_id", F.expr(f"stack({len(STATUSES)}, {stack}) AS (status, n_records)"))
 
 
-def sample_list(summary: DataFrame) -> list[str]:
+def alignment_samples(alignments: DataFrame) -> DataFrame:
+    """Distinct sample ids of the alignment files (a one-column scan and a distinct)."""
+    return alignments.select(names.bam_sample_id(F.col("bam_path")).alias("sample_id")).distinct()
+
+
+def sample_list(samples: DataFrame) -> list[str]:
     """Sorted sample ids of a per-sample table (bounded by the number of samples)."""
-    return [r[0] for r in summary.select("sample_id").distinct().orderBy("sample_id").collect()]
+    return [r[0] for r in samples.select("sample_id").distinct().orderBy("sample_id").collect()]
 
 
 def counts_wide(counts: DataFrame, genes: DataFrame, samples: list[str]) -> DataFrame:

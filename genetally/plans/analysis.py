@@ -410,3 +410,29 @@ def enrichment_run(spark: SparkSession, folder: str, out_dir: str | None = None)
     updown = gsea_updown_tables(spark, folder)
     put(updown, "enrichment")
     return spark.read.schema(updown.schema).parquet(f"{out}/enrichment").select(*updown.columns)
+
+
+def breadth_table(results: DataFrame, p_cut: float = HIT_P, lfc_cut: float = HIT_LFC) -> DataFrame:
+    """Per gene: comparisons that call it a hit, up and down, and whether the call is specific.
+
+    A hit uses the significant-gene rule of the result tables (p below ``p_cut`` and
+    absolute log2 fold change above ``lfc_cut``). One aggregation keyed by gene; the
+    comparison lists are bounded by the number of comparisons.
+    """
+    lfc = F.col("log2_fold_change")
+    hit = (F.col("pvalue") < p_cut) & (F.abs(lfc) > lfc_cut)
+    up, down = hit & (lfc > 0), hit & (lfc < 0)
+    per = results.groupBy("gene_id").agg(
+        F.count_if(F.col("pvalue").isNotNull()).alias("n_tested"),
+        F.count_if(up).alias("n_up"), F.count_if(down).alias("n_down"),
+        F.array_join(F.array_sort(F.collect_list(F.when(up, F.col("comparison_id")))), ";").alias("up_in"),
+        F.array_join(F.array_sort(F.collect_list(F.when(down, F.col("comparison_id")))), ";").alias("down_in"))
+    n_hit = F.col("n_up") + F.col("n_down")
+    return (per.where(n_hit > 0)
+            .withColumn("specific", n_hit == 1)
+            .select("gene_id", "n_tested", "n_up", "n_down", "up_in", "down_in", "specific"))
+
+
+def response_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes called significant in several comparisons versus in one only (shared or specific responses)."""
+    return breadth_table(_model(spark, folder).results)

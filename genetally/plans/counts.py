@@ -24,24 +24,31 @@ class CountResult:
 def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | None = None) -> CountResult:
     """Assign every alignment record and build the zero-filled count matrix.
 
-    When ``persist_dir`` is given the record assignments are written there once and
-    read back, cutting lineage so that every later table reuses them.
+    The sample list comes from a one-column distinct over the alignment files. When
+    ``persist_dir`` is given all record assignments are written there once and read
+    back, so counts and the assignment summary share one pass over the alignments;
+    otherwise counts are built from countable records only (a smaller shuffle) and
+    the summary stays a lazy plan of its own.
     """
-    asg = counting.record_assignments(tables.alignments, tables.gene_features, stranded=stranded)
+    full = counting.record_assignments(tables.alignments, tables.gene_features, stranded=stranded)
     if persist_dir:
-        asg.write.mode("overwrite").parquet(f"{persist_dir}/record_assignments")
-        asg = tables.spark.read.parquet(f"{persist_dir}/record_assignments")
-    summary = counting.assignment_summary(asg)
+        full.write.mode("overwrite").parquet(f"{persist_dir}/record_assignments")
+        full = tables.spark.read.parquet(f"{persist_dir}/record_assignments")
+        countable = full
+    else:
+        countable = counting.record_assignments(tables.alignments, tables.gene_features,
+                                                stranded=stranded, countable_only=True)
+    summary = counting.assignment_summary(full)
     if persist_dir:
         summary.write.mode("overwrite").parquet(f"{persist_dir}/assignment_summary")
         summary = tables.spark.read.parquet(f"{persist_dir}/assignment_summary")
-    samples = counting.sample_list(summary)
-    counts = counting.assigned_counts(asg, tables.gene_features)
+    samples = counting.sample_list(counting.alignment_samples(tables.alignments))
+    counts = counting.assigned_counts(countable, tables.gene_features)
     genes = annotation.exon_lists(tables.gene_features).join(
         annotation.gene_lengths(tables.gene_features).select("gene_id", "length"), "gene_id")
     wide = counting.counts_wide(counts, genes, samples)
     long = counting.counts_long(wide, samples)
-    return CountResult(asg, summary, samples, genes, wide, long)
+    return CountResult(full, summary, samples, genes, wide, long)
 
 
 def gene_feature_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -253,7 +253,7 @@ def gene_set_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def scoped_inputs(tables: Tables, result: count_jobs.CountResult | None = None):
     """Counts per scope and scope membership, from the count matrix and comparisons."""
     result = result or count_jobs.count_reads(tables)
-    samples = result.summary.select("sample_id").distinct()
+    samples = count_jobs.counting.alignment_samples(tables.alignments)
     cells = design.comparison_cells(tables.contrasts, tables.seq_samples, samples)
     members = normalise.scope_members(samples, cells)
     return normalise.scoped_counts(result.long, members), members, cells
