@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from genetally.operators import annotation, counting, matrix
+from genetally.session import work_dir
+from genetally.sources import sinks
 from genetally.sources.tables import Tables
 
 
@@ -51,9 +53,26 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     return CountResult(full, summary, samples, genes, wide, long)
 
 
-def gene_feature_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw read counts per gene and sample by exon overlap, zeros included."""
-    return count_reads(Tables(spark, folder)).long
+def write_raw_matrix(result: CountResult, out: str) -> None:
+    """Raw count matrix (gene id, exon lists, length, one column per sample) and the assignment summary.
+
+    Both are small (genes x samples, samples x statuses) and written as one
+    tab-separated file each.
+    """
+    sinks.write_tsv(result.wide.coalesce(1), f"{out}/raw_counts")
+    sinks.write_tsv(result.summary.orderBy("sample_id", "status").coalesce(1), f"{out}/raw_counts_summary")
+
+
+def gene_feature_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Raw read counts per gene and sample by exon overlap, zeros included.
+
+    Writes the wide raw matrix and the per-sample assignment summary beside it; the
+    record assignments are computed once and shared by both.
+    """
+    out = out_dir or work_dir(spark, "gene_counts")
+    result = count_reads(Tables(spark, folder), persist_dir=f"{out}/counting")
+    write_raw_matrix(result, out)
+    return result.long
 
 
 def stranded_gene_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +99,25 @@ def published_counts(tables: Tables, result: CountResult) -> DataFrame:
     return matrix.with_names(long, names).select("gene_id", "gene_name", "sample_id", "read_count")
 
 
-def count_postprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """Published count matrix: all-zero genes removed, one gene name attached."""
+def write_published(published: DataFrame, samples: list[str], path: str) -> None:
+    """Wide published table: gene id, gene name, then one count column per sample."""
+    wide = published.groupBy("gene_id", "gene_name").pivot("sample_id", samples).agg(F.first("read_count"))
+    sinks.write_tsv(wide.coalesce(1), path)
+
+
+def count_postprocess(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Published count matrix: all-zero genes removed, one gene name attached.
+
+    Writes the wide published table (gene id, gene name, one column per sample).
+    """
     t = Tables(spark, folder)
-    return published_counts(t, count_reads(t))
+    out = out_dir or work_dir(spark, "published_counts")
+    result = count_reads(t)
+    published = published_counts(t, result)
+    sinks.write_parquet(published, f"{out}/long")
+    published = spark.read.parquet(f"{out}/long")
+    write_published(published, result.samples, f"{out}/counts")
+    return published
 
 
 def tpm_table(tables: Tables, result: CountResult) -> DataFrame:
@@ -91,10 +125,20 @@ def tpm_table(tables: Tables, result: CountResult) -> DataFrame:
     return matrix.tpm(kept, result.genes)
 
 
-def tpm_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """TPM per kept gene and sample from assigned counts and gene length."""
+def tpm_matrix(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """TPM per kept gene and sample from assigned counts and gene length.
+
+    Writes the wide TPM table keeping the gene id column.
+    """
     t = Tables(spark, folder)
-    return tpm_table(t, count_reads(t))
+    out = out_dir or work_dir(spark, "tpm")
+    result = count_reads(t)
+    tpm = tpm_table(t, result)
+    sinks.write_parquet(tpm, f"{out}/long")
+    tpm = spark.read.parquet(f"{out}/long")
+    wide = tpm.groupBy("gene_id").pivot("sample_id", result.samples).agg(F.first("tpm"))
+    sinks.write_tsv(wide.coalesce(1), f"{out}/TPM")
+    return tpm
 
 
 def fpkm_from_counts(spark: SparkSession, folder: str) -> DataFrame:

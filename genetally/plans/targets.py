@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from genetally.operators import alignments as aln, design, qclogs, reads, transcripts
+from genetally.operators import alignments as aln, design, qclogs, reads
 from genetally.plans import counts as count_jobs
 from genetally.plans import steps
 from genetally.session import work_dir
@@ -52,14 +52,11 @@ def run_counts(tables: Tables, out: str) -> tuple[DataFrame, count_jobs.CountRes
                         f"{out}/unknown_read_files")
     decisions = steps.filter_reads(tables, f"{out}/filtered")
     result = count_jobs.count_reads(tables, persist_dir=f"{out}/counting")
-    sinks.write_tsv(result.wide.coalesce(1), f"{out}/raw_counts")
-    sinks.write_tsv(result.summary.coalesce(1), f"{out}/raw_counts_summary")
+    count_jobs.write_raw_matrix(result, out)
     published = count_jobs.published_counts(tables, result)
     sinks.write_parquet(published, f"{out}/published_counts_long")
     published = spark.read.parquet(f"{out}/published_counts_long")
-    wide = published.groupBy("gene_id", "gene_name").pivot("sample_id", result.samples).agg(
-        F.first("read_count"))
-    sinks.write_tsv(wide.coalesce(1), f"{out}/counts")
+    count_jobs.write_published(published, result.samples, f"{out}/counts")
     return published, result, decisions
 
 
