@@ -1,4 +1,4 @@
-"""Reference blocks of an alignment from its CIGAR string, as higher-order array expressions."""
+"""Reference blocks of an alignment from its CIGAR string, as Column expressions."""
 
 from __future__ import annotations
 
@@ -6,22 +6,14 @@ from pyspark.sql import Column, functions as F
 
 # A CIGAR that parses: one or more '<length><op>' items.
 CIGAR_PATTERN = r"^([0-9]+[MIDNSHP=X])+$"
+# The most common CIGAR: one match run ('100M'), a single block.
+_SINGLE_MATCH = r"^[0-9]+M$"
 
-_BLOCKS_SQL = """
-filter(
-  transform(
-    regexp_extract_all({cigar}, '([0-9]+[MIDNSHP=X])', 1),
-    (op, i) -> named_struct(
-      'op', right(op, 1),
-      'len', cast(left(op, length(op) - 1) AS BIGINT),
-      'offset', aggregate(
-          slice(transform(regexp_extract_all({cigar}, '([0-9]+[MIDNSHP=X])', 1),
-                          o -> IF(right(o, 1) IN ('M', '=', 'X', 'D', 'N'),
-                                  cast(left(o, length(o) - 1) AS BIGINT), 0L)),
-                1, i),
-          0L, (acc, x) -> acc + x))),
-  b -> b.op IN ('M', '=', 'X'))
-"""
+_BLOCK_TYPE = "array<struct<block_start:bigint,block_end:bigint>>"
+
+
+def _op_length(op: Column) -> Column:
+    return F.substring(op, 1, F.length(op) - 1).try_cast("bigint")
 
 
 def aligned_blocks(cigar: str = "cigar", pos: str = "pos") -> Column:
@@ -29,14 +21,26 @@ def aligned_blocks(cigar: str = "cigar", pos: str = "pos") -> Column:
 
     Ops M, = and X form one block each; D and N skip reference bases; I, S, H, P
     cover none. Unparseable CIGARs and '*' give an empty array.
+
+    A single match run takes a direct path; other CIGARs are split into ops once and
+    folded left to right, carrying the reference offset and the blocks found so far.
     """
-    blocks = F.expr(_BLOCKS_SQL.format(cigar=cigar))
-    as_ranges = F.transform(
-        blocks,
-        lambda b: F.struct(
-            (F.col(pos) + b["offset"]).alias("block_start"),
-            (F.col(pos) + b["offset"] + b["len"] - 1).alias("block_end"),
-        ),
-    )
-    return F.when(F.col(cigar).rlike(CIGAR_PATTERN), as_ranges).otherwise(
-        F.array().cast("array<struct<block_start:bigint,block_end:bigint>>"))
+    c, p = F.col(cigar), F.col(pos)
+    single = F.array(F.struct(p.alias("block_start"),
+                              (p + _op_length(c) - 1).alias("block_end")))
+    ops = F.regexp_extract_all(c, F.lit("([0-9]+[MIDNSHP=X])"), 1)
+    start = F.struct(F.lit(0).cast("bigint").alias("off"), F.array().cast(_BLOCK_TYPE).alias("blocks"))
+
+    def step(acc: Column, op: Column) -> Column:
+        kind, n = F.substring(op, -1, 1), _op_length(op)
+        block = F.struct((p + acc["off"]).alias("block_start"),
+                         (p + acc["off"] + n - 1).alias("block_end"))
+        return F.struct(
+            (acc["off"] + F.when(kind.isin("M", "=", "X", "D", "N"), n).otherwise(F.lit(0))).alias("off"),
+            F.when(kind.isin("M", "=", "X"), F.array_append(acc["blocks"], block))
+             .otherwise(acc["blocks"]).alias("blocks"))
+
+    general = F.aggregate(ops, start, step, lambda acc: acc["blocks"])
+    return (F.when(c.rlike(_SINGLE_MATCH), single)
+            .when(c.rlike(CIGAR_PATTERN), general)
+            .otherwise(F.array().cast(_BLOCK_TYPE)))
