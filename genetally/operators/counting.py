@@ -172,6 +172,23 @@ def counts_wide(counts: DataFrame, genes: DataFrame, samples: list[str]) -> Data
                        *[F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("bigint").alias(s) for s in samples])
 
 
+def counts_filled(counts: DataFrame, genes: DataFrame, samples: list[str], kept_only: bool = False) -> DataFrame:
+    """Long (gene_id, sample_id, read_count) for every gene of ``genes`` and every sample, zeros included.
+
+    Non-zero counts are gathered per gene into a sample -> count map (bounded by the
+    number of samples); each gene row then expands over the sample list. There are
+    no wide rows and no join with a genes x samples grid. With ``kept_only`` only
+    genes having reads in some sample are kept (the map is empty for the others).
+    """
+    per_gene = counts.where(F.col("read_count") > 0).groupBy("gene_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("sample_id", "read_count"))).alias("m"))
+    base = genes.select("gene_id").distinct().join(per_gene, "gene_id", "inner" if kept_only else "left")
+    sample_arr = F.array(*[F.lit(x) for x in samples]) if samples else F.array().cast("array<string>")
+    expanded = base.select("gene_id", "m", F.explode(sample_arr).alias("sample_id"))
+    return expanded.select("gene_id", "sample_id",
+                           F.coalesce(F.col("m")[F.col("sample_id")], F.lit(0)).cast("bigint").alias("read_count"))
+
+
 def counts_long(wide: DataFrame, samples: list[str]) -> DataFrame:
     """Long (gene_id, sample_id, read_count) rows of a wide count matrix."""
     if not samples:

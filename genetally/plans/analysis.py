@@ -46,8 +46,7 @@ class ExpressionModel:
     @cached_property
     def published(self) -> DataFrame:
         """Counts of genes with reads somewhere: the matrix the enrichment step reads."""
-        kept = matrix.drop_zero_genes_wide(self.counts.wide, self.counts.samples)
-        return self._persist(counting.counts_long(kept, self.counts.samples), "published_counts")
+        return self._persist(self.counts.kept, "published_counts")
 
     @cached_property
     def cells(self) -> DataFrame:

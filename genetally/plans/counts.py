@@ -21,6 +21,7 @@ class CountResult:
     genes: DataFrame
     wide: DataFrame
     long: DataFrame
+    kept: DataFrame
 
 
 def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | None = None) -> CountResult:
@@ -49,8 +50,9 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     genes = annotation.exon_lists(tables.gene_features).join(
         annotation.gene_lengths(tables.gene_features).select("gene_id", "length"), "gene_id")
     wide = counting.counts_wide(counts, genes, samples)
-    long = counting.counts_long(wide, samples)
-    return CountResult(full, summary, samples, genes, wide, long)
+    long = counting.counts_filled(counts, genes, samples)
+    kept = counting.counts_filled(counts, genes, samples, kept_only=True)
+    return CountResult(full, summary, samples, genes, wide, long, kept)
 
 
 def write_raw_matrix(result: CountResult, out: str) -> None:
@@ -93,8 +95,7 @@ def library_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_counts(tables: Tables, result: CountResult) -> DataFrame:
     """Counts of genes with reads in some sample, with one human gene name per gene."""
-    kept = matrix.drop_zero_genes_wide(result.wide, result.samples)
-    long = counting.counts_long(kept, result.samples)
+    long = result.kept
     names = annotation.human_names(tables.gene_symbols)
     return matrix.with_names(long, names).select("gene_id", "gene_name", "sample_id", "read_count")
 
@@ -121,8 +122,7 @@ def count_postprocess(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def tpm_table(tables: Tables, result: CountResult) -> DataFrame:
-    kept = counting.counts_long(matrix.drop_zero_genes_wide(result.wide, result.samples), result.samples)
-    return matrix.tpm(kept, result.genes)
+    return matrix.tpm(result.kept, result.genes)
 
 
 def tpm_matrix(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
