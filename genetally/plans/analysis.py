@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 import numpy as np
 
-from genetally.operators import annotation, counting, de, design, embedding, genesets, gsea, matrix, normalise
+from genetally.operators import annotation, de, design, embedding, genesets, gsea, matrix, normalise
 from genetally.plans import counts as count_jobs
 from genetally.session import work_dir
 from genetally.sources.tables import Tables
