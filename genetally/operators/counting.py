@@ -50,11 +50,11 @@ def binned_exons(gene_features: DataFrame, width: int = BIN_WIDTH,
         F.explode(_bins(F.col("start"), F.col("end"), width)).alias("x_bin"))
 
 
-def gene_keys_are_unique(exon_bins: DataFrame) -> bool:
-    """True when no two gene ids of the annotation share a 64-bit gene key."""
-    row = exon_bins.agg(F.countDistinct("gene_id").alias("g"),
+def exon_bin_stats(exon_bins: DataFrame) -> tuple[int, bool]:
+    """Row count of the exon bins and whether no two gene ids share a 64-bit gene key (one job)."""
+    row = exon_bins.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("gene_id").alias("g"),
                         F.countDistinct("gene_key").alias("k")).first()
-    return row["g"] == row["k"]
+    return row["n"], row["g"] == row["k"]
 
 
 def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stranded: str = "none",
@@ -96,9 +96,9 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
               .withColumn("b_bin", F.explode_outer(
                   _bins(F.col("b.block_start"), F.col("b.block_end"), width))))
     exon_bins = binned_exons(gene_features, width, feature_type, group_key)
-    hashed = gene_keys_are_unique(exon_bins)
+    n_bins, hashed = exon_bin_stats(exon_bins)
     gene_col = "gene_key" if hashed else "gene_id"
-    side = maybe_broadcast(exon_bins.drop("gene_id" if hashed else "gene_key"), broadcast_rows)
+    side = maybe_broadcast(exon_bins.drop("gene_id" if hashed else "gene_key"), broadcast_rows, rows=n_bins)
     cond = ((F.col("rname") == F.col("x_seqname")) & (F.col("b_bin") == F.col("x_bin"))
             & (F.col("b.block_start") <= F.col("x_end")) & (F.col("b.block_end") >= F.col("x_start")))
     if stranded == "reverse":

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it unchanged.
 
     Counting is cheap for the tables this is used on (annotation-sized, not read-sized);
-    the limit keeps the broadcast bounded when such a table unexpectedly grows.
+    the limit keeps the broadcast bounded when such a table unexpectedly grows. A row
+    count measured already can be passed as ``rows``.
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df

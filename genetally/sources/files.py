@@ -202,3 +202,13 @@ def read_count_matrix(spark: SparkSession, path: str) -> DataFrame:
     sample = F.regexp_replace(F.substring_index("column", "/", -1), r"\.sorted\.bam$", "")
     return long.select(F.col("Geneid").alias("gene_id"), sample.alias("sample_id"),
                        F.col("read_count").try_cast("bigint").alias("read_count"))
+
+
+def read_published_counts(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """A published count table (gene id, gene name, one column per sample) as long
+    (gene_id, gene_name, sample_id, read_count)."""
+    wide = spark.read.option("sep", sep).option("header", True).option("inferSchema", False).csv(path)
+    gene_col, name_col, samples = wide.columns[0], wide.columns[1], wide.columns[2:]
+    long = wide.unpivot([gene_col, name_col], [F.col(f"`{c}`") for c in samples], "sample_id", "read_count")
+    return long.select(F.col(f"`{gene_col}`").alias("gene_id"), F.col(f"`{name_col}`").alias("gene_name"),
+                       "sample_id", F.col("read_count").try_cast("bigint").alias("read_count"))

@@ -138,3 +138,10 @@ def test_count_matrix_to_long(spark, tmp_path):
         "G2\tchr2\t5\t9\t-\t5\t0\t7\n")
     got = {tuple(r) for r in files.read_count_matrix(spark, str(tmp_path / "counts.txt")).collect()}
     assert got == {("G1", "s1", 5), ("G1", "s2", 0), ("G2", "s1", 0), ("G2", "s2", 7)}
+
+
+def test_published_counts_to_long(spark, tmp_path):
+    # Made-up published table: gene id, gene name (one missing), two samples.
+    (tmp_path / "counts.tsv").write_text("Geneid\tGene name\ts1\ts2\nG1\tABC1\t5\t0\nG2\t\t0\t7\n")
+    got = {tuple(r) for r in files.read_published_counts(spark, str(tmp_path / "counts.tsv")).collect()}
+    assert got == {("G1", "ABC1", "s1", 5), ("G1", "ABC1", "s2", 0), ("G2", None, "s1", 0), ("G2", None, "s2", 7)}
