@@ -24,14 +24,17 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 # ---- alignments -------------------------------------------------------------------------
 
 def alignment_filter_sort(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Aligned records written per sample, ordered by reference name and position."""
+    """Aligned records written per sample, ordered by reference name and position.
+
+    Each sample's folder holds part files that, taken in name order, list its records
+    by (rname, pos); the returned table is that output, read back.
+    """
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "sorted_alignments")
     ordered = aln.sorted_by_position(aln.aligned_records(t.alignments))
     ordered.write.mode("overwrite").partitionBy("sample_id").parquet(out)
     back = spark.read.parquet(out)
-    return back.select("sample_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "nh").orderBy(
-        "sample_id", "rname", "pos")
+    return back.select("sample_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "nh")
 
 
 def mapping_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,3 +164,25 @@ def test_response_breadth_counts_hits_per_gene(spark):
     assert (got["g1"]["n_tested"], got["g1"]["n_up"], got["g1"]["n_down"]) == (3, 1, 1)
     assert (got["g1"]["up_in"], got["g1"]["down_in"], got["g1"]["specific"]) == ("c1", "c2", False)
     assert (got["g2"]["n_up"], got["g2"]["up_in"], got["g2"]["specific"]) == (1, "c2", True)
+
+
+def test_sorted_alignment_files_are_in_position_order(spark, data_root, tmp_path):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from genetally.plans import steps
+
+    out = str(tmp_path / "sorted")
+    steps.alignment_filter_sort(spark, f"{data_root}/sf0.001", out_dir=out)
+    samples = sorted(glob.glob(os.path.join(out, "sample_id=*")))
+    assert samples
+    for folder in samples:
+        keys = []
+        for part in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            t = pq.read_table(part, columns=["rname", "pos", "flag"])
+            keys += list(zip(t.column("rname").to_pylist(), t.column("pos").to_pylist()))
+            assert all(f & 4 == 0 for f in t.column("flag").to_pylist())
+        as_bytes = [(r.encode(), p) for r, p in keys]
+        assert as_bytes == sorted(as_bytes)
