@@ -102,20 +102,27 @@ def genewise_dispersions(rows: DataFrame) -> DataFrame:
     return rows.mapInPandas(_genewise, _GENEWISE_SCHEMA)
 
 
-def dispersion_trend(genewise: DataFrame, iterations: int = TREND_ITERATIONS) -> DataFrame:
+def dispersion_trend(genewise: DataFrame, iterations: int = TREND_ITERATIONS,
+                     tolerance: float = 1e-6) -> DataFrame:
     """Fit alpha(mu) = a0 + a1 / mu per scope (gamma GLM, identity link, IRLS).
 
     Genes with base mean above 0 and gene-wise dispersion at least 100 times the
     minimum take part; in each iteration genes whose ratio to the current fit lies
-    outside (1e-4, 15) are left out. Each iteration is one grouped aggregation;
-    the tiny coefficient table is checkpointed between iterations.
+    outside (1e-4, 15) are left out. Each iteration is one grouped aggregation over
+    the gene rows; its result, one coefficient row per scope, is brought back and
+    fed to the next iteration as a small literal table (no lineage grows across
+    iterations). Iteration stops when, in every scope, the squared relative changes
+    of the two coefficients sum to at most ``tolerance``, or after ``iterations`` rounds.
     """
+    spark = genewise.sparkSession
+    schema = "scope string, a0 double, a1 double, n_genes bigint"
     use = genewise.where((F.col("base_mean") > 0) & (F.col("disp_gene") >= 100 * nb.MIN_DISP)).select(
         "scope", (F.lit(1.0) / F.col("base_mean")).alias("x"), F.col("disp_gene").alias("yv"))
-    coefs = use.select("scope").distinct().select("scope", F.lit(0.1).alias("a0"), F.lit(1.0).alias("a1"),
-                                                   F.lit(0).cast("bigint").alias("n_genes"))
+    current = {r["scope"]: (0.1, 1.0, 0) for r in use.select("scope").distinct().collect()}
     for _ in range(iterations):
-        fit = use.join(coefs.select("scope", "a0", "a1"), "scope").withColumn("fit", F.col("a0") + F.col("a1") * F.col("x"))
+        coefs = spark.createDataFrame([(k, a0, a1) for k, (a0, a1, _) in current.items()],
+                                      "scope string, a0 double, a1 double")
+        fit = use.join(coefs, "scope").withColumn("fit", F.col("a0") + F.col("a1") * F.col("x"))
         ratio = F.col("yv") / F.col("fit")
         fit = fit.where((F.col("fit") > 0) & (ratio > 1e-4) & (ratio < 15)).withColumn(
             "w", F.lit(1.0) / (F.col("fit") * F.col("fit")))
@@ -128,8 +135,15 @@ def dispersion_trend(genewise: DataFrame, iterations: int = TREND_ITERATIONS) ->
         a1 = F.when(F.abs(det) > 0, (F.col("S") * F.col("Sxy") - F.col("Sx") * F.col("Sy")) / det).otherwise(0.0)
         a1 = F.greatest(a1, F.lit(0.0))
         a0 = F.greatest((F.col("Sy") - a1 * F.col("Sx")) / F.col("S"), F.lit(nb.MIN_DISP))
-        coefs = sums.select("scope", a0.alias("a0"), a1.alias("a1"), "n_genes").checkpoint()
-    return coefs
+        fresh = {r["scope"]: (r["a0"], r["a1"], r["n_genes"])
+                 for r in sums.select("scope", a0.alias("a0"), a1.alias("a1"), "n_genes").collect()}
+        # Convergence: squared relative change of both coefficients, summed, per scope.
+        moved = max((sum(((fresh[k][i] - current[k][i]) / (abs(fresh[k][i]) + abs(current[k][i]) + 1e-12)) ** 2
+                         for i in (0, 1)) for k in fresh if k in current), default=0.0)
+        current = {**current, **fresh}
+        if moved <= tolerance:
+            break
+    return spark.createDataFrame([(k, a0, a1, n) for k, (a0, a1, n) in current.items()], schema)
 
 
 def prior_variance(genewise: DataFrame, trend: DataFrame) -> DataFrame:

@@ -178,9 +178,10 @@ def wide_count_export(spark: SparkSession, folder: str, out_dir: str | None = No
     return wide
 
 
-def de_significant_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def de_significant_table(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         model: ExpressionModel | None = None) -> DataFrame:
     """Genes with p < 0.05 and |log2FC| > 0.7 per comparison, with counts and first symbol."""
-    m = _model(spark, folder)
+    m = model or _model(spark, folder)
     sig = m.results.where((F.col("pvalue") < HIT_P) & (F.abs("log2_fold_change") > HIT_LFC))
     cells = m.cells.select("comparison_id", "sample_id", "side")
     joined = (sig.join(m.first_symbol, "gene_id", "left")
@@ -193,9 +194,9 @@ def de_significant_table(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def volcano_table(spark: SparkSession, folder: str) -> DataFrame:
+def volcano_table(spark: SparkSession, folder: str, model: ExpressionModel | None = None) -> DataFrame:
     """Direction labels, volcano classes and labels of the 30 best genes per comparison."""
-    m = _model(spark, folder)
+    m = model or _model(spark, folder)
     res = m.results.join(m.first_symbol, "gene_id", "left").withColumn(
         "symbol", F.coalesce("symbol", "gene_id"))
     lfc, p, padj = F.col("log2_fold_change"), F.col("pvalue"), F.col("padj")
@@ -212,9 +213,10 @@ def volcano_table(spark: SparkSession, folder: str) -> DataFrame:
                          .otherwise(F.lit("")).alias("label"))
 
 
-def top_genes_heatmap(spark: SparkSession, folder: str, n: int = TOP_GENES) -> DataFrame:
+def top_genes_heatmap(spark: SparkSession, folder: str, n: int = TOP_GENES,
+                      model: ExpressionModel | None = None) -> DataFrame:
     """The n genes of smallest padj per comparison with clipped row z-scores of VST values."""
-    m = _model(spark, folder)
+    m = model or _model(spark, folder)
     w = Window.partitionBy("comparison_id").orderBy(F.col("padj").asc_nulls_last(), "gene_id")
     top = (m.results.where(F.col("padj").isNotNull()).withColumn("rank", F.row_number().over(w))
            .where(F.col("rank") <= n).select("comparison_id", "gene_id", "rank", "padj"))
@@ -234,9 +236,10 @@ def _gram_of(values: DataFrame):
     return embedding.gram(vec), embedding.sample_index(vec)
 
 
-def sample_pca(spark: SparkSession, folder: str, components: tuple[int, int] = (1, 2)) -> DataFrame:
+def sample_pca(spark: SparkSession, folder: str, components: tuple[int, int] = (1, 2),
+               model: ExpressionModel | None = None) -> DataFrame:
     """PCA scores and percent variance of samples, globally and per comparison."""
-    m = _model(spark, folder)
+    m = model or _model(spark, folder)
     G, idx = _gram_of(m.vst)
     scores = embedding.pca_scores(spark, G, idx, components)
     sheet = design.clean_sheet(m.tables.seq_samples)
@@ -262,9 +265,10 @@ def sample_knn(spark: SparkSession, folder: str, k: int = embedding.DEFAULT_NEIG
     return embedding.nearest_samples(G, idx, k).drop("scope")
 
 
-def umap_embedding(spark: SparkSession, folder: str, k: int = embedding.DEFAULT_NEIGHBOURS) -> DataFrame:
+def umap_embedding(spark: SparkSession, folder: str, k: int = embedding.DEFAULT_NEIGHBOURS,
+                   model: ExpressionModel | None = None) -> DataFrame:
     """Two-dimensional UMAP layout of samples from the nearest-sample graph."""
-    m = _model(spark, folder)
+    m = model or _model(spark, folder)
     G, idx = _gram_of(m.vst.where(F.col("scope") == normalise.ALL_SCOPE))
     names = {r["i"]: r["sample_id"] for r in idx.collect()}
     n = len(names)
@@ -292,8 +296,9 @@ def _all_symbols(tables: Tables) -> DataFrame:
 ENRICHMENT_UNIVERSE = "all"
 
 
-def _enrichment(spark: SparkSession, folder: str, universe: str = ENRICHMENT_UNIVERSE):
-    m = _model(spark, folder)
+def _enrichment(spark: SparkSession, folder: str, universe: str = ENRICHMENT_UNIVERSE,
+                model: ExpressionModel | None = None):
+    m = model or _model(spark, folder)
     rank = m._persist(gsea.ranking(m.results, _all_symbols(m.tables), universe), "gsea_ranking")
     members = genesets.parse_sets(m.tables.gene_set_lines)
     scores = m._persist(gsea.enrichment_scores(rank, members), "gsea_scores")
@@ -319,8 +324,8 @@ def leading_edge(spark: SparkSession, folder: str, universe: str = ENRICHMENT_UN
 
 
 def _with_null(spark: SparkSession, folder: str, permutations: int = gsea.DEFAULT_PERMUTATIONS,
-               universe: str = ENRICHMENT_UNIVERSE):
-    m, rank, members, scores = _enrichment(spark, folder, universe)
+               universe: str = ENRICHMENT_UNIVERSE, model: ExpressionModel | None = None):
+    m, rank, members, scores = _enrichment(spark, folder, universe, model)
     nulls = m._persist(gsea.null_scores(rank, members, permutations), "gsea_null")
     return m, gsea.nes_and_pvalues(scores, nulls)
 
@@ -330,9 +335,9 @@ def gsea_null_pvalues(spark: SparkSession, folder: str) -> DataFrame:
     return _with_null(spark, folder)[1]
 
 
-def gsea_updown_tables(spark: SparkSession, folder: str) -> DataFrame:
+def gsea_updown_tables(spark: SparkSession, folder: str, model: ExpressionModel | None = None) -> DataFrame:
     """UP and DOWN enriched sets per comparison and collection, with the strong top ten flagged."""
-    return gsea.updown_tables(_with_null(spark, folder)[1])
+    return gsea.updown_tables(_with_null(spark, folder, model=model)[1])
 
 
 # ---- additive model over all samples ------------------------------------------------------
@@ -360,9 +365,9 @@ def glm_design(sheet_rows: list) -> tuple[np.ndarray, list[str], list[str], list
     return X, terms, [r[0] for r in rows], labels
 
 
-def de_glm_multifactor(spark: SparkSession, folder: str) -> DataFrame:
+def de_glm_multifactor(spark: SparkSession, folder: str, model: ExpressionModel | None = None) -> DataFrame:
     """Additive treatment + cell-type NB model over all sheet samples with counts."""
-    m = _model(spark, folder)
+    m = model or _model(spark, folder)
     samples = m.counts.summary.select("sample_id").distinct()
     sheet = design.clean_sheet(m.tables.seq_samples).join(samples, "sample_id")
     sheet_rows = [(r["sample_id"], r["cell_type"], r["treatment"]) for r in sheet.collect()]
@@ -398,15 +403,16 @@ def enrichment_run(spark: SparkSession, folder: str, out_dir: str | None = None)
             writer = writer.partitionBy("comparison_id")
         writer.parquet(f"{out}/{name}")
 
-    put(de_glm_multifactor(spark, folder), "global_model", per_comparison=False)
+    # One model serves every output: counts, factors, dispersions and tests are computed once.
+    put(de_glm_multifactor(spark, folder, model=m), "global_model", per_comparison=False)
     put(m.vst, "vst", per_comparison=False)
-    put(sample_pca(spark, folder), "pca", per_comparison=False)
-    put(umap_embedding(spark, folder), "umap", per_comparison=False)
+    put(sample_pca(spark, folder, model=m), "pca", per_comparison=False)
+    put(umap_embedding(spark, folder, model=m), "umap", per_comparison=False)
     put(m.results, "results")
-    put(de_significant_table(spark, folder, out_dir=f"{out}/significant_tmp"), "significant")
-    put(top_genes_heatmap(spark, folder), "heatmap")
-    put(volcano_table(spark, folder), "volcano")
-    updown = gsea_updown_tables(spark, folder)
+    put(de_significant_table(spark, folder, out_dir=f"{out}/significant_tmp", model=m), "significant")
+    put(top_genes_heatmap(spark, folder, model=m), "heatmap")
+    put(volcano_table(spark, folder, model=m), "volcano")
+    updown = gsea_updown_tables(spark, folder, model=m)
     put(updown, "enrichment")
     return spark.read.schema(updown.schema).parquet(f"{out}/enrichment").select(*updown.columns)
 
