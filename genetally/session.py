@@ -19,6 +19,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Per-gene model rows carry one value per sample; smaller Arrow batches keep a
+    # Python worker's batch bounded when comparisons hold many samples.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Streaming de-duplication keeps one key per distinct record; RocksDB keeps that
     # state on local disk of the executors instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
