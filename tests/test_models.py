@@ -76,3 +76,26 @@ def test_pca_variance_shares(spark, folder):
     for (scope, _), v in shares.items():
         per_scope[scope] = per_scope.get(scope, 0.0) + v
     assert all(v <= 100.0 + 1e-6 for v in per_scope.values())
+
+
+def test_tests_and_enrichment_do_not_depend_on_partitioning(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            de_rows = {(r.comparison_id, r.gene_id): (r.log2_fold_change, r.pvalue)
+                       for r in analysis.de_results(spark, folder).collect()}
+            gsea_rows = {(r.comparison_id, r.collection, r.set_name): (r.es, r.pval)
+                         for r in analysis.gsea_null_pvalues(spark, folder).collect()}
+            results.append((de_rows, gsea_rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    (de_a, gsea_a), (de_b, gsea_b) = results
+    assert de_a.keys() == de_b.keys() and gsea_a.keys() == gsea_b.keys()
+    for k, (lfc, p) in de_a.items():
+        assert (lfc is None and de_b[k][0] is None) or math.isclose(lfc, de_b[k][0], rel_tol=1e-9, abs_tol=1e-12)
+        assert (p is None and de_b[k][1] is None) or math.isclose(p, de_b[k][1], rel_tol=1e-9, abs_tol=1e-12)
+    for k, (es, p) in gsea_a.items():
+        assert math.isclose(es, gsea_b[k][0], abs_tol=1e-12) and p == gsea_b[k][1]
