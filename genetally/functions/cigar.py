@@ -44,3 +44,27 @@ def aligned_blocks(cigar: str = "cigar", pos: str = "pos") -> Column:
     return (F.when(c.rlike(_SINGLE_MATCH), single)
             .when(c.rlike(CIGAR_PATTERN), general)
             .otherwise(F.array().cast(_BLOCK_TYPE)))
+
+
+_GAP_TYPE = "array<struct<intron_start:bigint,intron_end:bigint>>"
+
+
+def skipped_regions(cigar: str = "cigar", pos: str = "pos") -> Column:
+    """Array of ``struct(intron_start, intron_end)`` (1-based, inclusive) skipped by N ops.
+
+    These are the introns a spliced alignment spans. CIGARs without an N, '*' and
+    unparseable ones give an empty array.
+    """
+    c, p = F.col(cigar), F.col(pos)
+    ops = F.regexp_extract_all(c, F.lit("([0-9]+[MIDNSHP=X])"), 1)
+    start = F.struct(F.lit(0).cast("bigint").alias("off"), F.array().cast(_GAP_TYPE).alias("gaps"))
+
+    def step(acc: Column, op: Column) -> Column:
+        kind, n = F.substring(op, -1, 1), _op_length(op)
+        gap = F.struct((p + acc["off"]).alias("intron_start"), (p + acc["off"] + n - 1).alias("intron_end"))
+        return F.struct(
+            (acc["off"] + F.when(kind.isin("M", "=", "X", "D", "N"), n).otherwise(F.lit(0))).alias("off"),
+            F.when(kind == "N", F.array_append(acc["gaps"], gap)).otherwise(acc["gaps"]).alias("gaps"))
+
+    return (F.when(c.contains("N") & c.rlike(CIGAR_PATTERN), F.aggregate(ops, start, step, lambda acc: acc["gaps"]))
+            .otherwise(F.array().cast(_GAP_TYPE)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from genetally.functions import names
-from genetally.functions.cigar import aligned_blocks
+from genetally.functions.cigar import aligned_blocks, skipped_regions
 
 # SAM flag bits used by the workflow.
 PAIRED, PROPER, UNMAPPED, MATE_UNMAPPED = 1, 2, 4, 8
@@ -74,3 +74,25 @@ def sorted_by_position(aligned: DataFrame, n_partitions: int | None = None) -> D
     ranged = (aligned.repartitionByRange(n_partitions, *keys) if n_partitions
               else aligned.repartitionByRange(*keys))
     return ranged.sortWithinPartitions(*keys)
+
+
+def junction_reads(alignments: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Per sample and intron spanned by spliced reads: supporting reads and whether it is annotated.
+
+    Distinct records that count (mapped, primary, unique: nh null or 1) contribute one
+    read per N op of their CIGAR. Counting is a partial-aggregated grouping by
+    (sample, seqname, intron); ``annotated`` holds the annotation's introns
+    (seqname, intron_start, intron_end) and is joined on those keys.
+    """
+    flag = F.col("flag")
+    recs = distinct_records(alignments).where(
+        ~has_bit(flag, UNMAPPED) & ~has_bit(flag, SECONDARY) & (F.col("nh").isNull() | (F.col("nh") == 1))
+        & F.col("cigar").contains("N"))
+    gaps = recs.select("sample_id", F.col("rname").alias("seqname"), F.explode(skipped_regions()).alias("g"))
+    counts = gaps.groupBy("sample_id", "seqname", F.col("g.intron_start").alias("intron_start"),
+                          F.col("g.intron_end").alias("intron_end")).agg(F.count(F.lit(1)).alias("n_reads"))
+    known = (annotated.select("seqname", "intron_start", "intron_end").distinct()
+             .withColumn("annotated", F.lit(True)))
+    return (counts.join(known, ["seqname", "intron_start", "intron_end"], "left")
+            .select("sample_id", "seqname", "intron_start", "intron_end", "n_reads",
+                    F.coalesce("annotated", F.lit(False)).alias("annotated")))

@@ -736,3 +736,20 @@ SELECT gene_id, sample_id, read_count FROM counts WHERE read_count > 0
 """
 
 STREAMING_QC_INGEST = QC_LOG_TABLE
+
+JUNCTION_READS = f"""
+WITH {_RECORDS}, {_CIGAR_OPS},
+gaps AS (
+  SELECT sample_id, rname AS seqname, pos + ref_offset AS intron_start, pos + ref_offset + len - 1 AS intron_end
+  FROM walked
+  WHERE op = 'N' AND flag & 256 = 0 AND (nh IS NULL OR nh = 1)
+),
+known AS (
+  SELECT DISTINCT seqname, intron_start, intron_end
+  FROM ({SPLICE_JUNCTIONS})
+)
+SELECT g.sample_id, g.seqname, g.intron_start, g.intron_end, CAST(count(*) AS BIGINT) AS n_reads,
+       bool_or(k.seqname IS NOT NULL) AS annotated
+FROM gaps g LEFT JOIN known k USING (seqname, intron_start, intron_end)
+GROUP BY g.sample_id, g.seqname, g.intron_start, g.intron_end
+"""

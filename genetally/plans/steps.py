@@ -47,6 +47,12 @@ def cigar_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return aln.cigar_blocks(Tables(spark, folder).alignments)
 
 
+def junction_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads spanning each intron per sample, and whether the annotation knows the intron."""
+    t = Tables(spark, folder)
+    return aln.junction_reads(t.alignments, annotation.splice_junctions(t.gene_features))
+
+
 def sample_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned sample id and group name per alignment file."""
     return aln.sample_groups(Tables(spark, folder).alignments)

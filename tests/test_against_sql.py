@@ -56,6 +56,7 @@ CASES = {
     "full_run": (targets.full_run, plain_sql.FULL_RUN),
     "streaming_gene_counts": (streaming.streaming_gene_counts, plain_sql.STREAMING_GENE_COUNTS),
     "streaming_qc_ingest": (streaming.streaming_qc_ingest, plain_sql.STREAMING_QC_INGEST),
+    "junction_reads": (steps.junction_reads, plain_sql.JUNCTION_READS),
 }
 
 
