@@ -50,8 +50,10 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     genes = annotation.exon_lists(tables.gene_features).join(
         annotation.gene_lengths(tables.gene_features).select("gene_id", "length"), "gene_id")
     wide = counting.counts_wide(counts, genes, samples)
-    long = counting.counts_filled(counts, genes, samples)
-    kept = counting.counts_filled(counts, genes, samples, kept_only=True)
+    # The long tables need only the gene ids, not the exon lists and lengths of ``genes``.
+    gene_ids = annotation.gene_exons(tables.gene_features).select("gene_id").distinct()
+    long = counting.counts_filled(counts, gene_ids, samples)
+    kept = counting.counts_filled(counts, gene_ids, samples, kept_only=True)
     return CountResult(full, summary, samples, genes, wide, long, kept)
 
 
