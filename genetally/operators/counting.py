@@ -60,7 +60,7 @@ def exon_bin_stats(exon_bins: DataFrame) -> tuple[int, bool]:
 def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stranded: str = "none",
                        width: int = BIN_WIDTH, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                        feature_type: str = "exon", group_key: str = "gene_id",
-                       countable_only: bool = False) -> DataFrame:
+                       countable_only: bool = False, exon_stats: tuple[int, bool] | None = None) -> DataFrame:
     """One row per distinct alignment record: sample_id, status and the gene it is assigned to.
 
     ``stranded`` is 'none' (strand ignored) or 'reverse' (first-in-pair and unpaired
@@ -71,7 +71,8 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     The per-record decision aggregates a 64-bit key of the gene id so the
     aggregation stays hash-based; the gene id is restored by a join on that key
     afterwards. Should two gene ids of the annotation share a key, the exact
-    string aggregation is used instead.
+    string aggregation is used instead. ``exon_stats`` passes the result of
+    :func:`exon_bin_stats` when it is known already (one annotation job saved).
     """
     flag = F.col("flag")
     countable = (~has_bit(flag, UNMAPPED) & ~has_bit(flag, SECONDARY)
@@ -96,7 +97,7 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
               .withColumn("b_bin", F.explode_outer(
                   _bins(F.col("b.block_start"), F.col("b.block_end"), width))))
     exon_bins = binned_exons(gene_features, width, feature_type, group_key)
-    n_bins, hashed = exon_bin_stats(exon_bins)
+    n_bins, hashed = exon_stats or exon_bin_stats(exon_bins)
     gene_col = "gene_key" if hashed else "gene_id"
     side = maybe_broadcast(exon_bins.drop("gene_id" if hashed else "gene_key"), broadcast_rows, rows=n_bins)
     cond = ((F.col("rname") == F.col("x_seqname")) & (F.col("b_bin") == F.col("x_bin"))

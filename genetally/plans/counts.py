@@ -33,14 +33,16 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     otherwise counts are built from countable records only (a smaller shuffle) and
     the summary stays a lazy plan of its own.
     """
-    full = counting.record_assignments(tables.alignments, tables.gene_features, stranded=stranded)
+    stats = counting.exon_bin_stats(counting.binned_exons(tables.gene_features))
+    full = counting.record_assignments(tables.alignments, tables.gene_features, stranded=stranded,
+                                       exon_stats=stats)
     if persist_dir:
         full.write.mode("overwrite").parquet(f"{persist_dir}/record_assignments")
         full = tables.spark.read.parquet(f"{persist_dir}/record_assignments")
         countable = full
     else:
         countable = counting.record_assignments(tables.alignments, tables.gene_features,
-                                                stranded=stranded, countable_only=True)
+                                                stranded=stranded, countable_only=True, exon_stats=stats)
     summary = counting.assignment_summary(full)
     if persist_dir:
         summary.write.mode("overwrite").parquet(f"{persist_dir}/assignment_summary")
