@@ -186,3 +186,18 @@ def test_sorted_alignment_files_are_in_position_order(spark, data_root, tmp_path
             assert all(f & 4 == 0 for f in t.column("flag").to_pylist())
         as_bytes = [(r.encode(), p) for r, p in keys]
         assert as_bytes == sorted(as_bytes)
+
+
+def test_junction_reads_count_introns_of_unique_spliced_reads(spark):
+    rows = [
+        ("x/s1.sorted.bam", "r1", 0, "chr1", 100, 60, "10M90N20M", 1),    # intron 110-199
+        ("x/s1.sorted.bam", "r1", 0, "chr1", 100, 60, "10M90N20M", 1),    # repeated row counts once
+        ("x/s1.sorted.bam", "r2", 16, "chr1", 105, 60, "5M90N5M10N5M", None),  # 110-199 and 205-214
+        ("x/s1.sorted.bam", "r3", 256, "chr1", 100, 60, "10M90N20M", 1),  # secondary: ignored
+        ("x/s1.sorted.bam", "r4", 0, "chr1", 100, 60, "10M90N20M", 3),    # multi-mapped: ignored
+        ("x/s2.sorted.bam", "r5", 0, "chr2", 1, 60, "2S8M5D3M", 1),       # no intron
+    ]
+    alns = spark.createDataFrame(rows, RECORD_SCHEMA)
+    known = spark.createDataFrame([("chr1", 110, 199)], "seqname string, intron_start bigint, intron_end bigint")
+    got = sorted(tuple(r) for r in alignments.junction_reads(alns, known).collect())
+    assert got == [("s1", "chr1", 110, 199, 2, True), ("s1", "chr1", 205, 214, 1, False)]
