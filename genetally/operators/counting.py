@@ -18,6 +18,8 @@ Plan, for alignment tables far larger than the annotation:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, functions as F
 
 from genetally.functions import names
@@ -50,17 +52,24 @@ def binned_exons(gene_features: DataFrame, width: int = BIN_WIDTH,
         F.explode(_bins(F.col("start"), F.col("end"), width)).alias("x_bin"))
 
 
-def exon_bin_stats(exon_bins: DataFrame) -> tuple[int, bool]:
-    """Row count of the exon bins and whether no two gene ids share a 64-bit gene key (one job)."""
+class ExonBinStats(NamedTuple):
+    """Figures of the binned annotation measured by :func:`exon_bin_stats`."""
+    n_bins: int
+    keys_unique: bool
+    n_genes: int
+
+
+def exon_bin_stats(exon_bins: DataFrame) -> ExonBinStats:
+    """Rows of the exon bins, whether no two gene ids share a 64-bit gene key, and the gene count (one job)."""
     row = exon_bins.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("gene_id").alias("g"),
                         F.countDistinct("gene_key").alias("k")).first()
-    return row["n"], row["g"] == row["k"]
+    return ExonBinStats(row["n"], row["g"] == row["k"], row["g"])
 
 
 def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stranded: str = "none",
                        width: int = BIN_WIDTH, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                        feature_type: str = "exon", group_key: str = "gene_id",
-                       countable_only: bool = False, exon_stats: tuple[int, bool] | None = None) -> DataFrame:
+                       countable_only: bool = False, exon_stats: ExonBinStats | None = None) -> DataFrame:
     """One row per distinct alignment record: sample_id, status and the gene it is assigned to.
 
     ``stranded`` is 'none' (strand ignored) or 'reverse' (first-in-pair and unpaired
@@ -97,7 +106,7 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
               .withColumn("b_bin", F.explode_outer(
                   _bins(F.col("b.block_start"), F.col("b.block_end"), width))))
     exon_bins = binned_exons(gene_features, width, feature_type, group_key)
-    n_bins, hashed = exon_stats or exon_bin_stats(exon_bins)
+    n_bins, hashed, _ = exon_stats or exon_bin_stats(exon_bins)
     gene_col = "gene_key" if hashed else "gene_id"
     side = maybe_broadcast(exon_bins.drop("gene_id" if hashed else "gene_key"), broadcast_rows, rows=n_bins)
     cond = ((F.col("rname") == F.col("x_seqname")) & (F.col("b_bin") == F.col("x_bin"))
@@ -127,11 +136,12 @@ def _gene_key_table(gene_features: DataFrame, feature_type: str = "exon",
 
 
 def assigned_counts(assignments: DataFrame, gene_features: DataFrame | None = None,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS, n_genes: int | None = None) -> DataFrame:
     """Non-zero read counts per (gene_id, sample_id) from record assignments.
 
     Counts are summed per gene key first (map-side partial sums), then the small
-    result is joined to the annotation's gene ids.
+    result is joined to the annotation's gene ids (broadcast behind a row check;
+    ``n_genes`` passes the gene count when it is measured already).
     """
     assigned = assignments.where(F.col("status") == "assigned")
     if "gene_id" in assignments.columns:
@@ -139,7 +149,7 @@ def assigned_counts(assignments: DataFrame, gene_features: DataFrame | None = No
     if gene_features is None:
         raise ValueError("gene_features is needed to restore gene ids from gene keys")
     per_key = assigned.groupBy("gene_key", "sample_id").agg(F.count(F.lit(1)).alias("read_count"))
-    keys = maybe_broadcast(_gene_key_table(gene_features), broadcast_rows)
+    keys = maybe_broadcast(_gene_key_table(gene_features), broadcast_rows, rows=n_genes)
     return per_key.join(keys, "gene_key").select("gene_id", "sample_id", "read_count")
 
 

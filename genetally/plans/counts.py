@@ -48,7 +48,7 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
         summary.write.mode("overwrite").parquet(f"{persist_dir}/assignment_summary")
         summary = tables.spark.read.parquet(f"{persist_dir}/assignment_summary")
     samples = counting.sample_list(counting.alignment_samples(tables.alignments))
-    counts = counting.assigned_counts(countable, tables.gene_features)
+    counts = counting.assigned_counts(countable, tables.gene_features, n_genes=stats.n_genes)
     genes = annotation.exon_lists(tables.gene_features).join(
         annotation.gene_lengths(tables.gene_features).select("gene_id", "length"), "gene_id")
     wide = counting.counts_wide(counts, genes, samples)
