@@ -24,8 +24,9 @@ from genetally.llm.words import mix, shingle_sets, slices
 SIGNATURE = 128          # minwise tokens per set
 TREES = 12               # independent trees: a pair at the threshold is missed with odds below 1e-5
 FIRST_DEPTH = 3          # levels before node sizes are looked at
+SPLIT_DEPTH = 6          # below this, a node picks one position only: its sets have hundreds of partners each
 MAX_DEPTH = 24           # a node that is still large here holds sets that agree almost everywhere
-NODE_SETS = 200          # most sets in a node that is compared exhaustively ...
+NODE_SETS = 1000         # most sets in a node that is compared exhaustively ...
 NODE_SHINGLES = 1 << 21  # ... and most shingles, so that a node fits a task's memory
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -52,19 +53,19 @@ def _sketch(size: int):
     return run
 
 
-def _branch(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+def _branch(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int, split: bool) -> tuple[np.ndarray, np.ndarray]:
     """Follow each path some levels down: one chosen position at every node, a second at one node in four."""
     for _ in range(levels):
         choice = mix(paths)
         first = (choice % np.uint64(SIGNATURE)).astype(np.int64)
-        more = (choice >> np.uint64(40)) % np.uint64(4) == 0
+        more = ((choice >> np.uint64(40)) % np.uint64(4) == 0) & split
         other = (first[more] + 1 + ((choice[more] >> np.uint64(8)) % np.uint64(SIGNATURE - 1)).astype(np.int64)) % SIGNATURE
         rows, position, paths = (np.concatenate(x) for x in ((rows, rows[more]), (first, other), (choice, choice[more])))
         paths = mix(paths ^ (position.astype(np.uint64) << np.uint64(20)) ^ (tokens[rows, position].astype(np.uint64) + np.uint64(1)))
     return paths, rows
 
 
-def _descend(levels: int, roots: bool):
+def _descend(levels: int, roots: bool, split: bool = True):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE)
@@ -73,7 +74,7 @@ def _descend(levels: int, roots: bool):
                 rows, paths = np.tile(rows, TREES), np.repeat(np.arange(1, TREES + 1, dtype=np.uint64), batch.num_rows)
             else:
                 paths = np.asarray(batch.column("path")).view(np.uint64)
-            paths, rows = _branch(paths, rows, tokens, levels)
+            paths, rows = _branch(paths, rows, tokens, levels, split)
             taken = batch.select(["set_id", "n_shingles"]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), *taken.columns], names=["path", "set_id", "n_shingles"])
     return run
@@ -143,7 +144,7 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
             break
         depth += 3
         paths = (rest.select("path", "set_id").join(sets, "set_id").select("path", "set_id", "n_shingles", "tokens")
-                 .mapInArrow(_descend(3, roots=False), "path long, set_id long, n_shingles long"))
+                 .mapInArrow(_descend(3, roots=False, split=depth <= SPLIT_DEPTH), "path long, set_id long, n_shingles long"))
     lists = found[0]
     for more in found[1:]:
         lists = lists.union(more)
