@@ -16,7 +16,6 @@ from genetally.llm.storage import documents_of, stored
 #: Common words of English, German, French and Spanish.
 ANCHORS = ("a", "and", "in", "is", "of", "that", "the", "to", "das", "den", "der", "die", "ist", "und", "zu",
            "des", "et", "la", "le", "les", "un", "une", "de", "el", "en", "los", "que", "y")
-BUCKET_ROWS = 20_000    # ids of a bucket when rows are put in order
 FEWEST = 5              # a text with fewer anchored chains is too unlike prose for them
 _ANCHOR = rf" (?:{'|'.join(ANCHORS)})(?= )"
 _CHAIN = "#(?=[# ]*([^# ]+[# ]+[^# ]+))"
@@ -31,7 +30,8 @@ def signatures(text: Column) -> Column:
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
     chains = F.regexp_extract_all(F.regexp_replace(words, _ANCHOR, "#"), F.lit(_CHAIN), F.lit(1))
     pairs = F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S+\s+\S+))"), F.lit(1))
-    found = F.when(F.size(chains) >= FEWEST, chains).when(F.size(pairs) > 0, pairs).otherwise(F.array(text))
+    # The one-element array has the chains extracted once and not again in each branch.
+    found = F.transform(F.array(chains), lambda x: F.when(F.size(x) >= FEWEST, x).when(F.size(pairs) > 0, pairs).otherwise(F.array(text)))[0]
     return F.array_sort(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
 
 
@@ -49,24 +49,25 @@ def likeness(a: Column, b: Column) -> Column:
 def with_next(documents: DataFrame) -> DataFrame:
     """Each row with its signatures, and text and signatures of the next one in descending doc_id order; the last is followed by the first.
 
-    Rows are dealt into buckets of neighbouring ids and put in order there; only the first row
+    Rows are dealt into as many buckets of neighbouring ids as a bucket has rows and put in order there; only the first row
     of every bucket is handed on to the bucket before it.
     """
     docs = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("own", signatures(F.col("text")))
     low, high, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    buckets = max(1, (rows or 0) // BUCKET_ROWS)
+    buckets = max(1, int((rows or 0) ** 0.5))
     width = ((high or 0) - (low or 0)) // buckets + 1
     placed = docs.withColumn("bucket", F.floor((F.lit(high or 0) - F.coalesce("doc_id", F.lit(low or 0))) / width))
     order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("doc_id"), "text")
-    inside = placed.select("*", F.lead(F.struct("text", "own")).over(order).alias("after"))
-    heads = placed.groupBy("bucket").agg(F.min(F.struct(-F.coalesce("doc_id", F.lit(low or 0)), "text", "own")).alias("x")).select("bucket", F.struct("x.text", "x.own").alias("head"))
+    inside = placed.select("*", F.lead("text").over(order).alias("after"), F.lead("own").over(order).alias("after_own"))
+    heads = placed.groupBy("bucket").agg(F.min(F.struct(-F.coalesce("doc_id", F.lit(low or 0)), "text")).alias("x")).select("bucket", F.col("x.text").alias("head"))
     line = Window.orderBy("bucket")
     first = F.first("bucket").over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     follows = stored(heads.select("bucket", F.coalesce(F.lag("bucket").over(line), F.lit(-1)).alias("before"), first.alias("first"), "head"), "bucket_heads")
     last = follows.agg(F.max("bucket")).first()[0]
     follows = follows.select(F.when(F.col("before") < 0, F.lit(last)).otherwise(F.col("before")).alias("bucket"), "head")
-    return inside.join(follows, "bucket").select("doc_id", "text", "own", F.coalesce("after", "head").alias("next"))
+    return inside.join(follows, "bucket").select("doc_id", "text", "own", F.coalesce("after", "head").alias("next"),
+                                                 F.coalesce("after_own", signatures(F.col("head"))).alias("next_own"))
 
 
 def compare_edited(documents: DataFrame) -> DataFrame:
@@ -78,9 +79,9 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     texts have equal fingerprints. Other columns are ignored.
     """
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
     texts = with_next(documents).select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                                        "own", signatures(edited).alias("changed"), F.col("next.own").alias("other"))
+                                        "own", signatures(edited).alias("changed"), F.col("next_own").alias("other"))
     return texts.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
                         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("other")).alias("near_next"))
 
