@@ -10,6 +10,7 @@ on the full shingle sets; larger ones branch further.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,12 @@ from genetally.llm.words import mix, shingle_sets, slices
 
 SIGNATURE = 128          # minwise tokens per set
 TREES = 12               # independent trees: a pair at the threshold is missed with odds below 1e-5
-FIRST_DEPTH = 3          # levels before node sizes are looked at
-SPLIT_DEPTH = 6          # below this, a node picks one position only: its sets have hundreds of partners each
+FIRST_DEPTH = 3          # levels before node sizes are looked at, and one more for every factor of five ...
+FIRST_SETS = 50_000      # ... beyond so many sets: sets that meet by chance then stay in proportion
 MAX_DEPTH = 24           # a node that is still large here holds sets that agree almost everywhere
 NODE_SETS = 1000         # most sets in a node that is compared exhaustively ...
 NODE_SHINGLES = 1 << 21  # ... and most shingles, so that a node fits a task's memory
+BROADCAST_IDS = 2_000_000  # ids that a semi-join may broadcast; beyond, it shuffles
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -127,8 +129,9 @@ def _compare(percent: int):
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
     """Descend all trees until every node is small: ``(node, set_id)`` of the nodes to compare, repeats of a node left out."""
-    paths = sets.mapInArrow(_descend(FIRST_DEPTH, roots=True), "path long, set_id long, n_shingles long")
-    found, depth = [], FIRST_DEPTH
+    depth = FIRST_DEPTH + max(0, round(math.log(max(1, sets.count()) / FIRST_SETS, 5)))
+    paths = sets.mapInArrow(_descend(depth, roots=True), "path long, set_id long, n_shingles long")
+    found = []
     while True:
         paths = stored(paths, "paths")
         nodes = paths.groupBy("path").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight")).where("n > 1")
@@ -142,9 +145,9 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         if depth >= MAX_DEPTH:
             found += _blocks(rest)
             break
-        depth += 3
+        depth += 3  # with one choice a node from here on: sets of a large node have hundreds of partners to meet
         paths = (rest.select("path", "set_id").join(sets, "set_id").select("path", "set_id", "n_shingles", "tokens")
-                 .mapInArrow(_descend(3, roots=False, split=depth <= SPLIT_DEPTH), "path long, set_id long, n_shingles long"))
+                 .mapInArrow(_descend(3, roots=False, split=False), "path long, set_id long, n_shingles long"))
     lists = found[0]
     for more in found[1:]:
         lists = lists.union(more)
@@ -174,6 +177,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
                   .select(*keys, F.col("x.doc_id").alias("set_id"), F.col("x.tokens").alias("tokens")), "sets")
     nodes = stored(_small_nodes(sets.select("set_id", "n_shingles", "tokens")), "nodes")
     wanted = stored(nodes.select(F.col("set_id").alias("doc_id")).distinct(), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles(shingle), "set_id long, shingles binary")
     links = (nodes.join(full, "set_id").groupBy("node").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
              .select("members").mapInArrow(_compare(percent), "a long, b long"))

@@ -30,7 +30,7 @@ LEAST_DOCUMENTS = 3         # documents of the class that must have a class-spec
 LEAST_SHARE = 0.01          # ... and their share of the class, which keeps the words of a few copied texts out
 DICTIONARY_BYTES = 16_384
 STRONGEST = 3               # windows that make the score
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 _LEVEL = 9
 _MATCH = 5                  # a window that shares no run of so many bytes with the toxic dictionary gains nothing
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -85,7 +85,7 @@ class Scorer:
         return sum(sorted((known[word] for word in words), reverse=True)[:STRONGEST]) / STRONGEST
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def scorer_of(model: Model) -> Scorer:
     """The worker's scorer of a model, built once."""
     return Scorer(model)
