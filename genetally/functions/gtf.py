@@ -31,6 +31,6 @@ def gene_name(attributes: Column) -> Column:
 
 
 def numeric_attr(attributes: Column, key: str, dtype: str = "double") -> Column:
-    """Numeric attribute value; text that is not a number gives null, never an error."""
-    value = attr(attributes, key)
-    return value.try_cast(dtype)
+    """Numeric attribute value; text that is not a finite number gives null, never an error."""
+    value = attr(attributes, key).try_cast(dtype)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

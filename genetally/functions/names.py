@@ -25,9 +25,14 @@ def group_name(sample_id: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(sample_id, r"[0-9]+$", ""), r"_+$", "")
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def sheet_sample_id(sample_name: Column) -> Column:
     """Sample id of a sheet cell: trimmed, then trailing .fq/.gz/.fastq/.txt removed repeatedly."""
-    return F.regexp_replace(F.trim(sample_name), r"(\.fq|\.gz|\.fastq|\.txt)+$", "")
+    return F.regexp_replace(trimmed(sample_name), r"(\.fq|\.gz|\.fastq|\.txt)+$", "")
 
 
 # File name of a raw read file: '<stem>_<mate>.<extension>'.

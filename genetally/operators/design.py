@@ -57,19 +57,19 @@ def unknown_read_files(seq_samples: DataFrame, fastq_files: DataFrame) -> DataFr
     files = fastq_files.select(
         "path", names.read_file_stem(F.col("path"), strict=True).alias("sample_id")
     ).where(F.col("sample_id").isNotNull())
-    return files.join(clean_sheet(seq_samples), "sample_id", "left_anti")
+    return files.join(sheet_ids(seq_samples), "sample_id", "left_anti")
 
 
 def samples_without_files(seq_samples: DataFrame, fastq_files: DataFrame) -> DataFrame:
-    """Kept sheet samples that have no mate-1 read file."""
+    """Sample ids of the sheet, those of incomplete rows included, without a mate-1 read file."""
     mate1 = listed_read_files(fastq_files).where(F.col("mate") == 1).select("sample_id")
-    return clean_sheet(seq_samples).join(mate1, "sample_id", "left_anti")
+    return sheet_ids(seq_samples).join(mate1, "sample_id", "left_anti")
 
 
 def comparisons(contrasts: DataFrame) -> DataFrame:
     """Comparison lines (after the two leading lines), trimmed, with a comparison id."""
     cols = ["ctrl_cell_type", "ctrl_group", "treat_cell_type", "treat_group"]
-    lines = contrasts.where(F.col("line_no") > 2).select(*[F.trim(c).alias(c) for c in cols])
+    lines = contrasts.where(F.col("line_no") > 2).select(*[names.trimmed(F.col(c)).alias(c) for c in cols])
     lines = lines.where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)).distinct()
     cid = F.concat(F.col("ctrl_cell_type"), F.lit("_"), F.col("ctrl_group"), F.lit("_vs_"),
                    F.col("treat_cell_type"), F.lit("_"), F.col("treat_group"))

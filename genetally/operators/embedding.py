@@ -99,7 +99,9 @@ def nearest_samples(G: DataFrame, index: DataFrame, k: int = DEFAULT_NEIGHBOURS)
     d = (G.where(F.col("i") != F.col("j"))
          .join(diag, ["scope", "i"])
          .join(diag.withColumnRenamed("i", "j").withColumnRenamed("gi", "gj"), ["scope", "j"])
-         .withColumn("distance", F.sqrt(F.greatest(F.lit(0.0), F.col("gi") + F.col("gj") - 2 * F.col("g")))))
+         .withColumn("square", F.col("gi") + F.col("gj") - 2 * F.col("g"))
+         .where(F.col("square").isNotNull() & ~F.isnan("square"))  # without values there is no neighbour
+         .withColumn("distance", F.sqrt(F.greatest(F.lit(0.0), F.col("square")))))
     names_i = index.select("scope", "i", "sample_id")
     names_j = index.select("scope", F.col("i").alias("j"), F.col("sample_id").alias("neighbour_id"))
     d = d.join(names_i, ["scope", "i"]).join(names_j, ["scope", "j"])

@@ -58,6 +58,9 @@ def group_means(y: np.ndarray, s: np.ndarray, groups: np.ndarray, n_groups: int)
     return out
 
 
+LEAST_READS = 0.5  # least expected reads of a sample when standard errors are computed
+
+
 def fitted_mu(y: np.ndarray, s: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """Expected counts s_j * mean_g(q): the one-way layout fit used for dispersions."""
     return s * group_means(y, s, groups, n_groups)[:, groups]
@@ -140,10 +143,13 @@ def group_mle(y: np.ndarray, s: np.ndarray, alpha: np.ndarray, groups: np.ndarra
             theta[:, g] = np.clip(theta[:, g] + score / np.maximum(info, 1e-300), math.log(1e-8), 50.0)
     mu_g = np.exp(theta)
     fisher = np.zeros_like(mu_g)
+    # A silent group counts as one read in all and gives the information of half a read per
+    # sample; its mean of zero would have an endless standard error.
     for g in range(n_groups):
         cols = groups == g
         if cols.any():
-            m = s[:, cols] * mu_g[:, g][:, None]
+            mu_g[:, g] = np.maximum(mu_g[:, g], 1.0 / np.broadcast_to(s, y.shape)[:, cols].sum(axis=1))
+            m = np.maximum(s[:, cols] * mu_g[:, g][:, None], LEAST_READS)
             fisher[:, g] = (m / (1.0 + a * m)).sum(axis=1)
     return mu_g, fisher
 
@@ -167,14 +173,14 @@ def irls_glm(y: np.ndarray, s: np.ndarray, X: np.ndarray, alpha: np.ndarray, ite
     off = np.log(s)
     a = alpha[:, None]
     for _ in range(iterations):
-        eta = np.clip(off + beta @ X.T, -50, 50)
+        eta = np.clip(off + beta @ X.T, math.log(LEAST_READS), 50)
         mu = np.exp(eta)
         w = mu / (1.0 + a * mu)
         z = eta - off + (y - mu) / mu
         XtWX = np.einsum("gn,np,nq->gpq", w, X, X) + 1e-6 * np.eye(p)
         XtWz = np.einsum("gn,np,gn->gp", w, X, z)
         beta = np.linalg.solve(XtWX, XtWz[:, :, None])[:, :, 0]
-    eta = np.clip(off + beta @ X.T, -50, 50)
+    eta = np.clip(off + beta @ X.T, math.log(LEAST_READS), 50)
     mu = np.exp(eta)
     w = mu / (1.0 + a * mu)
     XtWX = np.einsum("gn,np,nq->gpq", w, X, X) + 1e-6 * np.eye(p)

@@ -46,6 +46,10 @@ def qc_table(qc_logs: DataFrame) -> DataFrame:
     vals = log_values(qc_logs).withColumn("key", F.concat_ws("_", "phase", "metric"))
     keys = [f"{p}_{m}" for p in PHASES for _, m in METRICS]
     wide = vals.groupBy("sample", "mate").pivot("key", keys).agg(F.first("raw"))
+    headers = qc_logs.where(F.col("log_path").endswith(".txt") & F.col("line").rlike(_HEADER))
+    sections = headers.select(names.log_sample(F.col("log_path")).alias("sample"),
+                              F.regexp_extract("line", _HEADER, 1).cast("int").alias("mate")).distinct()
+    wide = sections.join(wide, ["sample", "mate"], "left")  # a section without values keeps its row
     return wide.select(F.concat_ws("_", "sample", F.col("mate").cast("string")).alias("sample_name"),
                        *[F.col(k).alias(k) for k in keys])
 
@@ -56,5 +60,6 @@ def qc_values(qc_logs: DataFrame) -> DataFrame:
     count = F.when(F.col("raw").rlike("^[0-9]"), F.regexp_extract("raw", "^([0-9]+)", 1).try_cast("bigint"))
     pct_text = F.regexp_extract("raw", r"\(([^()]*)%\)", 1)
     pct = F.when(F.col("raw").rlike(r"\([^()]*%\)"), pct_text.try_cast("double"))
+    pct = F.when(F.abs(pct) < F.lit(float("inf")), pct)
     return vals.select(F.concat_ws("_", "sample", F.col("mate").cast("string")).alias("sample_name"),
                        "phase", "metric", "raw", count.alias("count"), pct.alias("pct"))

@@ -33,7 +33,7 @@ def alignment_filter_sort(spark: SparkSession, folder: str, out_dir: str | None
     out = _out(spark, out_dir, "sorted_alignments")
     ordered = aln.sorted_by_position(aln.aligned_records(t.alignments))
     ordered.write.mode("overwrite").partitionBy("sample_id").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(ordered.schema).parquet(out)  # keeps numeric sample names as text
     return back.select("sample_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "nh")
 
 

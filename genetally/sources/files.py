@@ -41,8 +41,9 @@ _FASTQ_BATCH = 50_000
 
 def _gtf_reader(spark: SparkSession):
     # Attribute values carry double quotes; quoting is switched off so they stay verbatim.
+    # A malformed line stops the read with its text: a lost exon would change counts silently.
     return (spark.read.schema(GTF_SCHEMA).option("sep", "\t").option("comment", "#")
-            .option("quote", "\u0000").option("header", False).option("mode", "DROPMALFORMED"))
+            .option("quote", "\u0000").option("header", False).option("mode", "FAILFAST"))
 
 
 def read_gtf(spark: SparkSession, path: str) -> DataFrame:
