@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from genetally.functions import names
 from genetally.functions.cigar import aligned_blocks
@@ -186,18 +186,19 @@ def counts_wide(counts: DataFrame, genes: DataFrame, samples: list[str]) -> Data
 def counts_filled(counts: DataFrame, genes: DataFrame, samples: list[str], kept_only: bool = False) -> DataFrame:
     """Long (gene_id, sample_id, read_count) for every gene of ``genes`` and every sample, zeros included.
 
-    Non-zero counts are gathered per gene into a sample -> count map (bounded by the
-    number of samples); each gene row then expands over the sample list. There are
-    no wide rows and no join with a genes x samples grid. With ``kept_only`` only
-    genes having reads in some sample are kept (the map is empty for the others).
+    A zero row for every gene and sample is added to the counts and both are summed, so
+    the work grows in proportion to genes x samples. With ``kept_only`` only genes having
+    reads in some sample are kept; one shuffle by gene serves the sum and that test.
     """
-    per_gene = counts.where(F.col("read_count") > 0).groupBy("gene_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("sample_id", "read_count"))).alias("m"))
-    base = genes.select("gene_id").distinct().join(per_gene, "gene_id", "inner" if kept_only else "left")
     sample_arr = F.array(*[F.lit(x) for x in samples]) if samples else F.array().cast("array<string>")
-    expanded = base.select("gene_id", "m", F.explode(sample_arr).alias("sample_id"))
-    return expanded.select("gene_id", "sample_id",
-                           F.coalesce(F.col("m")[F.col("sample_id")], F.lit(0)).cast("bigint").alias("read_count"))
+    ids = genes.select("gene_id").distinct()
+    zeros = ids.select("gene_id", F.explode(sample_arr).alias("sample_id"), F.lit(0).cast("bigint").alias("read_count"))
+    filled = (counts.select("gene_id", "sample_id", "read_count").unionByName(zeros).repartition("gene_id")
+              .groupBy("gene_id", "sample_id").agg(F.sum("read_count").alias("read_count")))
+    if not kept_only:
+        return filled
+    most = F.max("read_count").over(Window.partitionBy("gene_id"))
+    return filled.withColumn("most", most).where("most > 0").drop("most")
 
 
 def counts_long(wide: DataFrame, samples: list[str]) -> DataFrame:
