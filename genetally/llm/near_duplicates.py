@@ -6,6 +6,10 @@ goes on to the child named by its own minwise token there. Sets of Jaccard simil
 agree in a token with probability s, so with slightly more than one choice per node similar
 sets keep meeting while others part. Nodes that have become small are compared exhaustively
 on the full shingle sets; larger ones branch further.
+
+Many copies of one text make a large node whose members are often alike only through that
+text. So every set of a large node is first compared with the node's most central set; nodes
+whose sets are all connected by then need no further work.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ FIRST_SETS = 50_000      # ... beyond so many sets: sets that meet by chance the
 MAX_DEPTH = 24           # a node that is still large here holds sets that agree almost everywhere
 NODE_SETS = 1000         # most sets in a node that is compared exhaustively ...
 NODE_SHINGLES = 1 << 21  # ... and most shingles, so that a node fits a task's memory
+JUDGES = 32              # members whose tokens tell what is usual in a large node
 BROADCAST_IDS = 2_000_000  # ids that a semi-join may broadcast; beyond, it shuffles
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -104,15 +109,17 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def node_links(ids: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
-    """Links that join all sets of a node that similar pairs connect; every pair is settled, few are written."""
-    group, links = list(range(len(ids))), []
-    for i in range(len(ids)):
+def node_links(ids: list, sets: list[np.ndarray], percent: int, groups: list | None = None) -> list[tuple]:
+    """Links that join all sets of a node that similar pairs connect; every pair is settled, few are written.
+
+    Pairs of the same one of the ``groups`` are connected already and not compared.
+    """
+    group, links = np.array(groups or ids), []
+    for i in range(1, len(ids)):
         for j in range(i):
             if group[i] != group[j] and similar(sets[i], sets[j], percent):
                 links.append((ids[i], ids[j]))
-                old, new = group[i], group[j]
-                group = [new if g == old else g for g in group]
+                group[group == group[i]] = group[j]
     return links
 
 
@@ -122,15 +129,75 @@ def _compare(percent: int):
             links = []
             for members in batch.column("members"):
                 rows = members.as_py()
-                links += node_links([r["set_id"] for r in rows], [np.frombuffer(r["shingles"], dtype=np.uint64) for r in rows], percent)
+                links += node_links([r["set_id"] for r in rows], [np.frombuffer(r["shingles"], dtype=np.uint64) for r in rows],
+                                    percent, [r["component"] for r in rows])
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
     return run
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """Descend all trees until every node is small: ``(node, set_id)`` of the nodes to compare, repeats of a node left out."""
+def _compare_central(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("shingles"), batch.column("central_shingles"))
+            alike = [similar(*(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in pair), percent) for pair in pairs]
+            yield batch.select(["set_id", "central"]).filter(pa.array(alike, pa.bool_())).rename_columns(["a", "b"])
+    return run
+
+
+def _usual_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        usual = []
+        for judges in batch.column("judges"):
+            tokens = np.frombuffer(b"".join(judges.as_py()), dtype=np.uint16).reshape(-1, SIGNATURE)
+            votes = np.stack([(tokens == row).sum(axis=0) for row in tokens])
+            usual.append(tokens[votes.argmax(axis=0), np.arange(SIGNATURE)].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(usual, pa.binary())], names=["path", "usual"])
+
+
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, usual = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE) for c in ("tokens", "usual"))
+        yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("set_id"), pa.array((own == usual).sum(axis=1))], names=["path", "set_id", "same"])
+
+
+def _central_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every set of a large node with the most central set that it meets: ``(set_id, central)``.
+
+    ``members`` are ``(path, set_id, n)``, n being the node's size. Central is the set with most of the node's usual tokens.
+    """
+    tokens = members.join(sets.select("set_id", "tokens"), "set_id")
+    judges = tokens.where(F.pmod(F.xxhash64("set_id"), F.greatest(F.lit(1), F.floor(F.col("n") / JUDGES))) == 0)
+    usual = stored(judges.groupBy("path").agg(F.collect_list("tokens").alias("judges")).mapInArrow(_usual_tokens, "path long, usual binary"), "usual_tokens")
+    scored = tokens.select("path", "set_id", "tokens").join(usual, "path").mapInArrow(_agreement, "path long, set_id long, same long")
+    central = stored(scored.groupBy("path").agg(F.max(F.struct("same", -F.col("set_id"))).alias("x"))
+                     .select("path", "x.same", (-F.col("x.col2")).alias("central")), "central_sets")
+    best = members.join(central, "path").groupBy("set_id").agg(F.max(F.struct("same", "central")).alias("x"))
+    return best.select("set_id", "x.central").where("set_id <> central")
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``(set_id, shingles)`` of the documents named by ``ids``."""
+    wanted = stored(ids.select(F.col("set_id").alias("doc_id")).distinct(), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles(size), "set_id long, shingles binary")
+
+
+def _central_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that are similar on their full shingle sets."""
+    central = stored(_full_sets(docs, pairs.select(F.col("central").alias("set_id")), size), "central_shingles")
+    return (pairs.join(_full_sets(docs, pairs, size), "set_id")
+            .join(central.select(F.col("set_id").alias("central"), F.col("shingles").alias("central_shingles")), "central")
+            .select("set_id", "central", "shingles", "central_shingles").mapInArrow(_compare_central(percent), "a long, b long"))
+
+
+def _joined_nodes(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Descend all trees until every node is small or connected.
+
+    Returns the nodes to compare, ``(node, set_id, component)``, repeats of a node left out, and the links found on the way.
+    """
     depth = FIRST_DEPTH + max(0, round(math.log(max(1, sets.count()) / FIRST_SETS, 5)))
     paths = sets.mapInArrow(_descend(depth, roots=True), "path long, set_id long, n_shingles long")
+    links = groups = None
     found = []
     while True:
         paths = stored(paths, "paths")
@@ -138,10 +205,16 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         small = (F.col("n") <= NODE_SETS) & ((F.col("weight") <= NODE_SHINGLES) | (F.col("n") == 2))
         members = paths.join(nodes.where(small).select("path"), "path")
         found.append(members.groupBy("path").agg(F.sort_array(F.collect_list("set_id")).alias("members")).select("members"))
-        large = stored(nodes.where(~small).select("path"), "large_nodes")
-        if large.isEmpty():
+        large = stored(nodes.where(~small).select("path", "n"), "large_nodes")
+        if links is None:
+            pairs = stored(_central_pairs(paths.join(large, "path").select("path", "set_id", "n"), sets), "central_pairs")
+            links = stored(_central_links(docs, pairs, size, percent), "central_links")
+            groups = stored(components(links), "central_groups")
+        rest = _with_groups(paths.join(large, "path"), groups)
+        apart = stored(rest.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("path"), "unconnected_nodes")
+        if apart.isEmpty():
             break
-        rest = paths.join(large, "path")
+        rest = rest.join(apart, "path")
         if depth >= MAX_DEPTH:
             found += _blocks(rest)
             break
@@ -151,7 +224,14 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
     lists = found[0]
     for more in found[1:]:
         lists = lists.union(more)
-    return lists.distinct().select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id"))
+    members = stored(_with_groups(lists.distinct().select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id")), groups), "nodes")
+    apart = members.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("node")
+    return members.join(apart, "node"), links
+
+
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return (members.join(groups.select(F.col("id").alias("set_id"), "component"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
 
 
 def _blocks(rest: DataFrame) -> list[DataFrame]:
@@ -175,12 +255,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     keys = ["n_shingles", "key_a", "key_b"]
     sets = stored(sketch.where("n_shingles > 0").groupBy(*keys).agg(F.min(F.struct("doc_id", "tokens")).alias("x"))
                   .select(*keys, F.col("x.doc_id").alias("set_id"), F.col("x.tokens").alias("tokens")), "sets")
-    nodes = stored(_small_nodes(sets.select("set_id", "n_shingles", "tokens")), "nodes")
-    wanted = stored(nodes.select(F.col("set_id").alias("doc_id")).distinct(), "wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingles(shingle), "set_id long, shingles binary")
-    links = (nodes.join(full, "set_id").groupBy("node").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
-             .select("members").mapInArrow(_compare(percent), "a long, b long"))
+    nodes, links = _joined_nodes(docs, sets.select("set_id", "n_shingles", "tokens"), shingle, percent)
+    nodes = stored(nodes, "unconnected_sets")
+    members = F.collect_list(F.struct("set_id", "component", "shingles")).alias("members")
+    links = links.union(nodes.join(_full_sets(docs, nodes, shingle), "set_id").groupBy("node").agg(members)
+                        .select("members").mapInArrow(_compare(percent), "a long, b long"))
     groups = components(links)
     labels = sets.join(groups, sets.set_id == groups.id, "left").select(*keys, F.coalesce("component", "set_id").alias("component"))
     return (sketch.drop("tokens").join(labels, keys, "left")

@@ -66,6 +66,20 @@ def test_near_duplicate_groups_are_those_of_all_pairs(documents, texts, size):
     assert len(set(group)) < len(group) - 5
 
 
+def test_copies_alike_only_through_their_source_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SETS", 40)
+    source, rng = [f"w{n}" for n in range(200)], random.Random(3)
+    rows = [(0, " ".join(source))]
+    for n in range(1, 600):
+        copy = list(source)
+        for at in rng.sample(range(1, 199, 2), 9):  # 181 of 217 word pairs shared with the source, about 160 of 236 with a copy
+            copy[at] = f"new{n}x{at}"
+        rows.append((n, " ".join(copy)))
+    far = prose(1, 200)
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*rows, (1000, far)], "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{n: 0 for n, _ in rows}, 1000: 1000}
+
+
 def test_contamination_marks_every_word_of_every_window(spark, documents, texts):
     items = [("7", " ".join(texts[1].split()[5:30])), ("30", "one"), ("4", texts[2].upper()), ("4", "north!"), ("5", None), (None, "river"), ("6", "...")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
