@@ -157,21 +157,25 @@ def _usual_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own, usual = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE) for c in ("tokens", "usual"))
-        yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("set_id"), pa.array((own == usual).sum(axis=1))], names=["path", "set_id", "same"])
+        yield pa.RecordBatch.from_arrays([batch.column("kind"), batch.column("set_id"), pa.array((own == usual).sum(axis=1))], names=["kind", "set_id", "same"])
 
 
 def _central_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every set of a large node with the most central set that it meets: ``(set_id, central)``.
+    """Every set of a large node with the central set that it is most like: ``(set_id, central)``.
 
-    ``members`` are ``(path, set_id, n)``, n being the node's size. Central is the set with most of the node's usual tokens.
+    ``members`` are ``(path, set_id, n)``, n being the node's size. Central is the set with most of a node's usual tokens.
+    Nodes of the same usual tokens, as copies of one text make in every tree, are of one kind and looked at once.
     """
-    tokens = members.join(sets.select("set_id", "tokens"), "set_id")
-    judges = tokens.where(F.pmod(F.xxhash64("set_id"), F.greatest(F.lit(1), F.floor(F.col("n") / JUDGES))) == 0)
-    usual = stored(judges.groupBy("path").agg(F.collect_list("tokens").alias("judges")).mapInArrow(_usual_tokens, "path long, usual binary"), "usual_tokens")
-    scored = tokens.select("path", "set_id", "tokens").join(usual, "path").mapInArrow(_agreement, "path long, set_id long, same long")
-    central = stored(scored.groupBy("path").agg(F.max(F.struct("same", -F.col("set_id"))).alias("x"))
-                     .select("path", "x.same", (-F.col("x.col2")).alias("central")), "central_sets")
-    best = members.join(central, "path").groupBy("set_id").agg(F.max(F.struct("same", "central")).alias("x"))
+    judges = members.where(F.pmod(F.xxhash64("set_id"), F.greatest(F.lit(1), F.floor(F.col("n") / JUDGES))) == 0)
+    usual = stored(judges.join(sets.select("set_id", "tokens"), "set_id").groupBy("path").agg(F.collect_list("tokens").alias("judges"))
+                   .mapInArrow(_usual_tokens, "path long, usual binary").withColumn("kind", F.xxhash64("usual")), "usual_tokens")
+    kinds = stored(usual.groupBy("kind").agg(F.first("usual").alias("usual")), "kinds")
+    scored = stored(members.join(usual.select("path", "kind"), "path").select("set_id", "kind").distinct()
+                    .join(sets.select("set_id", "tokens"), "set_id").join(kinds, "kind").select("kind", "set_id", "tokens", "usual")
+                    .mapInArrow(_agreement, "kind long, set_id long, same long"), "agreement")
+    central = (scored.groupBy("kind").agg(F.max(F.struct("same", (-F.col("set_id")).alias("minus"))).alias("x"))
+               .select("kind", (-F.col("x.minus")).alias("central")))
+    best = scored.join(central, "kind").groupBy("set_id").agg(F.max(F.struct("same", "central")).alias("x"))
     return best.select("set_id", "x.central").where("set_id <> central")
 
 
