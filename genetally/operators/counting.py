@@ -35,12 +35,19 @@ BIN_WIDTH = 4096
 STATUSES = ("assigned", "ambiguous", "no_features", "multi_mapping", "unmapped")
 
 
-def _bins(start: F.Column, end: F.Column, width: int) -> F.Column:
+def genome_bins(start: F.Column, end: F.Column, width: int) -> F.Column:
     """Bins covered by [start, end]; empty when end < start."""
     first, last = F.floor(start / F.lit(width)).cast("bigint"), F.floor(end / F.lit(width)).cast("bigint")
     return F.when(end >= start, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
+def exon_strand(flag: F.Column) -> F.Column:
+    """Strand of the exons that a read of a reverse-stranded library tells of; null for a mate of unknown order."""
+    read_strand = F.when(has_bit(flag, REVERSE), F.lit("-")).otherwise(F.lit("+"))
+    opposite = F.when(read_strand == "+", F.lit("-")).otherwise(F.lit("+"))
+    return F.when(has_bit(flag, FIRST) | ~has_bit(flag, PAIRED), opposite).when(has_bit(flag, SECOND), read_strand)
+
+
 def binned_exons(gene_features: DataFrame, width: int = BIN_WIDTH,
                  feature_type: str = "exon", group_key: str = "gene_id") -> DataFrame:
     """Distinct exons of every gene, one row per genome bin they touch, with a gene key."""
@@ -49,7 +56,7 @@ def binned_exons(gene_features: DataFrame, width: int = BIN_WIDTH,
         F.col("gene_id"), F.xxhash64("gene_id").alias("gene_key"),
         F.col("seqname").alias("x_seqname"), F.col("strand").alias("x_strand"),
         F.col("start").alias("x_start"), F.col("end").alias("x_end"),
-        F.explode(_bins(F.col("start"), F.col("end"), width)).alias("x_bin"))
+        F.explode(genome_bins(F.col("start"), F.col("end"), width)).alias("x_bin"))
 
 
 class ExonBinStats(NamedTuple):
@@ -93,18 +100,13 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
         "blocks", F.when(countable, aligned_blocks()).otherwise(
             F.array().cast("array<struct<block_start:bigint,block_end:bigint>>")))
     if stranded == "reverse":
-        read_strand = F.when(has_bit(flag, REVERSE), F.lit("-")).otherwise(F.lit("+"))
-        opposite = F.when(read_strand == "+", F.lit("-")).otherwise(F.lit("+"))
-        recs = recs.withColumn(
-            "want_strand",
-            F.when(has_bit(flag, FIRST) | ~has_bit(flag, PAIRED), opposite)
-             .when(has_bit(flag, SECOND), read_strand))
+        recs = recs.withColumn("want_strand", exon_strand(flag))
     elif stranded != "none":
         raise ValueError(f"unknown strandedness {stranded!r}")
 
     blocks = (recs.withColumn("b", F.explode_outer("blocks")).drop("blocks")
               .withColumn("b_bin", F.explode_outer(
-                  _bins(F.col("b.block_start"), F.col("b.block_end"), width))))
+                  genome_bins(F.col("b.block_start"), F.col("b.block_end"), width))))
     exon_bins = binned_exons(gene_features, width, feature_type, group_key)
     n_bins, hashed, _ = exon_stats or exon_bin_stats(exon_bins)
     gene_col = "gene_key" if hashed else "gene_id"

@@ -50,14 +50,14 @@ def gene_rows(norm: DataFrame, design: DataFrame) -> DataFrame:
         F.transform("x", lambda e: e["grp"]).alias("g"))
 
 
-def _stack(pdf: pd.DataFrame):
+def stack(pdf: pd.DataFrame):
     y = np.stack(pdf["y"].to_numpy()).astype(float)
     s = np.stack(pdf["s"].to_numpy()).astype(float)
     g = np.asarray(pdf["g"].iloc[0], dtype=int)
     return y, s, g
 
 
-def _by_layout(pdf: pd.DataFrame):
+def by_layout(pdf: pd.DataFrame):
     """Split a batch into blocks of rows that share a sample layout."""
     key = pdf["g"].map(lambda a: tuple(a)).astype(str) + "|" + pdf["scope"]
     for _, block in pdf.groupby(key, sort=False):
@@ -75,8 +75,8 @@ _GENEWISE_SCHEMA = T.StructType([
 def _genewise(batches):
     for pdf in batches:
         out = []
-        for block in _by_layout(pdf):
-            y, s, g = _stack(block)
+        for block in by_layout(pdf):
+            y, s, g = stack(block)
             n_groups = int(g.max()) + 1
             bm = block["base_mean"].to_numpy(dtype=float)
             bv = block["base_var"].fillna(0.0).to_numpy(dtype=float)
@@ -167,12 +167,20 @@ _TEST_SCHEMA = T.StructType([
 ])
 
 
+def wald_test(y: np.ndarray, s: np.ndarray, alpha: np.ndarray, groups: np.ndarray):
+    """Log2 fold change of group 1 over group 0 with standard error, Wald statistic and p-value, per gene."""
+    mus, info = nb.group_mle(y, s, alpha, groups, 2)
+    lfc = np.log2(mus[:, 1]) - np.log2(mus[:, 0])
+    se = np.sqrt((1.0 / np.maximum(info, 1e-300)).sum(axis=1)) / math.log(2.0)
+    stat = lfc / se
+    return lfc, se, stat, np.array([min(1.0, erfc_py(abs(z) / math.sqrt(2.0))) for z in stat])
+
+
 def _shrink_and_test(batches):
-    ln2 = math.log(2.0)
     for pdf in batches:
         out = []
-        for block in _by_layout(pdf):
-            y, s, g = _stack(block)
+        for block in by_layout(pdf):
+            y, s, g = stack(block)
             n_groups = int(g.max()) + 1
             n = y.shape[1]
             bm = block["base_mean"].to_numpy(dtype=float)
@@ -186,6 +194,8 @@ def _shrink_and_test(batches):
             final = np.full(k, np.nan)
             lfc = np.full(k, np.nan)
             se = np.full(k, np.nan)
+            stat = np.full(k, np.nan)
+            pval = np.full(k, np.nan)
             ok = (bm > 0) & np.isfinite(trend) & np.isfinite(s).all(axis=1)
             if ok.any():
                 yo, so = y[ok], s[ok]
@@ -196,14 +206,7 @@ def _shrink_and_test(batches):
                 outlier = np.log(dg[ok]) > lt + 2.0 * math.sqrt(max(var_log, 0.0))
                 final[ok] = np.where(outlier, dg[ok], disp_map[ok])
                 if n_groups == 2:
-                    mus, info = nb.group_mle(yo, so, final[ok], g, 2)
-                    lfc[ok] = (np.log(mus[:, 1]) - np.log(mus[:, 0])) / ln2
-                    se[ok] = np.sqrt(1.0 / np.maximum(info[:, 0], 1e-300)
-                                     + 1.0 / np.maximum(info[:, 1], 1e-300)) / ln2
-            with np.errstate(invalid="ignore", divide="ignore"):
-                stat = lfc / se
-            pval = np.array([min(1.0, erfc_py(abs(z) / math.sqrt(2.0))) if np.isfinite(z) else np.nan
-                             for z in stat])
+                    lfc[ok], se[ok], stat[ok], pval[ok] = wald_test(yo, so, final[ok], g)
             out.append(pd.DataFrame({
                 "scope": block["scope"].to_numpy(), "gene_id": block["gene_id"].to_numpy(),
                 "base_mean": bm, "disp_gene": dg, "disp_trend": trend, "disp_map": disp_map,

@@ -44,6 +44,22 @@ def size_factors(scoped: DataFrame, members: DataFrame) -> DataFrame:
                     F.coalesce("n_genes_used", F.lit(0)).cast("bigint").alias("n_genes_used")))
 
 
+def model_factors(scoped: DataFrame, members: DataFrame) -> DataFrame:
+    """Size factors for the models: never null, also where no gene has reads in every sample.
+
+    Such scopes compare each sample's positive counts with the gene's geometric mean, in which zeros
+    weigh as ones, and scale the factors to a product of 1. A sample without reads gets factor 1.
+    """
+    exact = size_factors(scoped, members).select("scope", "sample_id", "size_factor")
+    sparse = exact.where(F.col("size_factor").isNull()).groupBy("scope").agg(F.count(F.lit(1)).alias("n_scope"))
+    logs = scoped.where(F.col("read_count") > 0).join(sparse, "scope").withColumn("lc", F.log(F.col("read_count").cast("double")))
+    mean = F.sum("lc").over(Window.partitionBy("scope", "gene_id")) / F.col("n_scope")
+    per = logs.withColumn("ratio", F.col("lc") - mean).groupBy("scope", "sample_id").agg(F.median("ratio").alias("ratio"))
+    fallback = per.select("scope", "sample_id", F.exp(F.col("ratio") - F.avg("ratio").over(Window.partitionBy("scope"))).alias("fallback"))
+    return exact.join(fallback, ["scope", "sample_id"], "left").select(
+        "scope", "sample_id", F.coalesce("size_factor", "fallback", F.lit(1.0)).alias("size_factor"))
+
+
 def normalized_counts(scoped: DataFrame, factors: DataFrame) -> DataFrame:
     """Counts over size factors, with per (scope, gene) mean and sample variance."""
     w = Window.partitionBy("scope", "gene_id")

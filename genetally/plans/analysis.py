@@ -61,7 +61,7 @@ class ExpressionModel:
     @cached_property
     def norm(self) -> DataFrame:
         scoped = normalise.scoped_counts(self.published, self.members)
-        factors = normalise.size_factors(scoped, self.members)
+        factors = normalise.model_factors(scoped, self.members)
         return self._persist(normalise.normalized_counts(scoped, factors), "normalized")
 
     @cached_property
