@@ -161,7 +161,7 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _central_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every set of a large node with the central set that it is most like: ``(set_id, central)``.
+    """Every set of a large node with the most central set of its nodes: ``(set_id, central)``.
 
     ``members`` are ``(path, set_id, n)``, n being the node's size. Central is the set with most of a node's usual tokens.
     Nodes of the same usual tokens, as copies of one text make in every tree, are of one kind and looked at once.
@@ -174,8 +174,9 @@ def _central_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
                     .join(sets.select("set_id", "tokens"), "set_id").join(kinds, "kind").select("kind", "set_id", "tokens", "usual")
                     .mapInArrow(_agreement, "kind long, set_id long, same long"), "agreement")
     central = (scored.groupBy("kind").agg(F.max(F.struct("same", (-F.col("set_id")).alias("minus"))).alias("x"))
-               .select("kind", (-F.col("x.minus")).alias("central")))
-    best = scored.join(central, "kind").groupBy("set_id").agg(F.max(F.struct("same", "central")).alias("x"))
+               .select("kind", F.col("x.same").alias("usual"), (-F.col("x.minus")).alias("central")))
+    # Copies that lack the same word meet in nodes without their source; its own nodes have the more central set.
+    best = scored.join(central, "kind").groupBy("set_id").agg(F.max(F.struct("usual", "same", "central")).alias("x"))
     return best.select("set_id", "x.central").where("set_id <> central")
 
 
