@@ -9,10 +9,37 @@ from genetally.llm.storage import documents_of, stored
 
 MOST_PAGES = 0.1   # a line on a larger share of a host's pages is boilerplate ...
 LEAST_PAGES = 5    # ... if it is on so many pages at least
+OWN_TEXT = 1 / 3   # pages with a smaller share of lines of their own are near copies of others and tell nothing about their lines
 
 
-def _keys(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
+def _pages(documents: DataFrame, host: str) -> DataFrame:
+    """``(site, page, lines)``: the distinct texts of every host with their distinct lines, blank ones left out."""
+    lines = F.transform(F.split(F.col("text"), "\n"), lambda line: F.struct(F.xxhash64(F.trim(line)).alias("key"), F.length(F.trim(line)).alias("size")))
+    return (documents.where(F.col(host).isNotNull() & F.col("text").isNotNull())
+            .select(F.col(host).alias("site"), F.xxhash64("text").alias("page"), F.array_distinct(F.filter(lines, lambda x: x["size"] > 0)).alias("lines"))
+            .dropDuplicates(["site", "page"]))
+
+
+def _frequent(pages: DataFrame, totals: DataFrame, most: float, least: int) -> DataFrame:
+    """``(site, common)``: the lines that more than ``most`` of a host's pages have."""
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", F.col("line.key").alias("key")).agg(F.count("*").alias("n"))
+    # A host has fewer such lines than an average page has lines, divided by the share.
+    return (counts.where(F.col("n") >= least).join(totals, "site").where(F.col("n") > most * F.col("pages"))
+            .groupBy("site").agg(F.collect_set("key").alias("common")))
+
+
+def _boilerplate(documents: DataFrame, host: str, most: float, least: int) -> DataFrame:
+    """``(site, common)``: the frequent lines of a host that stand on pages with enough other text.
+
+    Near copies of one document share most of their lines, which are its content and no boilerplate.
+    """
+    pages = stored(_pages(documents, host), "site_pages")
+    totals = stored(pages.groupBy("site").agg(F.count("*").alias("pages")), "site_totals")
+    frequent = stored(_frequent(pages, totals, most, least), "frequent_lines")
+    size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["size"])
+    shared = (pages.join(frequent, "site").select("site", size(F.col("lines")).alias("size"), F.filter("lines", lambda x: F.array_contains("common", x["key"])).alias("lines"))
+              .where(F.size("lines") > 0))
+    return stored(_frequent(shared.where(F.col("size") - size(F.col("lines")) >= OWN_TEXT * F.col("size")), totals, most, least), "site_lines")
 
 
 def without_site_lines(documents: DataFrame, host: str = "source", most: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
@@ -20,23 +47,20 @@ def without_site_lines(documents: DataFrame, host: str = "source", most: float =
 
     Returns all rows and columns of ``documents`` with ``text`` cleaned, and two more columns,
     ``n_lines`` and ``n_dropped``, in place of any of the same name. Lines are compared without
-    surrounding blanks; a repeated line counts once a page and is dropped each time. Blank lines
-    stay. Pages without a host or text are left as they are.
+    surrounding blanks; a repeated line counts once a page and is dropped each time. Pages of the
+    same text count once. Blank lines stay. Pages without a host or text are left as they are, and
+    so are those that have no other lines.
     """
-    lines = F.split(F.col("text"), "\n")
-    pages = documents.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(F.col(host).alias("site"), F.array_distinct(_keys(lines)).alias("keys"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    shared = pages.select("site", F.explode("keys").alias("key")).where(F.col("key") != F.xxhash64(F.lit(""))).groupBy("site", "key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    # A host has fewer such lines than an average page has lines, divided by the share.
-    common = stored(shared.join(totals, "site").where(F.col("n") > most * F.col("pages")).groupBy("site").agg(F.collect_set("key").alias("common")), "site_lines")
-    renamed = common.select(F.col("site").alias("_site"), F.col("common").alias("_common"))
-    joined = documents.join(renamed, F.col(host) == F.col("_site"), "left")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_common", F.xxhash64(F.trim(line))))
-    text = F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    count = lambda x: F.coalesce(F.size(x), F.lit(0)).cast("long")
-    dropped = F.when(F.col("_common").isNull() | F.col("text").isNull(), F.lit(0).cast("long")).otherwise(count(lines) - count(kept))
+    common = _boilerplate(documents, host, most, least).select(F.col("site").alias("_site"), F.col("common").alias("_common"))
+    joined = (documents.join(common, F.col(host) == F.col("_site"), "left").withColumn("_lines", F.split(F.col("text"), "\n"))
+              .withColumn("_kept", F.when(F.col("_common").isNotNull(), F.filter("_lines", lambda line: ~F.array_contains("_common", F.xxhash64(F.trim(line)))))))
+    cleaned = F.coalesce(F.exists("_kept", lambda line: F.trim(line) != ""), F.lit(False))
+    joined = joined.withColumn("_kept", F.when(cleaned & (F.size("_kept") < F.size("_lines")), F.col("_kept")))
+    count = F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("long")
+    dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")).cast("long")
+    text = F.coalesce(F.array_join("_kept", "\n"), F.col("text"))
     others = [F.col(c) if c != "text" else text.alias("text") for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*others, F.when(F.col("text").isNull(), F.lit(0).cast("long")).otherwise(count(lines)).alias("n_lines"), dropped.alias("n_dropped"))
+    return joined.select(*others, count.alias("n_lines"), dropped.alias("n_dropped"))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

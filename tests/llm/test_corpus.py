@@ -151,6 +151,15 @@ def test_site_lines_drop_only_what_most_pages_share(spark):
     assert found == {**{n: (f"own line {n}\n", 2) for n in range(20)}, 99: ("menu\nelse", 0), 100: (None, 0), 101: ("menu", 0)}
 
 
+def test_site_lines_leave_copies_of_a_document_whole(spark):
+    lines = [f"{prose(n, 8)} {n}" for n in range(10)]
+    near = ["\n".join(["menu", *lines[:n % 10], f"changed {n}", *lines[n % 10 + 1:]]) for n in range(20)]
+    texts = [*[f"menu\n{prose(n, 20)} {n}" for n in range(100, 140)], *["first part\nsecond part"] * 30, *near, "menu"]
+    pages = spark.createDataFrame([(n, text, "host") for n, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.without_site_lines(pages).collect()}
+    assert found == {n: text.removeprefix("menu\n") for n, text in enumerate(texts)}
+
+
 def test_fingerprints_follow_the_edit(documents, texts):
     rows = {r.doc_id: r for r in spot_signatures.compare_edited(documents).collect()}
     assert len(rows) == len(texts) and rows[1].fingerprint == rows[37].fingerprint
