@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from genetally.llm.storage import documents_of, stored
 
-MOST_PAGES = 0.1   # a line on a larger share of a host's pages is boilerplate ...
-LEAST_PAGES = 5    # ... if it is on so many pages at least
-OWN_TEXT = 1 / 3   # pages with a smaller share of lines of their own are near copies of others and tell nothing about their lines
+MOST_PAGES = 0.1        # a line on a larger share of a host's pages is boilerplate ...
+MOST_PAGES_LONG = 0.01  # ... as is a long one, which hardly repeats by chance, on a larger share than this ...
+LEAST_PAGES = 5         # ... if it is on so many pages at least
+LONG_LINE = 30          # characters of a long line
+OWN_TEXT = 1 / 3        # pages with a smaller share of lines of their own are near copies of others and tell nothing about their lines
 
 
 def _pages(documents: DataFrame, host: str) -> DataFrame:
@@ -20,30 +22,32 @@ def _pages(documents: DataFrame, host: str) -> DataFrame:
             .dropDuplicates(["site", "page"]))
 
 
-def _frequent(pages: DataFrame, totals: DataFrame, most: float, least: int) -> DataFrame:
-    """``(site, common)``: the lines that more than ``most`` of a host's pages have."""
-    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", F.col("line.key").alias("key")).agg(F.count("*").alias("n"))
+def _frequent(pages: DataFrame, totals: DataFrame, most: float, most_long: float, least: int) -> DataFrame:
+    """``(site, common)``: the lines that more than ``most`` of a host's pages have, or ``most_long`` if they are long."""
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", F.col("line.key").alias("key")).agg(F.count("*").alias("n"), F.max("line.size").alias("size"))
+    share = F.when(F.col("size") >= LONG_LINE, most_long).otherwise(most)
     # A host has fewer such lines than an average page has lines, divided by the share.
-    return (counts.where(F.col("n") >= least).join(totals, "site").where(F.col("n") > most * F.col("pages"))
+    return (counts.where(F.col("n") >= least).join(totals, "site").where(F.col("n") > share * F.col("pages"))
             .groupBy("site").agg(F.collect_set("key").alias("common")))
 
 
-def _boilerplate(documents: DataFrame, host: str, most: float, least: int) -> DataFrame:
+def _boilerplate(documents: DataFrame, host: str, most: float, most_long: float, least: int) -> DataFrame:
     """``(site, common)``: the frequent lines of a host that stand on pages with enough other text.
 
     Near copies of one document share most of their lines, which are its content and no boilerplate.
     """
     pages = stored(_pages(documents, host), "site_pages")
     totals = stored(pages.groupBy("site").agg(F.count("*").alias("pages")), "site_totals")
-    frequent = stored(_frequent(pages, totals, most, least), "frequent_lines")
+    frequent = stored(_frequent(pages, totals, most, most_long, least), "frequent_lines")
     size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["size"])
     shared = (pages.join(frequent, "site").select("site", size(F.col("lines")).alias("size"), F.filter("lines", lambda x: F.array_contains("common", x["key"])).alias("lines"))
               .where(F.size("lines") > 0))
-    return stored(_frequent(shared.where(F.col("size") - size(F.col("lines")) >= OWN_TEXT * F.col("size")), totals, most, least), "site_lines")
+    return stored(_frequent(shared.where(F.col("size") - size(F.col("lines")) >= OWN_TEXT * F.col("size")), totals, most, most_long, least), "site_lines")
 
 
-def without_site_lines(documents: DataFrame, host: str = "source", most: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
-    """Drop the lines that more than ``most`` of a host's pages have, from every page of the host.
+def without_site_lines(documents: DataFrame, host: str = "source", most: float = MOST_PAGES,
+                       most_long: float = MOST_PAGES_LONG, least: int = LEAST_PAGES) -> DataFrame:
+    """Drop the lines that more than ``most`` of a host's pages have, ``most_long`` for long lines, from every page of the host.
 
     Returns all rows and columns of ``documents`` with ``text`` cleaned, and two more columns,
     ``n_lines`` and ``n_dropped``, in place of any of the same name. Lines are compared without
@@ -51,7 +55,7 @@ def without_site_lines(documents: DataFrame, host: str = "source", most: float =
     same text count once. Blank lines stay. Pages without a host or text are left as they are, and
     so are those that have no other lines.
     """
-    common = _boilerplate(documents, host, most, least).select(F.col("site").alias("_site"), F.col("common").alias("_common"))
+    common = _boilerplate(documents, host, most, most_long, least).select(F.col("site").alias("_site"), F.col("common").alias("_common"))
     joined = (documents.join(common, F.col(host) == F.col("_site"), "left").withColumn("_lines", F.split(F.col("text"), "\n"))
               .withColumn("_kept", F.when(F.col("_common").isNotNull(), F.filter("_lines", lambda line: ~F.array_contains("_common", F.xxhash64(F.trim(line)))))))
     cleaned = F.coalesce(F.exists("_kept", lambda line: F.trim(line) != ""), F.lit(False))

@@ -160,6 +160,14 @@ def test_site_lines_leave_copies_of_a_document_whole(spark):
     assert found == {n: text.removeprefix("menu\n") for n, text in enumerate(texts)}
 
 
+def test_site_lines_drop_rarer_lines_if_they_are_long(spark):
+    notice = "all rights to this page are kept by its makers"
+    texts = [f"{prose(n, 20)} {n}" + (f"\n{notice}\nyes" if n % 20 == 0 else "") for n in range(200)]
+    pages = spark.createDataFrame([(n, text, "host") for n, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.without_site_lines(pages).collect()}
+    assert found == {n: text.replace(f"\n{notice}", "") for n, text in enumerate(texts)}
+
+
 def test_fingerprints_follow_the_edit(documents, texts):
     rows = {r.doc_id: r for r in spot_signatures.compare_edited(documents).collect()}
     assert len(rows) == len(texts) and rows[1].fingerprint == rows[37].fingerprint
