@@ -27,10 +27,10 @@ from genetally.llm.storage import documents_of, stored
 from genetally.llm.words import mix, shingle_sets, slices
 
 SIGNATURE = 128          # minwise tokens per set
-TREES = 12               # independent trees: a pair at the threshold is missed with odds below 1e-5
+MISSED = 1e-5            # odds, for tokens that agree independently, that a pair at the threshold meets in no tree
 FIRST_DEPTH = 3          # levels before node sizes are looked at, and one more for every factor of five ...
 FIRST_SETS = 50_000      # ... beyond so many sets: sets that meet by chance then stay in proportion
-MAX_DEPTH = 24           # a node that is still large here holds sets that agree almost everywhere
+MORE_DEPTH = 6           # levels that large nodes go on for; what is still large then is compared in blocks
 NODE_SETS = 1000         # most sets in a node that is compared exhaustively ...
 NODE_SHINGLES = 1 << 21  # ... and most shingles, so that a node fits a task's memory
 JUDGES = 32              # members whose tokens tell what is usual in a large node
@@ -60,28 +60,38 @@ def _sketch(size: int):
     return run
 
 
-def _branch(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int, split: bool) -> tuple[np.ndarray, np.ndarray]:
+def _branch(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """Follow each path some levels down: one chosen position at every node, a second at one node in four."""
     for _ in range(levels):
         choice = mix(paths)
         first = (choice % np.uint64(SIGNATURE)).astype(np.int64)
-        more = ((choice >> np.uint64(40)) % np.uint64(4) == 0) & split
+        more = (choice >> np.uint64(40)) % np.uint64(4) == 0
         other = (first[more] + 1 + ((choice[more] >> np.uint64(8)) % np.uint64(SIGNATURE - 1)).astype(np.int64)) % SIGNATURE
         rows, position, paths = (np.concatenate(x) for x in ((rows, rows[more]), (first, other), (choice, choice[more])))
         paths = mix(paths ^ (position.astype(np.uint64) << np.uint64(20)) ^ (tokens[rows, position].astype(np.uint64) + np.uint64(1)))
     return paths, rows
 
 
-def _descend(levels: int, roots: bool, split: bool = True):
+def trees_for(depth: int, percent: int) -> int:
+    """Trees in which a pair of such similarity still meets ``depth`` levels down, but for odds of ``MISSED``."""
+    agree, parted = percent / 100, 0.0
+    for _ in range(depth):
+        one = 1 - agree + agree * parted
+        parted = 0.75 * one + 0.25 * one * one
+    return math.ceil(math.log(MISSED) / math.log(parted)) if parted else 1
+
+
+def _descend(levels: int, trees: range | None = None):
+    """Follow the paths of the rows, or those from the roots of ``trees``, some levels down."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE)
             rows = np.arange(batch.num_rows)
-            if roots:
-                rows, paths = np.tile(rows, TREES), np.repeat(np.arange(1, TREES + 1, dtype=np.uint64), batch.num_rows)
+            if trees is not None:
+                rows, paths = np.tile(rows, len(trees)), np.repeat(np.array(trees, dtype=np.uint64) + np.uint64(1), batch.num_rows)
             else:
                 paths = np.asarray(batch.column("path")).view(np.uint64)
-            paths, rows = _branch(paths, rows, tokens, levels, split)
+            paths, rows = _branch(paths, rows, tokens, levels)
             taken = batch.select(["set_id", "n_shingles"]).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), *taken.columns], names=["path", "set_id", "n_shingles"])
     return run
@@ -201,7 +211,9 @@ def _joined_nodes(docs: DataFrame, sets: DataFrame, size: int, percent: int) ->
     Returns the nodes to compare, ``(node, set_id, component)``, repeats of a node left out, and the links found on the way.
     """
     depth = FIRST_DEPTH + max(0, round(math.log(max(1, sets.count()) / FIRST_SETS, 5)))
-    paths = sets.mapInArrow(_descend(depth, roots=True), "path long, set_id long, n_shingles long")
+    deepest, trees = depth + MORE_DEPTH, trees_for(depth, percent)
+    columns = "path long, set_id long, n_shingles long"
+    paths = sets.mapInArrow(_descend(depth, range(trees)), columns)
     links = groups = None
     found = []
     while True:
@@ -220,12 +232,14 @@ def _joined_nodes(docs: DataFrame, sets: DataFrame, size: int, percent: int) ->
         if apart.isEmpty():
             break
         rest = rest.join(apart, "path")
-        if depth >= MAX_DEPTH:
-            found += _blocks(rest)
+        if depth >= deepest:
+            found.append(_blocks(stored(rest, "large_rest")))
             break
-        depth += 3  # with one choice a node from here on: sets of a large node have hundreds of partners to meet
-        paths = (rest.select("path", "set_id").join(sets, "set_id").select("path", "set_id", "n_shingles", "tokens")
-                 .mapInArrow(_descend(3, roots=False, split=False), "path long, set_id long, n_shingles long"))
+        # Pairs part with every level, so the sets of large nodes also go down new trees.
+        depth, before, trees = depth + 3, trees, trees_for(depth + 3, percent)
+        further = (rest.select("path", "set_id").join(sets, "set_id").select("path", "set_id", "n_shingles", "tokens")
+                   .mapInArrow(_descend(3), columns))
+        paths = further.union(sets.join(rest.select("set_id").distinct(), "set_id").mapInArrow(_descend(depth, range(before, trees)), columns))
     lists = found[0]
     for more in found[1:]:
         lists = lists.union(more)
@@ -239,10 +253,27 @@ def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "set_id")))
 
 
-def _blocks(rest: DataFrame) -> list[DataFrame]:
-    """Nodes of sets that agree in dozens of tokens: every set with the node's first one."""
-    first = rest.groupBy("path").agg(F.min("set_id").alias("first"))
-    return [rest.join(first, "path").where("set_id <> first").select(F.array("first", "set_id").alias("members"))]
+def _blocks(rest: DataFrame) -> DataFrame:
+    """Lists of ``members`` in which every set outside a node's largest component meets the whole node.
+
+    Both sides are dealt into blocks of half a small node, and every list is a pair of blocks.
+    """
+    largest = rest.groupBy("path", "component").agg(F.count("*").alias("n")).groupBy("path").agg(F.max(F.struct("n", "component")).alias("x"))
+    rest = rest.join(largest.select("path", F.col("x.component").alias("largest")), "path").withColumn("outside", F.col("component") != F.col("largest"))
+
+    def blocks(side):
+        sets, shingles = F.count_if(side), F.sum(F.when(side, F.col("n_shingles")))
+        return F.ceil(F.greatest(2 * sets / NODE_SETS, 2 * shingles / NODE_SHINGLES)).cast("int")
+
+    sizes = rest.groupBy("path").agg(blocks(F.col("outside")).alias("few"), blocks(~F.col("outside")).alias("many"))
+    block = F.pmod(F.xxhash64("set_id"), F.when(F.col("outside"), F.col("few")).otherwise(F.col("many"))).cast("int")
+    each = lambda count, pair: F.transform(F.sequence(F.lit(0), F.col(count) - 1), pair)
+    pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    own = F.col("block")
+    pairs = F.when(F.col("outside"), F.concat(each("few", lambda x: pair(F.least(x, own), F.greatest(x, own))), each("many", lambda x: pair(own, F.col("few") + x)))
+                   ).otherwise(each("few", lambda x: pair(x, F.col("few") + own)))
+    return (rest.join(sizes, "path").withColumn("block", block).select("path", "set_id", F.explode(pairs).alias("pair"))
+            .groupBy("path", "pair").agg(F.sort_array(F.collect_list("set_id")).alias("members")).select("members"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -80,6 +80,25 @@ def test_copies_alike_only_through_their_source_stay_together(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == {**{n: 0 for n, _ in rows}, 1000: 1000}
 
 
+def test_similar_pairs_still_meet_deep_in_the_trees():
+    rng, levels, pairs = np.random.default_rng(0), 9, 2000
+    one = rng.integers(0, 1 << 16, (pairs, near_duplicates.SIGNATURE), dtype=np.uint16)
+    two = np.where(rng.random(one.shape) < 0.8, one, one + np.uint16(1))
+    trees = near_duplicates.trees_for(levels, 80)
+    ends = [near_duplicates._branch(np.repeat(np.arange(1, trees + 1, dtype=np.uint64), pairs), np.tile(np.arange(pairs), trees), tokens, levels) for tokens in (one, two)]
+    met = set(zip(*map(np.ndarray.tolist, ends[0]))) & set(zip(*map(np.ndarray.tolist, ends[1])))
+    assert len({row for _, row in met}) >= pairs - 4
+
+
+def test_sets_outside_the_largest_component_meet_their_whole_node(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SETS", 20)
+    group = {n: 0 if n < 60 else n for n in range(90)}
+    rest = spark.createDataFrame([(7, n, 5, component) for n, component in group.items()], "path long, set_id long, n_shingles long, component long")
+    lists = [r.members for r in near_duplicates._blocks(rest).collect()]
+    met = {(a, b) for members in lists for a in members for b in members}
+    assert all((a, b) in met for a in range(60, 90) for b in range(90)) and max(map(len, lists)) < 40
+
+
 def test_contamination_marks_every_word_of_every_window(spark, documents, texts):
     items = [("7", " ".join(texts[1].split()[5:30])), ("30", "one"), ("4", texts[2].upper()), ("4", "north!"), ("5", None), (None, "river"), ("6", "...")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
