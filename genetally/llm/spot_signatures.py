@@ -2,7 +2,8 @@
 
 A signature starts at a common word, the anchor, and is the chain of the next content words.
 Running text has many anchors, while navigation and lists have few, so the signatures follow
-the prose. Fingerprints are sets of hashed signatures and compared by Jaccard similarity; sets
+the prose. Every text also has its word pairs of the lowest hashes, so that texts with few
+anchors have enough signatures, of the same kind as all others. Fingerprints are sets of hashed signatures and compared by Jaccard similarity; sets
 whose sizes are too far apart can't be alike and are never compared.
 """
 
@@ -16,7 +17,7 @@ from genetally.llm.storage import documents_of, stored
 #: Common words of English, German, French and Spanish.
 ANCHORS = ("a", "and", "in", "is", "of", "that", "the", "to", "das", "den", "der", "die", "ist", "und", "zu",
            "des", "et", "la", "le", "les", "un", "une", "de", "el", "en", "los", "que", "y")
-FEWEST = 5              # a text with fewer anchored chains is too unlike prose for them
+PAIRS = 16              # word pairs, those of the lowest hashes, that every text has besides its chains
 _ANCHOR = rf" (?:{'|'.join(ANCHORS)})(?= )"
 _CHAIN = "#(?=[# ]*([^# ]+[# ]+[^# ]+))"
 
@@ -24,15 +25,17 @@ _CHAIN = "#(?=[# ]*([^# ]+[# ]+[^# ]+))"
 def signatures(text: Column) -> Column:
     """Distinct hashed signatures of a text, sorted.
 
-    A text with hardly any anchored chains has all its word pairs as signatures; one without
-    pairs has itself.
+    They are those of all anchored chains and of the ``PAIRS`` word pairs with the lowest hashes.
+    The last word counts as a pair; a text without words has itself.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
     chains = F.regexp_extract_all(F.regexp_replace(words, _ANCHOR, "#"), F.lit(_CHAIN), F.lit(1))
-    pairs = F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S+\s+\S+))"), F.lit(1))
-    # The one-element array has the chains extracted once and not again in each branch.
-    found = F.transform(F.array(chains), lambda x: F.when(F.size(x) >= FEWEST, x).when(F.size(pairs) > 0, pairs).otherwise(F.array(text)))[0]
-    return F.array_sort(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
+    pairs = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\s+", " "), F.lit(r"(?<!\S)(?=(\S+(?: \S+)?))"), F.lit(1))
+    hashes = lambda values: F.transform(values, lambda x: F.xxhash64(x))
+    lowest = F.slice(F.sort_array(F.array_distinct(hashes(pairs))), 1, PAIRS)
+    # The one-element array has the signatures computed once and not again in each branch.
+    found = F.transform(F.array(F.array_union(hashes(chains), lowest)), lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.xxhash64(text))))[0]
+    return F.sort_array(found)
 
 
 def fingerprint(values: Column) -> Column:

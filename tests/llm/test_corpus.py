@@ -194,6 +194,13 @@ def test_fingerprints_follow_the_edit(documents, texts):
     assert rows[39].n_chars == 0
 
 
+def test_fingerprints_of_texts_with_few_anchors_survive_an_edit(spark):
+    plain = "stone river cloud the paper green quiet window north signal copper garden winter engine"
+    rows = [(2, plain), (1, "to the a of in is that of maple harbour lantern meadow bridge and the orchard of the valley in the summer")]
+    found = {r.doc_id: r for r in spot_signatures.compare_edited(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2].near_edited > 0.15 and found[2].near_next < 0.1
+
+
 def test_toxicity_of_held_out_documents(spark):
     rng = random.Random(5)
     insults = ["blockhead", "nincompoop", "dimwit"]
