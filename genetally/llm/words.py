@@ -116,3 +116,13 @@ def shingle_sets(texts: pa.Array, size: int, separator: np.ndarray = WHITE_SPACE
     new[1:] = found[1:] != found[:-1]
     new[kept[:-1][np.diff(kept) > 0]] = True
     return found[new], np.concatenate([[0], np.cumsum(new)])[kept]
+
+
+def spaced(text: bytes, separator: np.ndarray = NOT_ALPHANUMERIC) -> bytes:
+    """The text with A-Z lower-cased and a space for every separating byte; offsets stay as they are."""
+    return text.translate(_spacing(separator.tobytes()))
+
+
+@lru_cache
+def _spacing(separator: bytes) -> bytes:
+    return np.where(np.frombuffer(separator, dtype=bool)[_LOWER], np.uint8(32), _LOWER).tobytes()
