@@ -87,8 +87,9 @@ def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
     # A term's documents are at least those of its most frequent chunk and at most those of all its
     # chunks together. Only where the limit lies between the two are single documents compared.
     bounds = terms.groupBy("lang", "term").agg(F.max("documents").alias("low"), F.sum("documents").alias("high")).where(F.col("high") >= least_documents)
-    doubtful = terms.join(bounds.where(F.col("low") < least_documents), ["lang", "term"], "left_semi").select("lang", "chunk", "term").distinct()
-    confirmed = (chunks.select("lang", "chunk", "ids").join(doubtful, ["lang", "chunk"]).select("lang", "term", F.explode("ids").alias("id")).distinct()
+    # Stored, so that the planner knows its size and sends a small table to the chunks instead of shuffling them.
+    doubtful = stored(terms.join(bounds.where(F.col("low") < least_documents), ["lang", "term"], "left_semi").select("lang", "chunk", "term").distinct(), "doubtful")
+    confirmed = (chunks.where(F.size("ids") > 0).select("lang", "chunk", "ids").join(doubtful, ["lang", "chunk"]).select("lang", "term", F.explode("ids").alias("id")).distinct()
                  .groupBy("lang", "term").count().where(F.col("count") >= least_documents))
     kept = bounds.where(F.col("low") >= least_documents).select("lang", "term").union(confirmed.select("lang", "term"))
     live = stored(terms.select("lang", "chunk", "term").join(kept, ["lang", "term"]), "kept_terms")
