@@ -276,6 +276,7 @@ def independent_filter(results: DataFrame, alpha: float = 0.1,
 
 def _irls_factory(X: np.ndarray, terms: list[str]):
     ln2 = math.log(2.0)
+    factors = [columns for prefix in ("treatment_", "cell_type_") if (columns := [k for k, t in enumerate(terms) if t.startswith(prefix)])]
 
     def run(batches):
         for pdf in batches:
@@ -288,7 +289,7 @@ def _irls_factory(X: np.ndarray, terms: list[str]):
             beta = np.full((len(pdf), X.shape[1]), np.nan)
             se = np.full_like(beta, np.nan)
             if ok.any():
-                b, e = nb.irls_glm(y[ok], s[ok], X, alpha[ok])
+                b, e = nb.irls_glm(y[ok], s[ok], X, alpha[ok], factors)
                 beta[ok], se[ok] = b, e
             frames = []
             for k, term in enumerate(terms):

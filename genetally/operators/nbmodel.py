@@ -58,9 +58,6 @@ def group_means(y: np.ndarray, s: np.ndarray, groups: np.ndarray, n_groups: int)
     return out
 
 
-LEAST_READS = 0.5  # least expected reads of a sample when standard errors are computed
-
-
 def fitted_mu(y: np.ndarray, s: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """Expected counts s_j * mean_g(q): the one-way layout fit used for dispersions."""
     return s * group_means(y, s, groups, n_groups)[:, groups]
@@ -143,13 +140,13 @@ def group_mle(y: np.ndarray, s: np.ndarray, alpha: np.ndarray, groups: np.ndarra
             theta[:, g] = np.clip(theta[:, g] + score / np.maximum(info, 1e-300), math.log(1e-8), 50.0)
     mu_g = np.exp(theta)
     fisher = np.zeros_like(mu_g)
-    # A silent group counts as one read in all and gives the information of half a read per
-    # sample; its mean of zero would have an endless standard error.
+    # A group without any read counts as one read in all; its mean of zero would have an endless standard error.
     for g in range(n_groups):
         cols = groups == g
         if cols.any():
-            mu_g[:, g] = np.maximum(mu_g[:, g], 1.0 / np.broadcast_to(s, y.shape)[:, cols].sum(axis=1))
-            m = np.maximum(s[:, cols] * mu_g[:, g][:, None], LEAST_READS)
+            silent = y[:, cols].sum(axis=1) == 0
+            mu_g[silent, g] = 1.0 / np.broadcast_to(s, y.shape)[silent][:, cols].sum(axis=1)
+            m = s[:, cols] * mu_g[:, g][:, None]
             fisher[:, g] = (m / (1.0 + a * m)).sum(axis=1)
     return mu_g, fisher
 
@@ -161,29 +158,46 @@ def moments_dispersion(base_mean: np.ndarray, base_var: np.ndarray, inv_sf_mean:
     return np.maximum(np.nan_to_num(a, nan=MIN_DISP), MIN_DISP)
 
 
-def irls_glm(y: np.ndarray, s: np.ndarray, X: np.ndarray, alpha: np.ndarray, iterations: int = 30):
+def with_silent_levels(y: np.ndarray, s: np.ndarray, X: np.ndarray, factors: list[list[int]]) -> np.ndarray:
+    """Counts in which every factor level without reads has one read in all, spread by size factor.
+
+    ``factors`` lists the 0/1 columns of each factor in ``X``; samples outside all of them have
+    its reference level. Without this a silent level's coefficient has no finite estimate.
+    """
+    y = y.copy()
+    for columns in factors:
+        levels = [X[:, k] != 0 for k in columns]
+        for level in (*levels, ~np.any(levels, axis=0)):
+            if level.any() and not level.all():
+                silent = y[:, level].sum(axis=1) == 0
+                share = s[silent][:, level]
+                y[np.ix_(silent, level)] = share / share.sum(axis=1, keepdims=True)
+    return y
+
+
+def irls_glm(y: np.ndarray, s: np.ndarray, X: np.ndarray, alpha: np.ndarray, factors: list[list[int]] | None = None, iterations: int = 30):
     """NB GLM with log link and offsets log s, by iteratively reweighted least squares.
 
+    ``factors`` as in :func:`with_silent_levels`; by default every column is a factor of two levels.
     Returns (beta: genes x p natural-log coefficients, se: genes x p).
     """
     G, n = y.shape
     p = X.shape[1]
+    y = with_silent_levels(y, s, X, [[k] for k in range(1, p)] if factors is None else factors)
     beta = np.zeros((G, p))
     beta[:, 0] = np.log(np.maximum((y / s).mean(axis=1), 1e-8))
     off = np.log(s)
     a = alpha[:, None]
-    for _ in range(iterations):
-        eta = np.clip(off + beta @ X.T, math.log(LEAST_READS), 50)
-        mu = np.exp(eta)
+
+    def weighted(beta):
+        mu = np.exp(np.clip(off + beta @ X.T, -30, 50))
         w = mu / (1.0 + a * mu)
-        z = eta - off + (y - mu) / mu
-        XtWX = np.einsum("gn,np,nq->gpq", w, X, X) + 1e-6 * np.eye(p)
-        XtWz = np.einsum("gn,np,gn->gp", w, X, z)
-        beta = np.linalg.solve(XtWX, XtWz[:, :, None])[:, :, 0]
-    eta = np.clip(off + beta @ X.T, math.log(LEAST_READS), 50)
-    mu = np.exp(eta)
-    w = mu / (1.0 + a * mu)
-    XtWX = np.einsum("gn,np,nq->gpq", w, X, X) + 1e-6 * np.eye(p)
-    cov = np.linalg.inv(XtWX)
+        return mu, w, np.einsum("gn,np,nq->gpq", w, X, X) + 1e-9 * np.eye(p)
+
+    for _ in range(iterations):
+        mu, w, XtWX = weighted(beta)
+        step = np.linalg.solve(XtWX, np.einsum("gn,np->gp", w * (y - mu) / mu, X)[:, :, None])[:, :, 0]
+        beta = beta + np.clip(step, -3, 3)  # from a flat start, full steps overshoot where reads are few
+    cov = np.linalg.inv(weighted(beta)[2])
     se = np.sqrt(np.maximum(np.einsum("gpp->gp", cov), 0.0))
     return beta, se
