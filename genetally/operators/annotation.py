@@ -87,7 +87,7 @@ def splice_junctions(gene_features: DataFrame) -> DataFrame:
             .agg(F.countDistinct("transcript_id").alias("n_transcripts")))
 
 
-def human_names(gene_symbols: DataFrame, organism: str = HUMAN) -> DataFrame:
+def gene_names(gene_symbols: DataFrame, organism: str = HUMAN) -> DataFrame:
     """Per gene id of ``organism``: least non-null name (byte order) and number of distinct names."""
     return (gene_symbols.where(F.col("organism") == organism)
             .groupBy(F.col("gene_stable_id").alias("gene_id"))
@@ -102,7 +102,7 @@ def annotated_gene_ids(gene_features: DataFrame) -> DataFrame:
 
 def gene_labels(gene_features: DataFrame, gene_symbols: DataFrame, organism: str = HUMAN) -> DataFrame:
     """One display label per annotated gene: first symbol, else the gene id."""
-    names = human_names(gene_symbols, organism)
+    names = gene_names(gene_symbols, organism)
     return (annotated_gene_ids(gene_features).join(names, "gene_id", "left")
             .select("gene_id", "symbol", F.coalesce("symbol", "gene_id").alias("label"),
                     F.coalesce("n_names", F.lit(0)).cast("bigint").alias("n_names")))

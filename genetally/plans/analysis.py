@@ -115,7 +115,7 @@ class ExpressionModel:
 
     @cached_property
     def first_symbol(self) -> DataFrame:
-        return annotation.human_names(self.tables.gene_symbols).select("gene_id", "symbol")
+        return annotation.gene_names(self.tables.gene_symbols).select("gene_id", "symbol")
 
 
 def _model(spark: SparkSession, folder: str) -> ExpressionModel:

@@ -97,10 +97,10 @@ def library_size(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.library_size(count_reads(Tables(spark, folder)).long)
 
 
-def published_counts(tables: Tables, result: CountResult) -> DataFrame:
-    """Counts of genes with reads in some sample, with one human gene name per gene."""
+def published_counts(tables: Tables, result: CountResult, organism: str = annotation.HUMAN) -> DataFrame:
+    """Counts of genes with reads in some sample, with one gene name of ``organism`` per gene."""
     long = result.kept
-    names = annotation.human_names(tables.gene_symbols)
+    names = annotation.gene_names(tables.gene_symbols, organism)
     return matrix.with_names(long, names).select("gene_id", "gene_name", "sample_id", "read_count")
 
 

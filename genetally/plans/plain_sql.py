@@ -151,7 +151,7 @@ FROM counts GROUP BY sample_id
 
 # Human gene names: least non-null name per id.
 _HUMAN_NAMES = """
-human_names AS (
+gene_names AS (
   SELECT gene_stable_id AS gene_id, min(gene_name) AS gene_name
   FROM gene_symbols WHERE organism = 'hsapiens_gene_ensembl' AND gene_name IS NOT NULL
   GROUP BY gene_stable_id
@@ -161,7 +161,7 @@ COUNT_POSTPROCESS = f"""
 WITH {_record_hits('')}, {_HUMAN_NAMES},
 kept AS (SELECT gene_id FROM counts GROUP BY gene_id HAVING sum(read_count) > 0)
 SELECT c.gene_id, n.gene_name, c.sample_id, c.read_count
-FROM counts c JOIN kept k USING (gene_id) LEFT JOIN human_names n USING (gene_id)
+FROM counts c JOIN kept k USING (gene_id) LEFT JOIN gene_names n USING (gene_id)
 """
 
 # Distinct exon bases per gene via gaps-and-islands over sorted exons.

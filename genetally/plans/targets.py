@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from genetally.operators import alignments as aln, design, qclogs, reads
+from genetally.operators import alignments as aln, annotation, design, qclogs, reads
 from genetally.plans import counts as count_jobs
 from genetally.plans import steps
 from genetally.session import work_dir
-from genetally.sources import sinks
+from genetally.sources import checked, files, sinks
 from genetally.sources.tables import Tables
 
 
@@ -43,30 +43,55 @@ def qc_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return qc_rollup_table(reads.read_qc_summary(t.fastq_records), aln.mapping_rate(t.alignments), summary)
 
 
-def run_counts(tables: Tables, out: str) -> tuple[DataFrame, count_jobs.CountResult, DataFrame]:
-    """Count-only workflow body: manifest, read filter, counting, published counts."""
+def run_counts(tables: Tables, out: str, organism: str = annotation.HUMAN) -> tuple[DataFrame, count_jobs.CountResult, DataFrame]:
+    """Count-only workflow body: manifest with its reports, read filter, counting, published counts."""
     spark = tables.spark
     sinks.write_parquet(design.discover_samples(tables.seq_samples, tables.fastq_files),
                         f"{out}/sample_manifest")
     sinks.write_parquet(design.unknown_read_files(tables.seq_samples, tables.fastq_files),
                         f"{out}/unknown_read_files")
+    sinks.write_parquet(design.samples_without_files(tables.seq_samples, tables.fastq_files),
+                        f"{out}/samples_without_reads")
     decisions = steps.filter_reads(tables, f"{out}/filtered")
     result = count_jobs.count_reads(tables, persist_dir=f"{out}/counting")
     count_jobs.write_raw_matrix(result, out)
-    published = count_jobs.published_counts(tables, result)
+    published = count_jobs.published_counts(tables, result, organism)
     sinks.write_parquet(published, f"{out}/published_counts_long")
     published = spark.read.parquet(f"{out}/published_counts_long")
     count_jobs.write_published(published, result.samples, f"{out}/counts")
     return published, result, decisions
 
 
-def count_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def count_run(spark: SparkSession, folder: str, out_dir: str | None = None, organism: str = annotation.HUMAN) -> DataFrame:
     """Count-only workflow end to end; returns the published count rows."""
     out = out_dir or work_dir(spark, "count_run")
-    published, _, _ = run_counts(Tables(spark, folder), out)
+    published, _, _ = run_counts(Tables(spark, folder), out, organism)
     return published
 
 
+def raw_file_run(spark: SparkSession, sheet: str, reads_folder: str, alignments: str, annotation_path: str, gene_symbols: DataFrame,
+                 organism: str = annotation.HUMAN, out_dir: str | None = None) -> DataFrame:
+    """Count-only workflow from the raw text files of a project; returns the published count rows.
+
+    ``sheet`` is the sample sheet (comma-separated, with a header), ``reads_folder`` holds the
+    FASTQ files, ``alignments`` the SAM files and ``annotation_path`` the GTF. Names come from the
+    rows of ``gene_symbols`` with ``organism``. Malformed lines of the three large kinds are kept
+    under ``malformed_lines`` in ``out_dir``, with their file, and change no count.
+    """
+    out = out_dir or work_dir(spark, "raw_file_run")
+    listing = files.list_read_files(spark, reads_folder)
+    parts = {
+        "fastq_records": checked.read_fastq(spark, listing, f"{out}/parsed/fastq"),
+        "alignments": checked.read_sam(spark, alignments, f"{out}/parsed/sam"),
+        "gene_features": checked.read_gtf(spark, annotation_path, f"{out}/parsed/gtf"),
+    }
+    for name, part in parts.items():
+        part.malformed.write.mode("overwrite").parquet(f"{out}/malformed_lines/table={name}")
+    tables = Tables(spark, given={"seq_samples": files.read_sample_sheet(spark, sheet), "fastq_files": listing, "gene_symbols": gene_symbols,
+                                  **{name: part.rows for name, part in parts.items()}})
+    return run_counts(tables, out, organism)[0]
+
+
 def full_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Full workflow: counts, TPM, FPKM merges, read-QC table and QC roll-up; returns the roll-up."""
     t = Tables(spark, folder)

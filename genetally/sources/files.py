@@ -144,40 +144,42 @@ def list_read_files(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("modificationTime").alias("modified_at"))
 
 
-def _fastq_records(batches):
+def _fastq_lines(batches):
     import io
 
     import pandas as pd
     from pyarrow import fs as pafs
 
+    def table(path, rows):
+        return pd.DataFrame(rows, columns=["rec_no", "header", "seq", "qual", "line"]).assign(file_path=path)
+
     for listing in batches:
         for path in listing["path"]:
             filesystem, inner = pafs.FileSystem.from_uri(path)
-            rows = {"file_path": [], "rec_no": [], "header": [], "seq": [], "qual": []}
+            rows, rec_no = [], 0
             # Compression is taken from the extension ('.gz' streams are inflated).
             with filesystem.open_input_stream(inner, compression="detect") as raw:
-                lines = iter(io.TextIOWrapper(raw, encoding="utf-8"))
-                rec_no = 0
+                lines = (line.rstrip("\r\n") for line in io.TextIOWrapper(raw, encoding="utf-8"))
+                held: list[str] = []
                 while True:
-                    header = next(lines, None)
-                    if header is None:
+                    held += [line for _, line in zip(range(4 - len(held)), lines)]
+                    if not held:
                         break
-                    seq, _plus, qual = next(lines, ""), next(lines, ""), next(lines, "")
-                    rec_no += 1
-                    rows["file_path"].append(path)
-                    rows["rec_no"].append(rec_no)
-                    rows["header"].append(header.rstrip("\r\n"))
-                    rows["seq"].append(seq.rstrip("\r\n"))
-                    rows["qual"].append(qual.rstrip("\r\n"))
-                    if rec_no % _FASTQ_BATCH == 0:
-                        yield pd.DataFrame(rows)
-                        rows = {k: [] for k in rows}
-            if rows["rec_no"]:
-                yield pd.DataFrame(rows)
-
-
-def read_fastq(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Records of the FASTQ files listed in ``files.path`` as ``fastq_records``.
+                    if held[0].startswith("@") and len(held) == 4 and held[2].startswith("+"):
+                        rec_no += 1
+                        rows.append((rec_no, held[0], held[1], held[3], None))
+                        held = []
+                    else:
+                        rows.append((None, None, None, None, held.pop(0)))
+                    if len(rows) == _FASTQ_BATCH:
+                        yield table(path, rows)
+                        rows = []
+            if rows:
+                yield table(path, rows)
+
+
+def fastq_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """FASTQ records of the files in ``files.path``, and in ``line`` each line that belongs to none.
 
     One task per file (gzip streams cannot be split); records are numbered from 1
     in file order. Paths must be readable from the executors (a shared store).
@@ -187,7 +189,13 @@ def read_fastq(spark: SparkSession, files: DataFrame) -> DataFrame:
     ship_package(spark)
     paths = files.select("path").distinct()
     n = max(1, paths.count())
-    return paths.repartition(n, "path").mapInPandas(_fastq_records, FASTQ_SCHEMA)
+    schema = T.StructType([*FASTQ_SCHEMA, T.StructField("line", T.StringType())])
+    return paths.repartition(n, "path").mapInPandas(_fastq_lines, schema)
+
+
+def read_fastq(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Records of the FASTQ files listed in ``files.path`` as ``fastq_records``, without malformed lines."""
+    return fastq_lines(spark, files).where(F.col("line").isNull()).drop("line")
 
 
 def read_count_matrix(spark: SparkSession, path: str) -> DataFrame:

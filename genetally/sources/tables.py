@@ -19,13 +19,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables of one data folder."""
+    """Lazy accessors for the input tables of one data folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables in ``given`` are taken as they are, such as those read from raw files; a job whose
+    tables are all given needs no folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str = "", given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.given = given or {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
+        if not self.folder:
+            raise KeyError(f"no folder to read {name} from, and it isn't given")
         return read_table(self.spark, self.folder, name)
 
     @cached_property
