@@ -1,40 +1,68 @@
-"""Gene-set enrichment on a ranking: enrichment scores, permutation nulls, leading edges.
+"""Gene-set enrichment on a ranking: enrichment scores, null distributions, leading edges.
 
 Only hits are materialised. With N ranked genes and a set of n hits, hit i at rank
 r_i with cumulative weight W_i (weights |stat|), the running sum just after hit i
 is W_i / W_n - (r_i - i) / (N - n) and just before it (W_i - w_i) / W_n - (r_i - i) / (N - n);
 the enrichment score is the larger-magnitude of the maximum after-value and the
-minimum before-value. Windows are partitioned by (comparison, collection, set[, perm]).
+minimum before-value. Windows are partitioned by (comparison, collection, set).
 
-The null permutes gene labels: for permutation p every ranked gene gets the position
-given by ordering the ranking by a seeded 64-bit hash of (p, symbol). Rows grow with
-(set hits + ranked genes) x permutations, never genes x sets x permutations.
+Under the null a set holds random genes, so its score depends on the ranking and the set's
+size only. One draw of random genes therefore serves all sets of a size, and nothing is
+shuffled but one ranking per comparison and block of sizes. Scores that hardly any draw
+reaches get their p-values by multilevel splitting: a population of random sets is pushed
+through rising score levels, each passed by about half of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from genetally.operators.de import bh_adjust
 from genetally.operators.genesets import MAX_SET_SIZE, MIN_SET_SIZE
+from genetally.session import ship_package
+
+DEFAULT_DRAWS = 1000
+SEED = 20240101
+_FEW = 10           # fewer draws than this beyond a score call for splitting
+_POPULATION = 400   # random sets that splitting carries from level to level
+_MOVES = 30         # attempts to change each of them per level
+_LEAST_P = 1e-20
+_SIZE_BLOCKS = 16   # tasks per ranking
+
+
+@dataclass(frozen=True)
+class Cut:
+    """Which test results count as hits; limits left at None don't apply."""
+    pvalue: float | None = None
+    padj: float | None = None
+    log2_fold_change: float | None = None
+
+    def hits(self) -> Column:
+        """True for hits; genes without a p-value never are."""
+        hit = F.col("pvalue").isNotNull()
+        for name in ("pvalue", "padj"):
+            if getattr(self, name) is not None:
+                hit &= F.coalesce(F.col(name) < getattr(self, name), F.lit(False))
+        return hit if self.log2_fold_change is None else hit & (F.abs("log2_fold_change") > self.log2_fold_change)
+
 
-DEFAULT_PERMUTATIONS = 1000
+ALL = Cut()
+SIGNIFICANT = Cut(pvalue=0.05, log2_fold_change=0.7)
+STRICT = Cut(padj=0.05, log2_fold_change=1.0)
 
 
-def ranking(results: DataFrame, symbols: DataFrame, universe: str = "significant",
-            p_cut: float = 0.05, lfc_cut: float = 0.7) -> DataFrame:
-    """Per comparison: symbols ranked by the mean Wald statistic of their genes.
+def ranking(results: DataFrame, symbols: DataFrame, cut: Cut = SIGNIFICANT) -> DataFrame:
+    """Per comparison: symbols ranked by the mean Wald statistic of their genes within ``cut``.
 
-    ``universe`` 'significant' ranks only genes with p < p_cut and |log2FC| > lfc_cut
-    (the workflow's choice); 'all' ranks every tested gene. ``symbols`` maps gene_id
-    to every symbol (one row per pair).
+    ``symbols`` maps gene_id to every symbol (one row per pair).
     """
-    res = results.where(F.col("stat").isNotNull())
-    if universe == "significant":
-        res = res.where((F.col("pvalue") < p_cut) & (F.abs("log2_fold_change") > lfc_cut))
-    elif universe != "all":
-        raise ValueError(f"unknown universe {universe!r}")
-    pairs = (res.join(symbols, "gene_id").where(F.col("symbol").isNotNull())
+    pairs = (results.where(cut.hits()).join(symbols, "gene_id").where(F.col("symbol").isNotNull())
              .select("comparison_id", "symbol", "stat").distinct())
     per = pairs.groupBy("comparison_id", "symbol").agg(F.avg("stat").alias("stat"))
     w = Window.partitionBy("comparison_id").orderBy(F.col("stat").desc(), F.col("symbol"))
@@ -90,39 +118,103 @@ def enrichment_scores(rank: DataFrame, members: DataFrame, min_size: int = MIN_S
             .withColumn("leading_edge", F.array_join("leading_edge_genes", ", ")))
 
 
-def null_scores(rank: DataFrame, members: DataFrame, permutations: int = DEFAULT_PERMUTATIONS,
-                seed: int = 20240101, min_size: int = MIN_SET_SIZE, max_size: int = MAX_SET_SIZE) -> DataFrame:
-    """Enrichment scores of every set under ``permutations`` gene-label permutations."""
-    keys = ["comparison_id", "collection", "set_name", "perm"]
-    perms = rank.select("comparison_id", "symbol", "n_ranked",
-                        F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("perm"))
-    shuffled = perms.withColumn("prank", F.row_number().over(
-        Window.partitionBy("comparison_id", "perm").orderBy(F.xxhash64(F.lit(seed), "perm", "symbol"), "symbol")))
-    stat_at = rank.select("comparison_id", F.col("rank").alias("prank"), F.col("stat").alias("pstat"))
-    shuffled = shuffled.join(stat_at, ["comparison_id", "prank"])
-    hits = set_hits(rank, members, min_size, max_size).select(
-        "comparison_id", "collection", "set_name", "symbol", "size")
-    phits = hits.join(shuffled, ["comparison_id", "symbol"])
-    run = _running(phits, keys, "prank", "pstat")
-    return _scores(run, keys, "prank").select(*keys, F.col("es").alias("null_es"))
-
-
-def nes_and_pvalues(scores: DataFrame, nulls: DataFrame) -> DataFrame:
-    """Permutation p-values, normalised scores and BH padj per comparison and collection."""
+def random_scores(places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Enrichment score of each row of ascending places (from 0) in a ranking with these weights."""
+    n, missing = places.shape[1], max(len(weights) - places.shape[1], 1)
+    own = weights[places]
+    reached = np.cumsum(own, axis=1)
+    whole = np.maximum(reached[:, -1:], 1e-300)
+    passed = (places - np.arange(n)) / missing
+    top = (reached / whole - passed).max(axis=1)
+    bottom = ((reached - own) / whole - passed).min(axis=1)
+    return np.where(np.abs(top) >= np.abs(bottom), top, bottom)
+
+
+def tail_shares(targets: np.ndarray, size: int, weights: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Share of random sets of ``size`` genes that score at least each (positive) target.
+
+    Each level is the median score of the population. Sets above it are copied over the others,
+    then all of them change by random exchanges of genes that keep them at the level or above.
+    """
+    places = np.sort(np.stack([rng.choice(len(weights), size, replace=False) for _ in range(_POPULATION)]), axis=1)
+    scores, share = random_scores(places, weights), 1.0
+    found = np.full(len(targets), _LEAST_P)
+    todo = np.ones(len(targets), dtype=bool)
+    exchanged = max(1, size // 10)
+    while share > _LEAST_P:
+        level = np.median(scores)
+        now = todo & (targets <= level)
+        found[now] = [share * (scores >= target).mean() for target in targets[now]]
+        todo &= ~now
+        if not todo.any():
+            break
+        above = np.flatnonzero(scores > level)
+        if not len(above):  # no set scores more, so the level is as high as scores go
+            found[todo] = [share * max((scores >= target).mean(), 1 / _POPULATION) for target in targets[todo]]
+            break
+        share *= len(above) / _POPULATION
+        chosen = np.concatenate([above, rng.choice(above, _POPULATION - len(above))])
+        places, scores = places[chosen], scores[chosen]
+        for _ in range(_MOVES):
+            tried = places.copy()
+            out = rng.integers(0, size, (_POPULATION, exchanged))
+            np.put_along_axis(tried, out, rng.integers(0, len(weights), out.shape), axis=1)
+            tried.sort(axis=1)
+            after = random_scores(tried, weights)
+            better = (after > level) & (np.diff(tried, axis=1) > 0).all(axis=1)
+            places[better], scores[better] = tried[better], after[better]
+    return np.maximum(found, _LEAST_P)
+
+
+def _null(draws: int, seed: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for unit in pdf.itertuples(index=False):
+                weights = np.abs(np.asarray(unit.stats, dtype=float))
+                sets = pd.DataFrame([row.asDict() if hasattr(row, "asDict") else row for row in unit.sets])
+                most = int(sets["size"].max())
+                rng = np.random.default_rng([seed, len(weights)])
+                genes = np.stack([rng.choice(len(weights), most, replace=False) for _ in range(draws)])
+                for size, same in sets.groupby("size"):
+                    null = random_scores(np.sort(genes[:, :size], axis=1), weights)
+                    es = same["es"].to_numpy(dtype=float)
+                    p, nes = np.ones(len(es)), np.full(len(es), np.nan)
+                    for side in (1, -1):
+                        mine = np.flatnonzero(es >= 0 if side == 1 else es < 0)
+                        own = null[null >= 0] if side == 1 else -null[null < 0]
+                        target = np.abs(es[mine]) - 1e-9  # equal scores may differ in their last digits
+                        beyond = (own[None, :] >= target[:, None]).sum(axis=1)
+                        p[mine] = (beyond + 1) / (len(own) + 1)
+                        if len(own):
+                            nes[mine] = target / own.mean() * side
+                        rare = mine[beyond < _FEW]
+                        if len(rare) and len(own):
+                            # Reversing a ranking turns the sign of every score.
+                            shares = tail_shares(np.abs(es[rare]) - 1e-9, int(size), weights[::side], np.random.default_rng([seed, int(size), side + 1]))
+                            p[rare] = np.minimum(shares * draws / len(own), 1.0)
+                    yield pd.DataFrame({"comparison_id": unit.comparison_id, "collection": same["collection"], "set_name": same["set_name"],
+                                        "nes": nes, "pval": p})
+    return run
+
+
+def with_pvalues(rank: DataFrame, scores: DataFrame, draws: int = DEFAULT_DRAWS, seed: int = SEED) -> DataFrame:
+    """P-values, normalised scores and BH padj of the sets in ``scores``, per comparison and collection.
+
+    A p-value is the share of random sets with a score of the same sign that reach the set's
+    score. ``draws`` random sets of each size decide; where fewer than ten reach it, multilevel
+    splitting does.
+    """
     keys = ["comparison_id", "collection", "set_name"]
-    j = scores.join(nulls, keys)
-    pos = F.col("es") >= 0
-    agg = j.groupBy(*keys, "es", "size", "leading_edge").agg(
-        F.count_if(F.col("null_es") >= F.col("es")).alias("ge"), F.count_if(F.col("null_es") >= 0).alias("npos"),
-        F.count_if(F.col("null_es") <= F.col("es")).alias("le"), F.count_if(F.col("null_es") < 0).alias("nneg"),
-        F.avg(F.when(F.col("null_es") >= 0, F.col("null_es"))).alias("mpos"),
-        F.avg(F.when(F.col("null_es") < 0, F.col("null_es"))).alias("mneg"))
-    pval = F.when(pos, (F.col("ge") + 1) / (F.col("npos") + 1)).otherwise((F.col("le") + 1) / (F.col("nneg") + 1))
-    nes = F.when(pos, F.try_divide(F.col("es"), F.col("mpos"))).otherwise(
-        F.try_divide(F.col("es"), F.abs(F.col("mneg"))))
-    out = agg.select(*keys, "size", "es", nes.alias("nes"), pval.alias("pval"), "leading_edge")
-    out = out.withColumn("grp", F.concat_ws("#", "comparison_id", "collection"))
-    return bh_adjust(out, group="grp", p="pval", out="padj", key="set_name").drop("grp")
+    rankings = (rank.groupBy("comparison_id").agg(F.array_sort(F.collect_list(F.struct("rank", "stat"))).alias("r"))
+                .select("comparison_id", F.transform("r", lambda x: x["stat"]).alias("stats")))
+    units = (scores.where(F.col("es").isNotNull()).groupBy("comparison_id", (F.col("size") % _SIZE_BLOCKS).alias("block"))
+             .agg(F.collect_list(F.struct("collection", "set_name", "size", "es")).alias("sets")))
+    ship_package(rank.sparkSession)
+    tested = (units.join(rankings, "comparison_id").repartition("comparison_id", "block").select("comparison_id", "stats", "sets")
+              .mapInPandas(_null(draws, seed), "comparison_id string, collection string, set_name string, nes double, pval double"))
+    out = scores.select(*keys, "size", "es", "leading_edge").join(tested, keys, "left").withColumn("grp", F.concat_ws("#", "comparison_id", "collection"))
+    return (bh_adjust(out, group="grp", p="pval", out="padj", key="set_name")
+            .select(*keys, "size", "es", F.when(~F.isnan("nes"), F.col("nes")).alias("nes"), "pval", "leading_edge", "padj"))
 
 
 def updown_tables(enrich: DataFrame, fdr: float = 0.25, p: float = 0.01, strong_nes: float = 2.0,
@@ -139,3 +231,35 @@ def updown_tables(enrich: DataFrame, fdr: float = 0.25, p: float = 0.01, strong_
             .select("comparison_id", "collection", "set_name", F.lit(True).alias("top_strong")))
     return (ranked.join(tops, ["comparison_id", "collection", "set_name"], "left")
             .withColumn("top_strong", F.coalesce("top_strong", F.lit(False))))
+
+
+def under_cuts(results: DataFrame, cuts: dict[str, Cut]) -> DataFrame:
+    """The hits of every cut as comparisons of their own, named ``<comparison_id>TAB<cut>``."""
+    parts = [results.where(cut.hits()).withColumn("comparison_id", F.concat("comparison_id", F.lit(f"\t{name}"))) for name, cut in cuts.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def split_cut(df: DataFrame) -> DataFrame:
+    """Turn the comparison names of :func:`under_cuts` back into ``comparison_id`` and ``cut``."""
+    return df.withColumns({"cut": F.substring_index("comparison_id", "\t", -1), "comparison_id": F.regexp_replace("comparison_id", r"\t[^\t]*$", "")})
+
+
+def cut_counts(results: DataFrame, hits: DataFrame, rank: DataFrame, scores: DataFrame, directed: DataFrame, cuts: dict[str, Cut],
+               collections: list[str]) -> DataFrame:
+    """Genes, ranked symbols, tested and found sets for every comparison, cut and collection, with zeros.
+
+    ``hits``, ``rank`` and ``scores`` carry the names of :func:`under_cuts`; ``directed`` holds the
+    UP and DOWN sets with their ``cut``.
+    """
+    lfc, keys = F.col("log2_fold_change"), ["comparison_id", "cut"]
+    genes = split_cut(hits.groupBy("comparison_id").agg(F.count_if(lfc > 0).alias("genes_up"), F.count_if(lfc < 0).alias("genes_down")))
+    ranked = split_cut(rank.groupBy("comparison_id").agg(F.count("*").alias("n_symbols")))
+    tested = split_cut(scores.groupBy("comparison_id", "collection").agg(F.count("*").alias("sets_tested")))
+    found = directed.groupBy(*keys, "collection").agg(
+        F.count_if(F.col("direction") == "UP").alias("sets_up"), F.count_if(F.col("direction") == "DOWN").alias("sets_down"))
+    literal = lambda values: F.explode(F.array(*map(F.lit, values)).cast("array<string>"))
+    every = results.select("comparison_id").distinct().withColumn("cut", literal(cuts)).withColumn("collection", literal(collections))
+    counts = (every.join(genes, keys, "left").join(ranked, keys, "left")
+              .join(tested, [*keys, "collection"], "left").join(found, [*keys, "collection"], "left"))
+    return counts.select(*keys, "collection", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in (
+        "genes_up", "genes_down", "n_symbols", "sets_tested", "sets_up", "sets_down")))

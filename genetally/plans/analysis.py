@@ -19,7 +19,7 @@ from genetally.plans import counts as count_jobs
 from genetally.session import work_dir
 from genetally.sources.tables import Tables
 
-# Thresholds of the enrichment script.
+# Thresholds of the result tables.
 HIT_P, HIT_LFC = 0.05, 0.7
 STRICT_PADJ, STRICT_LFC = 0.05, 1.0
 VOLCANO_P, VOLCANO_LFC = 1e-13, 2.0
@@ -290,54 +290,63 @@ def _all_symbols(tables: Tables) -> DataFrame:
             .select(F.col("gene_stable_id").alias("gene_id"), F.col("gene_name").alias("symbol")))
 
 
-# Ranking universe of the enrichment tables. The workflow ranks only significant genes,
-# which leaves no set inside the 15-500 size window unless many genes are significant;
-# the enrichment tables therefore rank every tested gene (a parameter of each job).
-ENRICHMENT_UNIVERSE = "all"
-
-
-def _enrichment(spark: SparkSession, folder: str, universe: str = ENRICHMENT_UNIVERSE,
-                model: ExpressionModel | None = None):
+def _enrichment(spark: SparkSession, folder: str, cut: gsea.Cut = gsea.SIGNIFICANT, model: ExpressionModel | None = None):
     m = model or _model(spark, folder)
-    rank = m._persist(gsea.ranking(m.results, _all_symbols(m.tables), universe), "gsea_ranking")
+    rank = m._persist(gsea.ranking(m.results, _all_symbols(m.tables), cut), "gsea_ranking")
     members = genesets.parse_sets(m.tables.gene_set_lines)
-    scores = m._persist(gsea.enrichment_scores(rank, members), "gsea_scores")
-    return m, rank, members, scores
+    return rank, m._persist(gsea.enrichment_scores(rank, members), "gsea_scores")
+
 
+def gsea_ranking(spark: SparkSession, folder: str, cut: gsea.Cut = gsea.SIGNIFICANT) -> DataFrame:
+    """Per comparison, symbols ranked by the mean Wald statistic of their genes within ``cut``.
 
-def gsea_ranking(spark: SparkSession, folder: str, universe: str = "significant") -> DataFrame:
-    """Per comparison, symbols ranked by the mean Wald statistic of their significant genes."""
+    All enrichment jobs rank these genes. The default cut leaves few of them where a
+    comparison changes little; ``gsea.ALL`` ranks every tested gene.
+    """
     m = _model(spark, folder)
-    return gsea.ranking(m.results, _all_symbols(m.tables), universe)
+    return gsea.ranking(m.results, _all_symbols(m.tables), cut)
 
 
-def gsea_enrichment_scores(spark: SparkSession, folder: str, universe: str = ENRICHMENT_UNIVERSE) -> DataFrame:
+def gsea_enrichment_scores(spark: SparkSession, folder: str, cut: gsea.Cut = gsea.SIGNIFICANT) -> DataFrame:
     """Enrichment score and size of every set per comparison and collection."""
-    return _enrichment(spark, folder, universe)[3].select("comparison_id", "collection", "set_name", "size", "es",
-                                                "peak_rank")
+    return _enrichment(spark, folder, cut)[1].select("comparison_id", "collection", "set_name", "size", "es", "peak_rank")
 
 
-def leading_edge(spark: SparkSession, folder: str, universe: str = ENRICHMENT_UNIVERSE) -> DataFrame:
+def leading_edge(spark: SparkSession, folder: str, cut: gsea.Cut = gsea.SIGNIFICANT) -> DataFrame:
     """Member symbols ranked before the enrichment peak, joined with ', '."""
-    return _enrichment(spark, folder, universe)[3].select("comparison_id", "collection", "set_name", "es",
-                                                "leading_edge")
+    return _enrichment(spark, folder, cut)[1].select("comparison_id", "collection", "set_name", "es", "leading_edge")
 
 
-def _with_null(spark: SparkSession, folder: str, permutations: int = gsea.DEFAULT_PERMUTATIONS,
-               universe: str = ENRICHMENT_UNIVERSE, model: ExpressionModel | None = None):
-    m, rank, members, scores = _enrichment(spark, folder, universe, model)
-    nulls = m._persist(gsea.null_scores(rank, members, permutations), "gsea_null")
-    return m, gsea.nes_and_pvalues(scores, nulls)
+def gsea_null_pvalues(spark: SparkSession, folder: str, cut: gsea.Cut = gsea.SIGNIFICANT, model: ExpressionModel | None = None) -> DataFrame:
+    """P-values under random sets, NES and BH padj per set, comparison and collection."""
+    return gsea.with_pvalues(*_enrichment(spark, folder, cut, model))
 
 
-def gsea_null_pvalues(spark: SparkSession, folder: str) -> DataFrame:
-    """Permutation p-values, NES and BH padj per set, comparison and collection."""
-    return _with_null(spark, folder)[1]
+def gsea_updown_tables(spark: SparkSession, folder: str, cut: gsea.Cut = gsea.SIGNIFICANT, model: ExpressionModel | None = None) -> DataFrame:
+    """UP and DOWN enriched sets per comparison and collection, with the strong top ten flagged."""
+    return gsea.updown_tables(gsea_null_pvalues(spark, folder, cut, model))
 
 
-def gsea_updown_tables(spark: SparkSession, folder: str, model: ExpressionModel | None = None) -> DataFrame:
-    """UP and DOWN enriched sets per comparison and collection, with the strong top ten flagged."""
-    return gsea.updown_tables(_with_null(spark, folder, model=model)[1])
+CUTS = {"all": gsea.ALL, "significant": gsea.SIGNIFICANT, "strict": gsea.STRICT}
+
+
+def enrichment_by_cut(spark: SparkSession, folder: str, cuts: dict[str, gsea.Cut] = CUTS, out_dir: str | None = None) -> DataFrame:
+    """Hit selection and enrichment repeated under several cuts, to see how far findings depend on them.
+
+    Writes the UP and DOWN set tables in folders by comparison and cut, and returns counts of
+    genes, ranked symbols and sets for every comparison, cut and collection.
+    """
+    m = _model(spark, folder)
+    members = m._persist(genesets.parse_sets(m.tables.gene_set_lines), "gene_sets")
+    hits = gsea.under_cuts(m.results, cuts)
+    rank = m._persist(gsea.ranking(hits, _all_symbols(m.tables), gsea.ALL), "ranking_by_cut")
+    scores = m._persist(gsea.enrichment_scores(rank, members), "scores_by_cut")
+    directed = gsea.split_cut(gsea.updown_tables(m._persist(gsea.with_pvalues(rank, scores), "pvalues_by_cut")))
+    out = out_dir or work_dir(spark, "enrichment_by_cut")
+    directed.write.mode("overwrite").partitionBy("comparison_id", "cut").parquet(f"{out}/updown")
+    directed = spark.read.schema(directed.schema).parquet(f"{out}/updown")
+    collections = sorted(row.collection for row in members.select("collection").distinct().collect())  # one per gene-set file
+    return gsea.cut_counts(m.results, hits, rank, scores, directed, cuts, collections)
 
 
 # ---- additive model over all samples ------------------------------------------------------

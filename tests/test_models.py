@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from genetally.operators import gsea
 from genetally.plans import analysis
 
 
@@ -36,7 +37,8 @@ def test_de_results_bounds_and_bh_order(spark, folder):
 
 
 def test_enrichment_bounds(spark, folder):
-    rows = analysis.gsea_null_pvalues(spark, folder).collect()
+    rows = analysis.gsea_null_pvalues(spark, folder, gsea.ALL).collect()
+    assert rows
     for r in rows:
         assert -1.0 <= r.es <= 1.0
         assert 0.0 < r.pval <= 1.0
@@ -88,7 +90,7 @@ def test_tests_and_enrichment_do_not_depend_on_partitioning(spark, data_root):
             de_rows = {(r.comparison_id, r.gene_id): (r.log2_fold_change, r.pvalue)
                        for r in analysis.de_results(spark, folder).collect()}
             gsea_rows = {(r.comparison_id, r.collection, r.set_name): (r.es, r.pval)
-                         for r in analysis.gsea_null_pvalues(spark, folder).collect()}
+                         for r in analysis.gsea_null_pvalues(spark, folder, gsea.ALL).collect()}
             results.append((de_rows, gsea_rows))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
