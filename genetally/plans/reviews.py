@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genetally.operators import counting, coverage, design, isoforms, outliers, swaps
-from genetally.operators.de import gene_rows
+from genetally.operators import counting, coverage, de, design, extremes, isoforms, outliers, swaps
 from genetally.plans import counts
 from genetally.plans.analysis import HIT_LFC, HIT_P, ExpressionModel
 from genetally.session import work_dir
@@ -37,7 +36,7 @@ def hit_outlier_check(spark: SparkSession, folder: str, p_cut: float = HIT_P, lf
     """Significant genes of every comparison with the sample on which their call depends most."""
     model = ExpressionModel(spark, folder)
     tested = model.de_parts[2]
-    found = outliers.leave_one_out(gene_rows(model.norm, model.de_design), tested, model.de_design, p_cut, lfc_cut)
+    found = outliers.leave_one_out(de.gene_rows(model.norm, model.de_design), tested, model.de_design, p_cut, lfc_cut)
     return found.withColumnRenamed("scope", "comparison_id")
 
 
@@ -46,3 +45,19 @@ def sample_swap_check(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tpm = counts.tpm_matrix(spark, folder)
     return swaps.sample_swaps(tpm, design.clean_sheet(t.seq_samples))
+
+
+def outlier_guarded_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Test results in which no hit rests on one absurd count: such counts are replaced, or their genes withheld.
+
+    Writes the extreme counts with their sample, distance and replacement.
+    """
+    m = ExpressionModel(spark, folder)
+    genewise, trend, tested = m.de_parts
+    judged = m._persist(extremes.judge_counts(de.gene_rows(m.norm, m.de_design), tested, trend), "judged_counts")
+    samples = m.de_design.groupBy("scope").agg(F.array_sort(F.collect_list("sample_id")).alias("samples"))
+    found = judged.select("scope", "gene_id", F.explode("extreme").alias("e")).join(samples, "scope").select(
+        F.col("scope").alias("comparison_id"), "gene_id", F.get("samples", F.col("e.sample")).alias("sample_id"), "e.count", "e.distance", "e.replacement")
+    found.write.mode("overwrite").parquet(f"{out_dir or work_dir(spark, 'extreme_counts')}/extreme_counts")
+    return extremes.guarded_results(tested, judged, genewise, trend).select(
+        F.col("scope").alias("comparison_id"), "gene_id", "robust_dispersion", "n_extreme", "n_replaced", "log2_fold_change", "pvalue", "padj")
