@@ -26,43 +26,58 @@ LEAST_DOCUMENTS = 30   # of a language that must hold a term
 PRIOR = 5              # added to every count
 SCALE = 1_000_000_000  # shares are whole billionths
 TOP_TERMS = 50
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 32 << 20  # the larger, the fewer counts of the same chunk
+_ROWS_AT_ONCE = 100_000
 _BLOCK_TERMS = 2000    # compared by one call, for all sources of a language
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches to blocks of about ``_BLOCK_BYTES`` of text."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, "text", _BLOCK_BYTES):
+            held.append(part)
+            size += part.column("text").nbytes
+            if size >= _BLOCK_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _chunk_counts(least: int):
-    """Per language and source of a block of text: each chunk with its documents and occurrences.
+    """Per language of a block of text: each chunk with its documents, and its occurrences by source.
 
     ``ids`` names the documents of chunks that fewer than ``least`` of the block's hold.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", _BLOCK_BYTES):
-                pieces = pc.ascii_split_whitespace(part.column("text").cast(pa.large_string()))
-                chunks = pieces.flatten().dictionary_encode()
-                known = max(len(chunks.dictionary), 1)
-                row = np.repeat(np.arange(part.num_rows), np.diff(np.asarray(pieces.offsets)))
-                groups = pa.StructArray.from_arrays([part.column("lang"), part.column("source")], names=["lang", "source"])
-                names = pa.Table.from_struct_array(groups).group_by(["lang", "source"], use_threads=False).aggregate([])
-                number = {pair: n for n, pair in enumerate(zip(*(names.column(c).to_pylist() for c in ("lang", "source"))))}
-                group = np.array([number[pair] for pair in zip(part.column("lang").to_pylist(), part.column("source").to_pylist())], dtype=np.int64)
-                # One entry for each document and chunk, then one for each group and chunk.
-                held, times = np.unique(row * known + np.asarray(chunks.indices, dtype=np.int64), return_counts=True)
-                row, key = held // known, group[held // known] * known + held % known
-                order = np.argsort(key, kind="stable")
-                row, key, times = row[order], key[order], times[order]
-                first = np.flatnonzero(np.diff(key, prepend=-1))
-                if not len(first):
-                    continue
-                documents = np.diff(first, append=len(key))
-                few = documents < least
-                ids = np.asarray(part.column("id"))[row[np.repeat(few, documents)]]
-                chunk = chunks.dictionary.take(pa.array(key[first] % known)).cast(pa.string())
-                lang, source = (names.column(c).combine_chunks().take(pa.array(key[first] // known)) for c in ("lang", "source"))
-                bounds = np.concatenate([[0], np.cumsum(np.where(few, documents, 0))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [lang, source, chunk, pa.array(documents), pa.array(np.add.reduceat(times, first)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))],
-                    names=["lang", "source", "chunk", "documents", "occurrences", "ids"])
+        for block in _blocks(batches):
+            pieces = pc.ascii_split_whitespace(block.column("text").cast(pa.large_string()))
+            chunks, langs, sources = (column.dictionary_encode() for column in (pieces.flatten(), block.column("lang"), block.column("source")))
+            if not len(chunks):
+                continue
+            known, places = len(chunks.dictionary), len(sources.dictionary)
+            lang, source = (np.asarray(codes.indices, dtype=np.int64) for codes in (langs, sources))
+            row = np.repeat(np.arange(block.num_rows), np.diff(np.asarray(pieces.offsets)))
+            # One entry for each document and chunk, in the order of language, chunk and source.
+            held, times = np.unique(row * known + np.asarray(chunks.indices, dtype=np.int64), return_counts=True)
+            row, chunk = held // known, held % known
+            key = (lang[row] * known + chunk) * places + source[row]
+            order = np.argsort(key, kind="stable")
+            row, key, times = row[order], key[order], times[order]
+            by_source = np.flatnonzero(np.diff(key, prepend=-1))
+            first = np.flatnonzero(np.diff(key // places, prepend=-1))
+            documents = np.diff(first, append=len(key))
+            few = documents < least
+            ids = np.asarray(block.column("id"))[row[np.repeat(few, documents)]]
+            lists = lambda bounds, values: pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
+            per_source = np.append(np.searchsorted(by_source, first), len(by_source))
+            found = pa.RecordBatch.from_arrays(
+                [langs.dictionary.take(pa.array(key[first] // places // known)), chunks.dictionary.take(pa.array(key[first] // places % known)).cast(pa.string()),
+                 pa.array(documents), lists(per_source, sources.dictionary.take(pa.array(key[by_source] % places))),
+                 lists(per_source, pa.array(np.add.reduceat(times, by_source))), lists(np.append(0, np.cumsum(documents * few)), pa.array(ids))],
+                names=["lang", "chunk", "documents", "sources", "occurrences", "ids"])
+            yield from (found.slice(at, _ROWS_AT_ONCE) for at in range(0, found.num_rows, _ROWS_AT_ONCE))
     return run
 
 
@@ -77,7 +92,7 @@ def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
     docs = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")),
                             F.monotonically_increasing_id().alias("id"))
     chunks = stored(docs.mapInArrow(_chunk_counts(least_documents),
-                                    "lang string, source string, chunk string, documents long, occurrences long, ids array<long>"), "chunks")
+                                    "lang string, chunk string, documents long, sources array<string>, occurrences array<long>, ids array<long>"), "chunks")
     # Every distinct chunk once, with the languages that use it.
     distinct = (chunks.groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
                 .groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("uses")))
@@ -93,8 +108,9 @@ def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
                  .groupBy("lang", "term").count().where(F.col("count") >= least_documents))
     kept = bounds.where(F.col("low") >= least_documents).select("lang", "term").union(confirmed.select("lang", "term"))
     live = stored(terms.select("lang", "chunk", "term").join(kept, ["lang", "term"]), "kept_terms")
-    return (chunks.select("lang", "source", "chunk", "occurrences").join(live, ["lang", "chunk"])
-            .groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("n")))
+    return (chunks.select("lang", "chunk", "sources", "occurrences").join(live, ["lang", "chunk"])
+            .select("lang", "term", F.inline(F.arrays_zip("sources", "occurrences")).alias("source", "n"))
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
 
 def _distances(shares: pd.DataFrame) -> pd.DataFrame:
