@@ -26,7 +26,7 @@ LEAST_DOCUMENTS = 30   # of a language that must hold a term
 PRIOR = 5              # added to every count
 SCALE = 1_000_000_000  # shares are whole billionths
 TOP_TERMS = 50
-_BLOCK_BYTES = 32 << 20  # the larger, the fewer counts of the same chunk
+_BLOCK_BYTES = 24 << 20  # the larger, the fewer counts of the same chunk
 _ROWS_AT_ONCE = 100_000
 _BLOCK_TERMS = 2000    # compared by one call, for all sources of a language
 
@@ -39,8 +39,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(part)
             size += part.column("text").nbytes
             if size >= _BLOCK_BYTES:
-                yield pa.concat_batches(held)
-                held, size = [], 0
+                block, held, size = pa.concat_batches(held), [], 0
+                yield block
     if held:
         yield pa.concat_batches(held)
 
@@ -53,15 +53,17 @@ def _chunk_counts(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             pieces = pc.ascii_split_whitespace(block.column("text").cast(pa.large_string()))
-            chunks, langs, sources = (column.dictionary_encode() for column in (pieces.flatten(), block.column("lang"), block.column("source")))
+            langs, sources, chunks = (column.dictionary_encode() for column in (block.column("lang"), block.column("source"), pieces.flatten()))
             if not len(chunks):
                 continue
-            known, places = len(chunks.dictionary), len(sources.dictionary)
+            dictionary, known, places = chunks.dictionary, len(chunks.dictionary), len(sources.dictionary)
             lang, source = (np.asarray(codes.indices, dtype=np.int64) for codes in (langs, sources))
-            row = np.repeat(np.arange(block.num_rows), np.diff(np.asarray(pieces.offsets)))
             # One entry for each document and chunk, in the order of language, chunk and source.
-            held, times = np.unique(row * known + np.asarray(chunks.indices, dtype=np.int64), return_counts=True)
-            row, chunk = held // known, held % known
+            pairs = np.repeat(np.arange(block.num_rows) * known, np.diff(np.asarray(pieces.offsets)))
+            pairs += np.asarray(chunks.indices)
+            del pieces, chunks  # the largest arrays, no longer needed
+            pairs, times = np.unique(pairs, return_counts=True)
+            row, chunk = pairs // known, pairs % known
             key = (lang[row] * known + chunk) * places + source[row]
             order = np.argsort(key, kind="stable")
             row, key, times = row[order], key[order], times[order]
@@ -73,7 +75,7 @@ def _chunk_counts(least: int):
             lists = lambda bounds, values: pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
             per_source = np.append(np.searchsorted(by_source, first), len(by_source))
             found = pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(key[first] // places // known)), chunks.dictionary.take(pa.array(key[first] // places % known)).cast(pa.string()),
+                [langs.dictionary.take(pa.array(key[first] // places // known)), dictionary.take(pa.array(key[first] // places % known)).cast(pa.string()),
                  pa.array(documents), lists(per_source, sources.dictionary.take(pa.array(key[by_source] % places))),
                  lists(per_source, pa.array(np.add.reduceat(times, by_source))), lists(np.append(0, np.cumsum(documents * few)), pa.array(ids))],
                 names=["lang", "chunk", "documents", "sources", "occurrences", "ids"])
