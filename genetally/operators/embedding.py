@@ -1,10 +1,9 @@
-"""Sample embeddings from expression: Gram matrices, PCA, nearest samples, UMAP layout.
+"""Sample embeddings from expression: PCA, nearest samples, UMAP layout.
 
-Samples are few and genes many, so everything goes through the sample x sample
-Gram matrix of gene-centred values, G = X'X. Each task multiplies its block of
-gene rows in numpy (``mapInPandas``) and emits a partial n x n matrix per scope;
-Spark sums the partials. Only the n x n matrices reach the driver, where the
-eigen-decomposition and the small UMAP layout run.
+Principal components come from block power iteration over the distributed gene rows.
+Nearest samples and the UMAP layout use the sample x sample Gram matrix of
+gene-centred values, G = X'X: each task multiplies its block of gene rows in numpy
+(``mapInPandas``) and emits a partial n x n matrix per scope; Spark sums the partials.
 """
 
 from __future__ import annotations
@@ -60,37 +59,67 @@ def sample_index(vectors: DataFrame) -> DataFrame:
     return one.select("scope", F.posexplode("samples").alias("i", "sample_id"))
 
 
-def pca_scores(spark: SparkSession, G: DataFrame, index: DataFrame, components=(1, 2)) -> DataFrame:
-    """Principal-component scores and percent variance per scope from Gram matrices."""
+SPARE = 30       # directions iterated besides those asked for; scopes of up to so many samples take one pass
+_ROUNDS = 300
+
+
+def _products(bases: dict[str, np.ndarray]):
+    """X'(X Q) of each scope, summed over a task's gene rows; sample -1 carries the sum of all squares."""
+    def run(batches):
+        sums, squares = {}, {}
+        for pdf in batches:
+            for scope, block in pdf.groupby("scope", sort=False):
+                X = np.stack(block["x"].to_numpy()).astype(float)
+                X = X[np.isfinite(X).all(axis=1)]
+                sums[scope] = sums.get(scope, 0) + X.T @ (X @ bases[scope])
+                squares[scope] = squares.get(scope, 0.0) + float((X ** 2).sum())
+        for scope, Z in sums.items():
+            i, c = np.indices(Z.shape).reshape(2, -1)
+            yield pd.DataFrame({"scope": scope, "i": np.append(i, -1), "c": np.append(c, 0), "z": np.append(Z.ravel(), squares[scope])})
+    return run
+
+
+def principal_components(vectors: DataFrame, components=(1, 2), tolerance: float = 1e-7) -> DataFrame:
+    """Principal-component scores and percent variance of the samples of every scope.
+
+    Block power iteration: each round multiplies a few directions with all gene rows, which stay
+    distributed, until the wanted ones stand still. The driver holds samples x directions
+    numbers, never samples x samples. Genes with a missing value are left out; a scope
+    without variance has scores of 0 and a null share. ``vectors`` is read once a round.
+    """
+    ship_package(vectors.sparkSession)
+    names: dict[str, list[str]] = {r["scope"]: r["samples"] for r in vectors.groupBy("scope").agg(F.first("samples").alias("samples")).collect()}
+    rng, most = np.random.default_rng(0), max(components)
+    bases = {scope: np.linalg.qr(rng.normal(size=(len(ids), min(len(ids), most + SPARE))))[0] for scope, ids in names.items()}
     rows = []
-    names = {}
-    for r in index.collect():
-        names[(r["scope"], r["i"])] = r["sample_id"]
-    mats: dict[str, dict] = {}
-    for r in G.collect():
-        mats.setdefault(r["scope"], {})[(r["i"], r["j"])] = r["g"]
-    for scope, cells in mats.items():
-        n = max(i for i, _ in cells) + 1
-        M = np.zeros((n, n))
-        for (i, j), v in cells.items():
-            M[i, j] = v
-        vals, vecs = np.linalg.eigh((M + M.T) / 2.0)
-        order = np.argsort(vals)[::-1]
-        vals, vecs = np.maximum(vals[order], 0.0), vecs[:, order]
-        total = vals.sum()
-        for c in components:
-            k = c - 1
-            if k >= n:
+    for last in reversed(range(_ROUNDS)):
+        if not bases:
+            break
+        found = {scope: np.zeros(Q.shape) for scope, Q in bases.items()}
+        total = dict.fromkeys(bases, 0.0)
+        sums = (vectors.where(F.col("scope").isin(*bases)).select("scope", "x").mapInPandas(_products(bases), "scope string, i int, c int, z double")
+                .groupBy("scope", "i", "c").agg(F.sum("z").alias("z")).toPandas())
+        for scope, part in sums.groupby("scope"):
+            total[scope] = float(part.loc[part["i"] < 0, "z"].sum())
+            part = part[part["i"] >= 0]
+            found[scope][part["i"], part["c"]] = part["z"]
+        for scope, Z in found.items():
+            Q = bases[scope]
+            values, turn = np.linalg.eigh((Q.T @ Z + Z.T @ Q) / 2)
+            values, turn = np.maximum(values[::-1], 0.0), turn[:, ::-1]
+            V, moved = Q @ turn, Z @ turn
+            wanted = min(most, len(values))
+            error = np.linalg.norm(moved[:, :wanted] - V[:, :wanted] * values[:wanted], axis=0).max()
+            if error > tolerance * max(values[0], 1e-300) and total[scope] > 0 and last > 0:
+                bases[scope] = np.linalg.qr(moved)[0]
                 continue
-            v = vecs[:, k]
-            if v[np.argmax(np.abs(v))] < 0:
-                v = -v
-            score = v * math.sqrt(vals[k])
-            pct = float(100.0 * vals[k] / total) if total > 0 else None
-            for i in range(n):
-                rows.append((scope, names[(scope, i)], c, float(score[i]), pct))
-    schema = "scope string, sample_id string, component int, score double, pct_variance double"
-    return spark.createDataFrame(rows, schema)
+            del bases[scope]
+            for c in (c for c in components if c <= wanted):
+                v = V[:, c - 1]
+                score = v * math.sqrt(values[c - 1]) * (1 if v[np.argmax(np.abs(v))] >= 0 else -1)
+                share = 100.0 * values[c - 1] / total[scope] if total[scope] > 0 else None
+                rows += [(scope, name, c, float(x), share if share is None else float(share)) for name, x in zip(names[scope], score)]
+    return vectors.sparkSession.createDataFrame(rows, "scope string, sample_id string, component int, score double, pct_variance double")
 
 
 def nearest_samples(G: DataFrame, index: DataFrame, k: int = DEFAULT_NEIGHBOURS) -> DataFrame:

@@ -240,8 +240,8 @@ def sample_pca(spark: SparkSession, folder: str, components: tuple[int, int] = (
                model: ExpressionModel | None = None) -> DataFrame:
     """PCA scores and percent variance of samples, globally and per comparison."""
     m = model or _model(spark, folder)
-    G, idx = _gram_of(m.vst)
-    scores = embedding.pca_scores(spark, G, idx, components)
+    vectors = m._persist(embedding.gene_vectors(m.vst), "gene_vectors")
+    scores = embedding.principal_components(vectors, components)
     sheet = design.clean_sheet(m.tables.seq_samples)
     return scores.join(sheet, "sample_id", "left")
 
@@ -252,8 +252,8 @@ def pca_top_variable(spark: SparkSession, folder: str, ntop: int = 500) -> DataF
     allv = m.vst.where(F.col("scope") == normalise.ALL_SCOPE)
     var = allv.groupBy("gene_id").agg(F.var_samp("vst").alias("v"))
     top = var.orderBy(F.col("v").desc(), "gene_id").limit(ntop).select("gene_id")
-    G, idx = _gram_of(allv.join(top, "gene_id"))
-    scores = embedding.pca_scores(spark, G, idx, (1, 2))
+    vectors = m._persist(embedding.gene_vectors(allv.join(top, "gene_id")), "top_gene_vectors")
+    scores = embedding.principal_components(vectors)
     sheet = design.clean_sheet(m.tables.seq_samples)
     return scores.join(sheet, "sample_id", "left")
 
