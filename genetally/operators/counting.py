@@ -76,13 +76,16 @@ def exon_bin_stats(exon_bins: DataFrame) -> ExonBinStats:
 def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stranded: str = "none",
                        width: int = BIN_WIDTH, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                        feature_type: str = "exon", group_key: str = "gene_id",
-                       countable_only: bool = False, exon_stats: ExonBinStats | None = None) -> DataFrame:
+                       countable_only: bool = False, exon_stats: ExonBinStats | None = None,
+                       with_strand: bool = False) -> DataFrame:
     """One row per distinct alignment record: sample_id, status and the gene it is assigned to.
 
     ``stranded`` is 'none' (strand ignored) or 'reverse' (first-in-pair and unpaired
     reads on the strand opposite to the exon, second-in-pair on the same strand).
     With ``countable_only`` unmapped, secondary and multi-mapped records are dropped
     before the per-record shuffle: enough for counts, which only use assigned records.
+    ``with_strand`` adds ``reverse``: whether some exon that the record overlaps lies on the
+    strand that the 'reverse' rule asks for.
 
     The per-record decision aggregates a 64-bit key of the gene id so the
     aggregation stays hash-based; the gene id is restored by a join on that key
@@ -99,9 +102,9 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     recs = recs.withColumn(
         "blocks", F.when(countable, aligned_blocks()).otherwise(
             F.array().cast("array<struct<block_start:bigint,block_end:bigint>>")))
-    if stranded == "reverse":
+    if stranded == "reverse" or with_strand:
         recs = recs.withColumn("want_strand", exon_strand(flag))
-    elif stranded != "none":
+    if stranded not in ("none", "reverse"):
         raise ValueError(f"unknown strandedness {stranded!r}")
 
     blocks = (recs.withColumn("b", F.explode_outer("blocks")).drop("blocks")
@@ -118,7 +121,8 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     hits = blocks.join(side, cond, "left")
 
     per_record = hits.groupBy(*RECORD_COLUMNS).agg(
-        F.min(gene_col).alias("first_gene"), F.max(gene_col).alias("last_gene"))
+        F.min(gene_col).alias("first_gene"), F.max(gene_col).alias("last_gene"),
+        *([F.max(F.col("want_strand") == F.col("x_strand")).alias("reverse")] if with_strand else []))
     status = (F.when(has_bit(flag, UNMAPPED), "unmapped")
               .when(has_bit(flag, SECONDARY) | (F.col("nh") > 1), "multi_mapping")
               .when(F.col("first_gene").isNull(), "no_features")
@@ -127,10 +131,23 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     out = per_record.select(
         names.bam_sample_id(F.col("bam_path")).alias("sample_id"), "qname", "flag",
         status.alias("status"),
-        F.when(status == "assigned", F.col("first_gene")).alias(gene_col))
+        F.when(status == "assigned", F.col("first_gene")).alias(gene_col), *(["reverse"] if with_strand else []))
     return out
 
 
+def strandedness(alignments: DataFrame, gene_features: DataFrame) -> DataFrame:
+    """Per sample, the assigned records that obey the strand rule of a reverse-stranded library, and the kind this suggests.
+
+    Reverse-stranded libraries have nearly all of them, forward ones nearly none, unstranded ones half.
+    """
+    assigned = record_assignments(alignments, gene_features, countable_only=True, with_strand=True).where(F.col("status") == "assigned")
+    found = assigned.groupBy("sample_id").agg(F.count("*").alias("n"), F.count_if("reverse").alias("r"))
+    reads, pct = F.coalesce("n", F.lit(0)), F.col("reverse_pct")
+    return (alignment_samples(alignments).join(found, "sample_id", "left")
+            .select("sample_id", reads.alias("n_reads"), F.coalesce("r", F.lit(0)).alias("n_reverse"), (F.col("r") * 100.0 / F.col("n")).alias("reverse_pct"))
+            .withColumn("library", F.when(pct > 75, "reverse").when(pct < 25, "forward").when(pct.isNotNull(), "unstranded")))
+
+
 def _gene_key_table(gene_features: DataFrame, feature_type: str = "exon",
                     group_key: str = "gene_id") -> DataFrame:
     ex = annotation.gene_exons(gene_features, feature_type, group_key)

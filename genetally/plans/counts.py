@@ -86,6 +86,12 @@ def stranded_gene_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_reads(Tables(spark, folder), stranded="reverse").long
 
 
+def library_strandedness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each sample's library is stranded, told from the strands of its assigned reads."""
+    t = Tables(spark, folder)
+    return counting.strandedness(t.alignments, t.gene_features)
+
+
 def assignment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, records assigned / ambiguous / without feature / multi-mapping / unmapped."""
     t = Tables(spark, folder)

@@ -456,6 +456,20 @@ FROM per_seq p JOIN rate r USING (sample_id, mate)
 GROUP BY p.sample_id, p.mate, p.k, r.dup_rate_pct
 """
 
+FREQUENT_SEQUENCES = f"""
+WITH {_READS},
+per_seq AS (
+  SELECT d.sample_id, d.mate, f.seq, count(*) AS n_reads
+  FROM decided d JOIN (SELECT DISTINCT file_path, rec_no, seq FROM fastq_records) f USING (file_path, rec_no)
+  WHERE d.reason = 'ok' GROUP BY ALL),
+total AS (SELECT sample_id, mate, sum(n_reads) AS n FROM per_seq GROUP BY ALL),
+spread AS (SELECT seq, count(DISTINCT sample_id) AS n_samples FROM per_seq GROUP BY seq)
+SELECT p.sample_id, p.mate, p.seq, CAST(p.n_reads AS BIGINT) AS n_reads, 100.0 * p.n_reads / t.n AS pct,
+       CAST(s.n_samples AS BIGINT) AS n_samples
+FROM per_seq p JOIN total t USING (sample_id, mate) JOIN spread s USING (seq)
+WHERE 1000 * p.n_reads > t.n
+"""
+
 FASTQ_PAIR_CHECK = f"""
 WITH {_READS},
 m1 AS (SELECT DISTINCT sample_id, rec_no, split_part(h.header, ' ', 1) AS name

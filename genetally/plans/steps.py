@@ -170,6 +170,11 @@ def gc_content(spark: SparkSession, folder: str) -> DataFrame:
     return reads.gc_content(Tables(spark, folder).fastq_records)
 
 
+def frequent_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences that make up more than 0.1 % of a sample's passing reads, such as adapters or contamination."""
+    return reads.frequent_sequences(Tables(spark, folder).fastq_records)
+
+
 def duplication_level(spark: SparkSession, folder: str) -> DataFrame:
     """Duplication-level histogram per sample and mate."""
     return reads.duplication_levels(Tables(spark, folder).fastq_records)

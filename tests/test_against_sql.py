@@ -40,6 +40,7 @@ CASES = {
     "per_cycle_quality": (steps.per_cycle_quality, plain_sql.PER_CYCLE_QUALITY),
     "gc_content": (steps.gc_content, plain_sql.GC_CONTENT),
     "duplication_level": (steps.duplication_level, plain_sql.DUPLICATION_LEVEL),
+    "frequent_sequences": (steps.frequent_sequences, plain_sql.FREQUENT_SEQUENCES),
     "fastq_pair_check": (steps.fastq_pair_check, plain_sql.FASTQ_PAIR_CHECK),
     "qc_log_table": (steps.qc_log_table, plain_sql.QC_LOG_TABLE),
     "qc_value_parse": (steps.qc_value_parse, plain_sql.QC_VALUE_PARSE),
