@@ -99,7 +99,9 @@ class Identifier:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` without letters or languages."""
-        words = _LETTERS.findall((text or "").lower())
+        if not any(map(str.isalpha, text or "")):  # number signs such as ½ and Ⅷ are no letters
+            return UNKNOWN, 0.0
+        words = _LETTERS.findall(text.lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
         totals = np.zeros(len(self.languages))

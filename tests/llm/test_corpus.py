@@ -215,10 +215,10 @@ def test_toxicity_of_held_out_documents(spark):
 def test_languages_of_held_out_documents(spark, vocabularies):
     speech = {"en": "the quick house and that water with these things", "de": "und der schnelle hund nicht mit einer strasse", "es": "la casa rápida que los perros con una ciudad"}
     rows = [(n, lang, " ".join(random.Random(n).choices(words.split(), k=8))) for n in range(120) for lang, words in [list(speech.items())[n % 3]]]
-    data = spark.createDataFrame([*rows, (500, "en", None), (501, None, "123 !")], "doc_id long, lang string, text string")
+    data = spark.createDataFrame([*rows, (500, "en", None), (501, None, "123 !"), (502, "en", "½ ² Ⅷ _")], "doc_id long, lang string, text string")
     model = language_id.learn(data, os.path.join(vocabularies, "piece_bpe_32k.model"), F.col("doc_id") % 5 != 0)
     found = {r.doc_id: r.lang_pred for r in language_id.identify(data, model).collect()}
-    assert found == {**{n: lang for n, lang, _ in rows}, 500: "und", 501: "und"}
+    assert found == {**{n: lang for n, lang, _ in rows}, 500: "und", 501: "und", 502: "und"}
 
 
 def test_masked_scores_prefer_the_learned_order(spark):
