@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from genetally.operators import de, extremes
+from genetally.plans import reviews
 
 
 def draw(genes: int, samples: int, mean: float, dispersion: float, seed: int = 0) -> np.ndarray:
@@ -59,3 +60,10 @@ def test_no_hit_rests_on_a_planted_count(spark, samples):
     assert sum(found[f"g{n}"].pvalue is not None and found[f"g{n}"].pvalue < 1e-4 for n in range(20)) >= 18
     same = [g for g, r in found.items() if r.n_extreme == 0]
     assert len(same) > 270 and all((found[g].pvalue, found[g].log2_fold_change) == (before[g].pvalue, before[g].log2_fold_change) for g in same)
+
+
+def test_guarded_results_of_a_data_folder(spark, data_root, tmp_path):
+    rows = reviews.outlier_guarded_results(spark, f"{data_root}/sf0.001", str(tmp_path)).collect()
+    assert rows and len({(r.comparison_id, r.gene_id) for r in rows}) == len(rows)
+    assert all(r.n_replaced <= r.n_extreme and (r.pvalue is None) == (r.padj is None) for r in rows)
+    assert spark.read.parquet(f"{tmp_path}/extreme_counts").count() == sum(r.n_extreme for r in rows)
