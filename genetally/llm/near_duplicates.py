@@ -9,7 +9,8 @@ on the full shingle sets; larger ones branch further.
 
 Many copies of one text make a large node whose members are often alike only through that
 text. So every set of a large node is first compared with the node's most central set; nodes
-whose sets are all connected by then need no further work.
+whose sets are all connected by then need no further work, and copies leave the nodes whose
+other sets are too far from their central set to be like any of them.
 """
 
 from __future__ import annotations
@@ -243,9 +244,47 @@ def _joined_nodes(docs: DataFrame, sets: DataFrame, size: int, percent: int) ->
     lists = found[0]
     for more in found[1:]:
         lists = lists.union(more)
-    members = stored(_with_groups(lists.distinct().select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id")), groups), "nodes")
-    apart = members.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("node")
-    return members.join(apart, "node"), links
+    members = _with_groups(lists.distinct().select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id")), groups)
+    return _without_far_copies(docs, sets, members, groups, links, size, percent), links
+
+
+def _without_far_copies(docs: DataFrame, sets: DataFrame, members: DataFrame, groups: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``(node, set_id, component)`` that can still hold links between components.
+
+    Copies of a central set fill many nodes in which other sets aren't like any of them. The Jaccard
+    distance obeys the triangle inequality: with copies at most d from their central set, a set
+    further than 2d from it is further than d from each copy. So the other sets of a node are compared
+    with the central set of most copies there, and only sets near it have to meet copies. They
+    meet all of them once, in blocks, unless that takes more rows than the nodes have.
+    """
+    central = links.select(F.col("b").alias("set_id"), F.col("b").alias("central")).distinct()
+    copies = links.select(F.col("a").alias("set_id"), F.col("b").alias("central")).join(central.select("set_id"), "set_id", "left_anti").union(central)
+    split = stored(members.join(copies, "set_id", "left").groupBy("node")
+                   .agg(F.sort_array(F.collect_list(F.struct("set_id", "component", "central"))).alias("members"), F.mode("central").alias("most"),
+                        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").drop("low", "high"), "split_nodes")
+    is_copy = lambda x: x["central"].eqNullSafe(F.col("most"))
+    joined = F.get(F.filter("members", is_copy), F.lit(0))["component"]
+    others = stored(split.where("most is not null").withColumn("joined", joined)
+                    .select("node", F.col("most").alias("central"), F.explode(F.filter("members", lambda x: x["component"] != F.col("joined"))["set_id"]).alias("set_id")), "others")
+    near = stored(_central_links(docs, others.select("set_id", "central").distinct(), size, 2 * percent - 100)
+                  .select(F.col("a").alias("set_id"), F.col("b").alias("central")), "near_central")
+    met = stored(others.join(near, ["set_id", "central"], "left_semi").select("node", "central").distinct(), "nodes_with_near_sets")
+
+    in_nodes = split.join(met.select("node"), "node").groupBy(F.col("most").alias("central")).agg(F.sum(F.size(F.filter("members", is_copy))).alias("rows"))
+    blocks = lambda count: F.ceil(2 * F.col(count) / NODE_SETS)
+    in_blocks = F.col("copies") * blocks("near") + F.col("near") * (blocks("near") + blocks("copies"))
+    at_once = stored(copies.groupBy("central").agg(F.count("*").alias("copies")).join(near.groupBy("central").agg(F.count("*").alias("near")), "central")
+                     .join(in_nodes, "central").where(in_blocks < F.col("rows")).select("central"), "compared_at_once")
+    whole = copies.union(near.select("set_id", "central")).join(at_once, "central").join(sets.select("set_id", "n_shingles"), "set_id")
+    dealt = _blocks(stored(_with_groups(whole.withColumnRenamed("central", "path"), groups), "copies_and_near_sets"))
+    dealt = _with_groups(dealt.select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id")), groups)
+
+    needed = met.join(at_once, "central", "left_anti").select("node", F.lit(True).alias("needed"))
+    rest = (split.join(needed, "node", "left")
+            .select(F.when(F.col("needed") | F.col("most").isNull(), F.col("members")).otherwise(F.filter("members", lambda x: ~is_copy(x))).alias("members"))
+            .where(F.size(F.array_distinct(F.col("members")["component"])) > 1).distinct())
+    return (rest.select(F.xxhash64("members").alias("node"), F.explode("members").alias("x")).select("node", "x.set_id", "x.component")
+            .union(dealt.select("node", "set_id", "component")))
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
