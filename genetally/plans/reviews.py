@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from genetally.operators import counting, coverage, de, design, extremes, isoforms, outliers, swaps
+from genetally.operators import abundance, counting, coverage, de, design, extremes, isoforms, outliers, swaps
 from genetally.plans import counts
 from genetally.plans.analysis import HIT_LFC, HIT_P, ExpressionModel
-from genetally.session import work_dir
+from genetally.session import stored, work_dir
 from genetally.sources.tables import Tables
 
 
@@ -25,6 +25,18 @@ def transcript_coverage(spark: SparkSession, folder: str, out_dir: str | None =
     return table
 
 
+def transcript_abundance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Expected reads, FPKM and TPM of every transcript per sample, estimated from the alignments.
+
+    Writes one tab-separated quantification per sample.
+    """
+    t = Tables(spark, folder)
+    table = stored(abundance.transcript_abundance(t.alignments, t.gene_features), "transcript_abundance")
+    (table.write.mode("overwrite").partitionBy("sample_id").option("sep", "\t").option("header", True)
+     .csv(f"{out_dir or work_dir(spark, 'quantification')}/quantification"))
+    return table
+
+
 def isoform_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Change of every transcript's share of its gene's expression per comparison."""
     t = Tables(spark, folder)

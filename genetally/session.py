@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC timestamps, AQE with skew-join
 # splitting and partition coalescing. Joins with small derived tables (per-sample
@@ -71,6 +71,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/genetally/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed by Python code."""
     if path.startswith("file:"):
