@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 import numpy as np
 
-from genetally.operators import annotation, de, design, embedding, genesets, gsea, matrix, normalise
+from genetally.operators import annotation, clustering, de, design, embedding, genesets, gsea, matrix, normalise
 from genetally.plans import counts as count_jobs
 from genetally.session import work_dir
 from genetally.sources.tables import Tables
@@ -229,6 +229,15 @@ def top_genes_heatmap(spark: SparkSession, folder: str, n: int = TOP_GENES,
                     F.least(F.lit(254), F.floor((F.col("z") + 2.0) / 4.0 * 254).cast("int") + 1).alias("colour_bin")))
 
 
+def heatmap_clustering(spark: SparkSession, folder: str, n: int = TOP_GENES) -> DataFrame:
+    """Similarity order and trees of the n best strict hits of every comparison, and of its samples."""
+    m = _model(spark, folder)
+    hits = m.results.where((F.col("padj") < STRICT_PADJ) & (F.abs("log2_fold_change") > STRICT_LFC))
+    w = Window.partitionBy("comparison_id").orderBy("padj", "gene_id")
+    top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return clustering.heatmap_trees(m.vst.withColumnRenamed("scope", "comparison_id"), top)
+
+
 # ---- embeddings -------------------------------------------------------------------------
 
 def _gram_of(values: DataFrame):
