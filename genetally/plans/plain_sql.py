@@ -470,6 +470,35 @@ FROM per_seq p JOIN total t USING (sample_id, mate) JOIN spread s USING (seq)
 WHERE 1000 * p.n_reads > t.n
 """
 
+READ_QUALITY_REPORT = f"""
+WITH {_READS},
+passing AS MATERIALIZED (SELECT sample_id, mate, seq, qual FROM decided WHERE reason = 'ok'),
+bases AS (
+  SELECT sample_id, mate, generate_subscripts(split(qual, ''), 1) AS position,
+         ascii(unnest(split(qual, ''))) - 33 AS q, unnest(split(seq, '')) AS b
+  FROM passing),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sample_id, mate, position ORDER BY q) AS r,
+                  count(*) OVER (PARTITION BY sample_id, mate, position) AS n FROM bases),
+positions AS (
+  SELECT sample_id, mate, position, max(q) FILTER (WHERE r = (n + 1) // 2) AS median, max(q) FILTER (WHERE r = (n + 3) // 4) AS quartile,
+         100.0 * count(*) FILTER (WHERE b = 'N') / count(*) AS n_pct,
+         coalesce(100.0 * greatest(abs(count(*) FILTER (WHERE b = 'A') - count(*) FILTER (WHERE b = 'T')),
+                                   abs(count(*) FILTER (WHERE b = 'G') - count(*) FILTER (WHERE b = 'C')))
+                  / nullif(count(*) FILTER (WHERE b IN ('A', 'C', 'G', 'T')), 0), 0) AS balance
+  FROM ranked GROUP BY ALL),
+copies AS (SELECT sample_id, mate, seq, count(*) AS n FROM passing GROUP BY ALL),
+checks AS (
+  SELECT sample_id, mate, 'median_quality' AS check_name, CAST(min(median) AS DOUBLE) AS value, -25.0 AS warn, -20.0 AS fail FROM positions GROUP BY ALL
+  UNION ALL SELECT sample_id, mate, 'quartile_quality', min(quartile), -10, -5 FROM positions GROUP BY ALL
+  UNION ALL SELECT sample_id, mate, 'base_balance', max(balance), 10, 20 FROM positions GROUP BY ALL
+  UNION ALL SELECT sample_id, mate, 'n_content', max(n_pct), 5, 20 FROM positions GROUP BY ALL
+  UNION ALL SELECT sample_id, mate, 'unique_reads', 100.0 * count(*) / sum(n), -70, -50 FROM copies GROUP BY ALL
+  UNION ALL SELECT sample_id, mate, 'frequent_sequence', 100.0 * max(n) / sum(n), 0.1, 1 FROM copies GROUP BY ALL)
+SELECT sample_id, mate, check_name, value,
+       CASE WHEN value * sign(fail) > fail THEN 'fail' WHEN value * sign(warn) > warn THEN 'warn' ELSE 'pass' END AS status
+FROM checks
+"""
+
 FASTQ_PAIR_CHECK = f"""
 WITH {_READS},
 m1 AS (SELECT DISTINCT sample_id, rec_no, split_part(h.header, ' ', 1) AS name

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from genetally.operators import (alignments as aln, annotation, design, genesets, normalise, qclogs,
-                                 reads, transcripts)
+                                 read_quality, reads, transcripts)
 from genetally.plans import counts as count_jobs
-from genetally.session import work_dir
+from genetally.session import stored, work_dir
 from genetally.sources import sinks
 from genetally.sources.tables import Tables
 
@@ -161,10 +161,24 @@ def per_cycle_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_quality_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quality percentiles per sample, mate and read position."""
+    """Quality percentiles per sample, mate and read position."""
     return reads.quality_quantiles(Tables(spark, folder).fastq_records)
 
 
+def read_quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Six read-quality checks per filtered read file, each passed, warned about or failed.
+
+    Writes the figures per read position behind the checks.
+    """
+    decided = reads.quality_decisions(Tables(spark, folder).fastq_records, keep_sequences=True)
+    passing = stored(decided.where(F.col("passed") & F.col("sample_id").isNotNull()).select("sample_id", "mate", "seq", "qual"), "passing_reads")
+    positions = (read_quality.position_qualities(passing, {"median_quality": 50, "quartile_quality": 25})
+                 .join(read_quality.position_bases(passing), read_quality.POSITION))
+    path = f"{_out(spark, out_dir, 'read_quality')}/positions"
+    positions.write.mode("overwrite").parquet(path)
+    return read_quality.quality_checks(spark.read.schema(positions.schema).parquet(path), passing)
+
+
 def gc_content(spark: SparkSession, folder: str) -> DataFrame:
     """Per-read GC percentage histogram per sample and mate."""
     return reads.gc_content(Tables(spark, folder).fastq_records)

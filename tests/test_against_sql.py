@@ -41,6 +41,7 @@ CASES = {
     "gc_content": (steps.gc_content, plain_sql.GC_CONTENT),
     "duplication_level": (steps.duplication_level, plain_sql.DUPLICATION_LEVEL),
     "frequent_sequences": (steps.frequent_sequences, plain_sql.FREQUENT_SEQUENCES),
+    "read_quality_report": (steps.read_quality_report, plain_sql.READ_QUALITY_REPORT),
     "fastq_pair_check": (steps.fastq_pair_check, plain_sql.FASTQ_PAIR_CHECK),
     "qc_log_table": (steps.qc_log_table, plain_sql.QC_LOG_TABLE),
     "qc_value_parse": (steps.qc_value_parse, plain_sql.QC_VALUE_PARSE),
