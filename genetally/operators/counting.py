@@ -154,9 +154,19 @@ def _gene_key_table(gene_features: DataFrame, feature_type: str = "exon",
     return ex.select("gene_id").distinct().withColumn("gene_key", F.xxhash64("gene_id"))
 
 
+def assignment_counts(assignments: DataFrame) -> DataFrame:
+    """Records per sample, status and gene (``n_records``), which gives the counts and the summary without a row per read."""
+    gene = "gene_id" if "gene_id" in assignments.columns else "gene_key"
+    return assignments.groupBy("sample_id", "status", gene).agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def _n_records(assignments: DataFrame) -> F.Column:
+    return F.col("n_records") if "n_records" in assignments.columns else F.lit(1)
+
+
 def assigned_counts(assignments: DataFrame, gene_features: DataFrame | None = None,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS, n_genes: int | None = None) -> DataFrame:
-    """Non-zero read counts per (gene_id, sample_id) from record assignments.
+    """Non-zero read counts per (gene_id, sample_id) from record assignments or their counts.
 
     Counts are summed per gene key first (map-side partial sums), then the small
     result is joined to the annotation's gene ids (broadcast behind a row check;
@@ -164,10 +174,10 @@ def assigned_counts(assignments: DataFrame, gene_features: DataFrame | None = No
     """
     assigned = assignments.where(F.col("status") == "assigned")
     if "gene_id" in assignments.columns:
-        return assigned.groupBy("gene_id", "sample_id").agg(F.count(F.lit(1)).alias("read_count"))
+        return assigned.groupBy("gene_id", "sample_id").agg(F.sum(_n_records(assignments)).alias("read_count"))
     if gene_features is None:
         raise ValueError("gene_features is needed to restore gene ids from gene keys")
-    per_key = assigned.groupBy("gene_key", "sample_id").agg(F.count(F.lit(1)).alias("read_count"))
+    per_key = assigned.groupBy("gene_key", "sample_id").agg(F.sum(_n_records(assignments)).alias("read_count"))
     keys = maybe_broadcast(_gene_key_table(gene_features), broadcast_rows, rows=n_genes)
     return per_key.join(keys, "gene_key").select("gene_id", "sample_id", "read_count")
 
@@ -175,7 +185,7 @@ def assigned_counts(assignments: DataFrame, gene_features: DataFrame | None = No
 def assignment_summary(assignments: DataFrame) -> DataFrame:
     """Per sample, records of each of the five statuses (zeros included)."""
     per = assignments.groupBy("sample_id").agg(
-        *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
+        *[F.sum(F.when(F.col("status") == s, _n_records(assignments)).otherwise(0)).alias(s) for s in STATUSES])
     stack = ", ".join(f"'{s}', `{s}`" for s in STATUSES)
     return per.select("sample_id", F.expr(f"stack({len(STATUSES)}, {stack}) AS (status, n_records)"))
 

@@ -14,8 +14,7 @@ from genetally.sources.tables import Tables
 
 @dataclass
 class CountResult:
-    """Outputs of one counting pass, sharing one record-assignment table."""
-    assignments: DataFrame
+    """Outputs of one counting pass."""
     summary: DataFrame
     samples: list[str]
     genes: DataFrame
@@ -28,8 +27,8 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     """Assign every alignment record and build the zero-filled count matrix.
 
     The sample list comes from a one-column distinct over the alignment files. When
-    ``persist_dir`` is given all record assignments are written there once and read
-    back, so counts and the assignment summary share one pass over the alignments;
+    ``persist_dir`` is given the records per sample, status and gene are written there once and
+    read back, so counts and the assignment summary share one pass over the alignments;
     otherwise counts are built from countable records only (a smaller shuffle) and
     the summary stays a lazy plan of its own.
     """
@@ -37,8 +36,8 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     full = counting.record_assignments(tables.alignments, tables.gene_features, stranded=stranded,
                                        exon_stats=stats)
     if persist_dir:
-        full.write.mode("overwrite").parquet(f"{persist_dir}/record_assignments")
-        full = tables.spark.read.parquet(f"{persist_dir}/record_assignments")
+        counting.assignment_counts(full).write.mode("overwrite").parquet(f"{persist_dir}/assignment_counts")
+        full = tables.spark.read.parquet(f"{persist_dir}/assignment_counts")
         countable = full
     else:
         countable = counting.record_assignments(tables.alignments, tables.gene_features,
@@ -56,7 +55,7 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
     gene_ids = annotation.gene_exons(tables.gene_features).select("gene_id").distinct()
     long = counting.counts_filled(counts, gene_ids, samples)
     kept = counting.counts_filled(counts, gene_ids, samples, kept_only=True)
-    return CountResult(full, summary, samples, genes, wide, long, kept)
+    return CountResult(summary, samples, genes, wide, long, kept)
 
 
 def write_raw_matrix(result: CountResult, out: str) -> None:
@@ -73,7 +72,7 @@ def gene_feature_counts(spark: SparkSession, folder: str, out_dir: str | None =
     """Raw read counts per gene and sample by exon overlap, zeros included.
 
     Writes the wide raw matrix and the per-sample assignment summary beside it; the
-    record assignments are computed once and shared by both.
+    records are assigned once for both.
     """
     out = out_dir or work_dir(spark, "gene_counts")
     result = count_reads(Tables(spark, folder), persist_dir=f"{out}/counting")
