@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from genetally.functions import names
 from genetally.functions.cigar import aligned_blocks
-from genetally.operators import annotation
+from genetally.operators import annotation, matrix
 from genetally.operators.alignments import (FIRST, PAIRED, RECORD_COLUMNS, REVERSE, SECOND,
                                             SECONDARY, UNMAPPED, has_bit)
 from genetally.operators.sizing import DEFAULT_BROADCAST_ROWS, maybe_broadcast
@@ -200,13 +200,13 @@ def sample_list(samples: DataFrame) -> list[str]:
     return [r[0] for r in samples.select("sample_id").distinct().orderBy("sample_id").collect()]
 
 
-def counts_wide(counts: DataFrame, genes: DataFrame, samples: list[str]) -> DataFrame:
+def counts_wide(counts: DataFrame, genes: DataFrame, samples: list[str], n_genes: int | None = None) -> DataFrame:
     """Wide matrix: ``genes`` columns then one count column per sample, zeros filled.
 
-    The pivot names its sample values explicitly (no extra job, fixed column order);
-    genes without any assigned read come from the left join.
+    The pivot names its sample values explicitly (fixed column order); genes without any
+    assigned read come from the left join. ``n_genes`` passes the gene count when it is known.
     """
-    pivoted = counts.groupBy("gene_id").pivot("sample_id", samples).agg(F.first("read_count"))
+    pivoted = matrix.to_wide(counts, ["gene_id"], "sample_id", "read_count", samples, n_rows=n_genes)
     wide = genes.join(pivoted, "gene_id", "left")
     return wide.select(*genes.columns,
                        *[F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("bigint").alias(s) for s in samples])

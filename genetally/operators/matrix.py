@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 
+TASK_CELLS = 1 << 21  # cells of a wide matrix that one task builds
+
+
 def row_total(samples: list[str]) -> F.Column:
     """Sum of the sample columns of a wide matrix row."""
     if not samples:
@@ -61,7 +65,15 @@ def fpkm(long: DataFrame, lengths: DataFrame, lib_sizes: DataFrame) -> DataFrame
 
 
 def to_wide(long: DataFrame, keys: list[str], sample_col: str, value: str,
-            samples: list[str], suffix: str = "") -> DataFrame:
-    """Pivot a long matrix to one column per sample, in the given sample order."""
-    pivoted = long.groupBy(*keys).pivot(sample_col, samples).agg(F.first(value))
+            samples: list[str], suffix: str = "", n_rows: int | None = None) -> DataFrame:
+    """Pivot a long matrix to one column per sample, in the given sample order.
+
+    A gene's values meet in one task before they are pivoted, so its wide row is built once, and
+    tasks are as many as the matrix needs: their memory grows neither with genes nor samples.
+    ``n_rows`` passes the number of wide rows (or a bound) when it is known; otherwise they are counted.
+    """
+    if n_rows is None:
+        n_rows = long.select(*keys).distinct().count()
+    tasks = max(1, ceil(n_rows * len(samples) / TASK_CELLS))
+    pivoted = long.repartition(tasks, *keys).groupBy(*keys).pivot(sample_col, samples).agg(F.first(value))
     return pivoted.select(*keys, *[F.col(f"`{s}`").alias(f"{s}{suffix}") for s in samples])

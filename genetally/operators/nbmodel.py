@@ -9,11 +9,13 @@ gene rows to these kernels with ``mapInPandas``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 MIN_DISP = 1e-8
 _LOG_GRID = np.linspace(math.log(MIN_DISP), math.log(10.0), 61)
+_BLOCK = 1 << 18  # numbers of an intermediate array: genes are fitted in blocks, so memory doesn't grow with genes x samples
 
 # Lanczos approximation of log-gamma (g = 7, 9 coefficients), as published with the
 # method; relative error about 1e-15 for positive arguments.
@@ -23,6 +25,12 @@ _LANCZOS = (0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.323
             9.9843695780195716e-6, 1.5056327351493116e-7)
 
 
+def gene_blocks(genes: int, width: int) -> Iterator[slice]:
+    """Runs of genes (one at least) whose arrays of ``width`` numbers per gene stay small."""
+    step = max(1, _BLOCK // max(1, width))
+    return (slice(at, at + step) for at in range(0, genes, step))
+
+
 def lgamma(x: np.ndarray) -> np.ndarray:
     """Vectorised log-gamma for positive arguments (reflection below 0.5)."""
     x = np.asarray(x, dtype=float)
@@ -97,6 +105,13 @@ def _profile(y, mu, groups, n_groups, prior_mean=None, prior_var=None, grid=_LOG
 
 def maximise_log_alpha(y, mu, groups, n_groups, prior_mean=None, prior_var=None) -> np.ndarray:
     """Grid search then a fine local grid for the maximiser of the (penalised) profile."""
+    best = np.empty(len(y))
+    for some in gene_blocks(len(y), _LOG_GRID.size * y.shape[1]):
+        best[some] = _maximise(y[some], mu[some], groups, n_groups, None if prior_mean is None else prior_mean[some], prior_var)
+    return best
+
+
+def _maximise(y, mu, groups, n_groups, prior_mean, prior_var) -> np.ndarray:
     obj = _profile(y, mu, groups, n_groups, prior_mean, prior_var)
     best = _LOG_GRID[np.argmax(obj, axis=1)]
     step = _LOG_GRID[1] - _LOG_GRID[0]
@@ -181,9 +196,17 @@ def irls_glm(y: np.ndarray, s: np.ndarray, X: np.ndarray, alpha: np.ndarray, fac
     ``factors`` as in :func:`with_silent_levels`; by default every column is a factor of two levels.
     Returns (beta: genes x p natural-log coefficients, se: genes x p).
     """
-    G, n = y.shape
     p = X.shape[1]
-    y = with_silent_levels(y, s, X, [[k] for k in range(1, p)] if factors is None else factors)
+    factors = [[k] for k in range(1, p)] if factors is None else factors
+    beta, se = np.empty((len(y), p)), np.empty((len(y), p))
+    for some in gene_blocks(len(y), max(p * p, y.shape[1])):
+        beta[some], se[some] = _irls(y[some], s[some], X, alpha[some], factors, iterations)
+    return beta, se
+
+
+def _irls(y, s, X, alpha, factors, iterations):
+    G, p = len(y), X.shape[1]
+    y = with_silent_levels(y, s, X, factors)
     beta = np.zeros((G, p))
     beta[:, 0] = np.log(np.maximum((y / s).mean(axis=1), 1e-8))
     off = np.log(s)
