@@ -61,10 +61,10 @@ def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | No
 def write_raw_matrix(result: CountResult, out: str) -> None:
     """Raw count matrix (gene id, exon lists, length, one column per sample) and the assignment summary.
 
-    Both are small (genes x samples, samples x statuses) and written as one
-    tab-separated file each.
+    Both are tab-separated. The matrix is written by the tasks that build it, so a large
+    one is a folder of several files, each with the header line.
     """
-    sinks.write_tsv(result.wide.coalesce(1), f"{out}/raw_counts")
+    sinks.write_tsv(result.wide, f"{out}/raw_counts")
     sinks.write_tsv(result.summary.orderBy("sample_id", "status").coalesce(1), f"{out}/raw_counts_summary")
 
 
@@ -111,8 +111,7 @@ def published_counts(tables: Tables, result: CountResult, organism: str = annota
 
 def write_published(published: DataFrame, samples: list[str], path: str) -> None:
     """Wide published table: gene id, gene name, then one count column per sample."""
-    wide = published.groupBy("gene_id", "gene_name").pivot("sample_id", samples).agg(F.first("read_count"))
-    sinks.write_tsv(wide.coalesce(1), path)
+    sinks.write_tsv(matrix.to_wide(published, ["gene_id", "gene_name"], "sample_id", "read_count", samples), path)
 
 
 def count_postprocess(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -145,8 +144,7 @@ def tpm_matrix(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     tpm = tpm_table(t, result)
     sinks.write_parquet(tpm, f"{out}/long")
     tpm = spark.read.parquet(f"{out}/long")
-    wide = tpm.groupBy("gene_id").pivot("sample_id", result.samples).agg(F.first("tpm"))
-    sinks.write_tsv(wide.coalesce(1), f"{out}/TPM")
+    sinks.write_tsv(matrix.to_wide(tpm, ["gene_id"], "sample_id", "tpm", result.samples), f"{out}/TPM")
     return tpm
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from genetally.operators import alignments as aln, annotation, design, qclogs, reads
+from genetally.operators import alignments as aln, annotation, design, matrix, qclogs, reads
 from genetally.plans import counts as count_jobs
 from genetally.plans import steps
 from genetally.session import work_dir
@@ -99,9 +99,8 @@ def full_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
     _, result, decisions = run_counts(t, out)
     tpm = count_jobs.tpm_table(t, result)
     sinks.write_parquet(tpm, f"{out}/tpm_long")
-    tpm_wide = spark.read.parquet(f"{out}/tpm_long").groupBy("gene_id").pivot(
-        "sample_id", result.samples).agg(F.first("tpm"))
-    sinks.write_tsv(tpm_wide.coalesce(1), f"{out}/TPM")
+    tpm_wide = matrix.to_wide(spark.read.parquet(f"{out}/tpm_long"), ["gene_id"], "sample_id", "tpm", result.samples)
+    sinks.write_tsv(tpm_wide, f"{out}/TPM")
     steps.fpkm_merge_transcripts(spark, t.folder, out_dir=f"{out}/fpkm_transcripts")
     steps.fpkm_merge_genes(spark, t.folder, out_dir=f"{out}/fpkm_genes")
     sinks.write_tsv(qclogs.qc_table(t.qc_logs).orderBy("sample_name").coalesce(1), f"{out}/qc_table")

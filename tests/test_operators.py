@@ -8,7 +8,8 @@ import random
 import numpy as np
 from pyspark.sql import Window, functions as F
 
-from genetally.operators import alignments, counting, de, gsea, normalise, qclogs
+from genetally.operators import alignments, counting, de, gsea, matrix, normalise, qclogs
+from genetally.plans.counts import CountResult, write_published, write_raw_matrix
 
 RECORD_SCHEMA = "bam_path string, qname string, flag int, rname string, pos bigint, mapq int, cigar string, nh int"
 FEATURE_SCHEMA = ("seqname string, source string, feature string, start bigint, end bigint, score string, "
@@ -201,3 +202,17 @@ def test_junction_reads_count_introns_of_unique_spliced_reads(spark):
     known = spark.createDataFrame([("chr1", 110, 199)], "seqname string, intron_start bigint, intron_end bigint")
     got = sorted(tuple(r) for r in alignments.junction_reads(alns, known).collect())
     assert got == [("s1", "chr1", 110, 199, 2, True), ("s1", "chr1", 205, 214, 1, False)]
+
+
+def test_large_raw_matrix_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matrix, "TASK_CELLS", 10)
+    genes = spark.createDataFrame([(f"g{n:02}", n) for n in range(40)], "gene_id string, length int")
+    long = spark.createDataFrame([(f"g{n:02}", s, n) for n in range(40) for s in ("a", "b")], "gene_id string, sample_id string, read_count long")
+    summary = spark.createDataFrame([("a", "assigned", 1)], "sample_id string, status string, n_records long")
+    wide = counting.counts_wide(long, genes, ["a", "b"], n_genes=40).repartition(4)
+    write_raw_matrix(CountResult(summary, ["a", "b"], genes, wide, long, long), str(tmp_path))
+    write_published(long.withColumn("gene_name", F.when(F.col("gene_id") > "g20", "name")), ["a", "b"], f"{tmp_path}/counts")
+    for table in ("raw_counts", "counts"):
+        assert len(list((tmp_path / table).glob("part-*"))) > 1
+        rows = spark.read.csv(str(tmp_path / table), sep="\t", header=True).select("gene_id", "a", "b").collect()
+        assert sorted(map(tuple, rows)) == [(f"g{n:02}", str(n), str(n)) for n in range(40)]
