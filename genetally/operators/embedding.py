@@ -3,7 +3,7 @@
 Principal components come from block power iteration over the distributed gene rows.
 Nearest samples and the UMAP layout use the sample x sample Gram matrix of
 gene-centred values, G = X'X: each task multiplies its block of gene rows in numpy
-(``mapInPandas``) and emits a partial n x n matrix per scope; Spark sums the partials.
+(``mapInPandas``) and emits a partial n x n matrix per scope, some rows at a time; Spark sums the partials.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from genetally.operators.nbmodel import gene_blocks as blocks
 from genetally.session import ship_package
 
 DEFAULT_NEIGHBOURS = 15
@@ -39,11 +40,11 @@ def _partial_gram(batches):
     for pdf in batches:
         for scope, block in pdf.groupby("scope", sort=False):
             X = np.stack(block["x"].to_numpy()).astype(float)
-            G = X.T @ X
-            n = G.shape[0]
-            ii, jj = np.meshgrid(np.arange(n), np.arange(n), indexing="ij")
-            yield pd.DataFrame({"scope": scope, "i": ii.ravel().astype("int32"),
-                                "j": jj.ravel().astype("int32"), "g": G.ravel()})
+            n = X.shape[1]
+            for some in blocks(n, n):  # a few rows of the matrix at a time: the whole one grows with the square of the samples
+                G = X[:, some].T @ X
+                i, j = np.indices(G.shape, dtype="int32").reshape(2, -1)
+                yield pd.DataFrame({"scope": scope, "i": i + np.int32(some.start), "j": j, "g": G.ravel()})
 
 
 def gram(vectors: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Window, functions as F
 
-from genetally.operators import alignments, counting, de, gsea, matrix, normalise, qclogs
+from genetally.operators import alignments, counting, de, embedding, gsea, matrix, normalise, qclogs
 from genetally.plans.counts import CountResult, write_published, write_raw_matrix
 
 RECORD_SCHEMA = "bam_path string, qname string, flag int, rname string, pos bigint, mapq int, cigar string, nh int"
@@ -216,3 +217,13 @@ def test_large_raw_matrix_is_written_by_several_tasks(spark, tmp_path, monkeypat
         assert len(list((tmp_path / table).glob("part-*"))) > 1
         rows = spark.read.csv(str(tmp_path / table), sep="\t", header=True).select("gene_id", "a", "b").collect()
         assert sorted(map(tuple, rows)) == [(f"g{n:02}", str(n), str(n)) for n in range(40)]
+
+
+def test_gram_matrix_comes_in_small_parts():
+    X = np.random.default_rng(1).normal(size=(3, 900))
+    parts = list(embedding._partial_gram([pd.DataFrame({"scope": "all", "x": list(X)})]))
+    assert max(map(len, parts)) <= 1 << 18
+    whole = pd.concat(parts)
+    G = np.full((900, 900), np.nan)
+    G[whole["i"], whole["j"]] = whole["g"]
+    assert len(whole) == G.size and np.allclose(G, X.T @ X)
