@@ -8,11 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from genetally.llm import (decontamination, language_id, masked_scoring, near_duplicates, secrets, site_lines,
                            spot_signatures, token_files, toxicity, tree_bpe)
+from genetally.llm.words import WHITE_SPACE, word_hashes
 
 WORDS = "the of and river stone cloud paper green quiet window north signal copper garden winter engine".split()
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -228,6 +230,19 @@ def test_masked_scores_prefer_the_learned_order(spark):
     assert scores[0].per_token > scores[90].per_token and (scores[91].n_tokens, scores[91].per_token) == (0, None)
 
 
+def test_probabilities_of_all_words_sum_to_one(spark, monkeypatch):
+    monkeypatch.setattr(masked_scoring, "KNOWN", 100)  # so that some counts go with the tasks and others are joined
+    words = [f"w{n}" for n in range(400)]
+    data = spark.createDataFrame([(n, " ".join([w] * (1 + n % 9))) for n, w in enumerate(words)], "doc_id long, text string")
+    model = masked_scoring.train(data)
+    others = [f"x{n}" for n in range(2000)]
+    buckets = word_hashes(pa.array(others), WHITE_SPACE)[0] % np.uint64(masked_scoring.BUCKETS)
+    unknown = [others[at] for at in np.unique(buckets, return_index=True)[1]]
+    single = spark.createDataFrame(list(enumerate(words + unknown)), "doc_id long, text string")
+    scores = [r.log_likelihood for r in masked_scoring.pseudo_likelihood(single, *model).collect()]
+    assert len(unknown) == masked_scoring.BUCKETS and np.isclose(np.exp(scores).sum(), 1, rtol=1e-4)
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     weights = masked_scoring.initial_weights(np.ones(masked_scoring.CLASSES)).astype(np.float64)
