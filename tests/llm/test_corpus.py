@@ -137,6 +137,19 @@ def test_tree_encoding_equals_the_whole_text(vocabularies):
         assert tree.decode(ids).decode() == text
 
 
+def test_words_share_the_ids_of_their_parts(vocabularies):
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(vocabularies, "word_bpe_49k.json"), random.Random(2)
+    whole, words = Tokenizer.from_file(path), token_files.WordTokenizer(path)
+    words.encode("Stone stone, (stone) STONE.")
+    assert sorted(words.parts) == ["(", ")", ",", ".", "stone"]
+    parts = ["Stone", "tion", " ", "\n", ",", "...", "'s", "12", "é", "ÿ", "İ", "日本", "\t", "-", "<|endoftext|>", "́"]
+    for _ in range(2000):
+        text = "".join(rng.choices(rng.sample(parts, 5), k=rng.randrange(40)))
+        assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_token_files_hold_every_document(spark, documents, texts, vocabularies, tmp_path):
     from tokenizers import Tokenizer
 
