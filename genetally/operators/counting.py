@@ -10,14 +10,15 @@ Plan, for alignment tables far larger than the annotation:
    where AQE splits skewed bins (chrM).
 3. One aggregation keyed by the full record both removes identical repeated rows
    and decides each record's hit set (min and max gene id suffice to tell none,
-   one or several genes). Partial aggregation collapses blocks and repeats of a
-   record before the shuffle.
+   one or several genes). Records are dealt out by that key first, to as many tasks
+   as their number needs, so a task's memory doesn't grow with the reads.
 4. Assigned records are counted per (gene, sample) with map-side partial sums, so
    genes holding a large share of the reads do not create a hot task.
 """
 
 from __future__ import annotations
 
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -32,6 +33,9 @@ from genetally.operators.sizing import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 # Width of the genome bins of the overlap join (bases). Reads span one or two bins.
 BIN_WIDTH = 4096
 
+# Alignment records that one task holds while it decides on them.
+TASK_RECORDS = 1 << 18
+
 STATUSES = ("assigned", "ambiguous", "no_features", "multi_mapping", "unmapped")
 
 
@@ -99,7 +103,8 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     recs = alignments.select(*RECORD_COLUMNS)
     if countable_only:
         recs = recs.where(countable)
-    recs = recs.withColumn(
+    tasks = max(alignments.sparkSession.sparkContext.defaultParallelism, ceil(alignments.count() / TASK_RECORDS))
+    recs = recs.repartition(tasks, *RECORD_COLUMNS).withColumn(
         "blocks", F.when(countable, aligned_blocks()).otherwise(
             F.array().cast("array<struct<block_start:bigint,block_end:bigint>>")))
     if stranded == "reverse" or with_strand:

@@ -76,6 +76,15 @@ def test_binned_overlap_counts_equal_brute_force(spark):
     assert got == _brute_force_counts(reads, exons)
 
 
+def test_tasks_decide_on_a_bounded_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(counting, "TASK_RECORDS", 100)
+    feats = spark.createDataFrame([_exon("chr1", 1, 5000, "G1")], FEATURE_SCHEMA)
+    alns = spark.createDataFrame([("b/s1.sorted.bam", f"q{i}", 0, "chr1", 1 + i, 60, "50M", 1) for i in range(2000)], RECORD_SCHEMA)
+    held = counting.record_assignments(alns, feats).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 2000
+    assert max(r["count"] for r in held) < 200
+
+
 def test_bh_adjust_matches_definition(spark):
     rng = np.random.default_rng(3)
     p = np.concatenate([rng.uniform(size=200), rng.uniform(0, 1e-4, size=20)])
