@@ -25,10 +25,13 @@ class Checked:
 
 
 def _set_apart(parsed: DataFrame, columns: list[str], out: str) -> Checked:
-    """Write ``parsed`` (columns, file_path, line, malformed) once and return its two parts."""
+    """Write ``parsed`` (columns, file_path, line, malformed) once and return its two parts.
+
+    One folder holds both, as a folder for each would have every task sort its lines.
+    """
     line = F.when(F.col("malformed"), F.col("line")).alias("line")
     apart = parsed.select(*columns, F.col("file_path").alias("_file"), line, "malformed")
-    apart.write.partitionBy("malformed").parquet(out)
+    apart.write.parquet(out)
     back = parsed.sparkSession.read.schema(apart.schema).parquet(out)
     return Checked(back.where(~F.col("malformed")).select(*columns),
                    back.where("malformed").select(F.col("_file").alias("file_path"), "line"))

@@ -59,3 +59,11 @@ def test_counting_from_raw_files_names_genes_of_the_organism(spark, tmp_path):
     kept = spark.read.parquet(str(tmp_path / "out" / "malformed_lines"))
     assert {(r.table, r.line.split("\t")[0]) for r in kept.collect()} == {("alignments", "q2"), ("gene_features", "chr1"), ("fastq_records", "bad")}
     assert spark.read.parquet(str(tmp_path / "out" / "samples_without_reads")).first().sample_id == "s2"
+
+
+def test_lines_are_written_as_they_are_read(spark, tmp_path):
+    """A folder for each kind would have every task hold and sort the lines of its part."""
+    (tmp_path / "s1.sam").write_text("\t".join(["q1", "0", "chr1", "7", "60", "5M", "*", "0", "0", "*", "*"]) + "\nbroken\n")
+    found = checked.read_sam(spark, str(tmp_path / "s1.sam"), str(tmp_path / "parsed"))
+    assert [r.qname for r in found.rows.collect()] == ["q1"] and [r.line for r in found.malformed.collect()] == ["broken"]
+    assert not [path for path in (tmp_path / "parsed").iterdir() if path.is_dir()]
