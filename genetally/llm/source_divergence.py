@@ -1,8 +1,7 @@
 """How the wording of sources of one language differs, from exact term counts.
 
-Texts are cut into chunks at white space. Documents are reduced to counts of chunks, every
-distinct chunk is cut into terms once, and the terms are joined back to the counts. What the
-corpus repeats is thus never tokenized again.
+Blocks of text are reduced to the counts of their terms, by language and source, where they
+are read. Only these counts are shuffled, once.
 """
 
 from __future__ import annotations
@@ -18,10 +17,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from genetally.llm.storage import documents_of, stored
-from genetally.llm.words import slices
+from genetally.llm.words import slices, spaced
 from genetally.session import ship_package
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+NOT_LETTER = np.zeros(256, dtype=bool)  # bytes that part terms, once A-Z are lower-cased
+NOT_LETTER[0x00:0x61] = NOT_LETTER[0x7B:0x80] = True
 LEAST_DOCUMENTS = 30   # of a language that must hold a term
 PRIOR = 5              # added to every count
 SCALE = 1_000_000_000  # shares are whole billionths
@@ -45,42 +45,43 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _chunk_counts(least: int):
-    """Per language of a block of text: each chunk with its documents, and its occurrences by source.
-
-    ``ids`` names the documents of chunks that fewer than ``least`` of the block's hold.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            pieces = pc.ascii_split_whitespace(block.column("text").cast(pa.large_string()))
-            langs, sources, chunks = (column.dictionary_encode() for column in (block.column("lang"), block.column("source"), pieces.flatten()))
-            if not len(chunks):
-                continue
-            dictionary, known, places = chunks.dictionary, len(chunks.dictionary), len(sources.dictionary)
-            lang, source = (np.asarray(codes.indices, dtype=np.int64) for codes in (langs, sources))
-            # One entry for each document and chunk, in the order of language, chunk and source.
-            pairs = np.repeat(np.arange(block.num_rows) * known, np.diff(np.asarray(pieces.offsets)))
-            pairs += np.asarray(chunks.indices)
-            del pieces, chunks  # the largest arrays, no longer needed
-            pairs, times = np.unique(pairs, return_counts=True)
-            row, chunk = pairs // known, pairs % known
-            key = (lang[row] * known + chunk) * places + source[row]
-            order = np.argsort(key, kind="stable")
-            row, key, times = row[order], key[order], times[order]
-            by_source = np.flatnonzero(np.diff(key, prepend=-1))
-            first = np.flatnonzero(np.diff(key // places, prepend=-1))
-            documents = np.diff(first, append=len(key))
-            few = documents < least
-            ids = np.asarray(block.column("id"))[row[np.repeat(few, documents)]]
-            lists = lambda bounds, values: pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
-            per_source = np.append(np.searchsorted(by_source, first), len(by_source))
-            found = pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(key[first] // places // known)), dictionary.take(pa.array(key[first] // places % known)).cast(pa.string()),
-                 pa.array(documents), lists(per_source, sources.dictionary.take(pa.array(key[by_source] % places))),
-                 lists(per_source, pa.array(np.add.reduceat(times, by_source))), lists(np.append(0, np.cumsum(documents * few)), pa.array(ids))],
-                names=["lang", "chunk", "documents", "sources", "occurrences", "ids"])
-            yield from (found.slice(at, _ROWS_AT_ONCE) for at in range(0, found.num_rows, _ROWS_AT_ONCE))
-    return run
+def _terms(texts: pa.Array) -> pa.Array:
+    """The terms of every text, with empty ones at edges."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    letters = pa.py_buffer(spaced(data.to_pybytes() if data else b"", NOT_LETTER))
+    return pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), offsets, letters, offset=texts.offset))
+
+
+def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per language of a block of text: each term with its documents, and its occurrences by source."""
+    for block in _blocks(batches):
+        pieces = _terms(block.column("text"))
+        langs, sources, terms = (column.dictionary_encode() for column in (block.column("lang"), block.column("source"), pieces.flatten()))
+        dictionary, known, places = terms.dictionary, max(1, len(terms.dictionary)), len(sources.dictionary)
+        lang, source = (np.asarray(codes.indices, dtype=np.int64) for codes in (langs, sources))
+        # One entry for each document and term, in the order of language, term and source.
+        pairs = np.repeat(np.arange(block.num_rows) * known, np.diff(np.asarray(pieces.offsets)))
+        pairs += np.asarray(terms.indices)
+        del pieces, terms  # the largest arrays, no longer needed
+        empty = pc.index(dictionary, pa.scalar("", dictionary.type)).as_py()
+        pairs, times = np.unique(pairs[pairs % known != empty], return_counts=True)
+        if not len(pairs):
+            continue
+        row, term = pairs // known, pairs % known
+        key = (lang[row] * known + term) * places + source[row]
+        order = np.argsort(key, kind="stable")
+        key, times = key[order], times[order]
+        by_source = np.flatnonzero(np.diff(key, prepend=-1))
+        first = np.flatnonzero(np.diff(key // places, prepend=-1))
+        lists = lambda bounds, values: pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
+        per_source = np.append(np.searchsorted(by_source, first), len(by_source))
+        found = pa.RecordBatch.from_arrays(
+            [langs.dictionary.take(pa.array(key[first] // places // known)), dictionary.take(pa.array(key[first] // places % known)).cast(pa.string()),
+             pa.array(np.diff(first, append=len(key))), lists(per_source, sources.dictionary.take(pa.array(key[by_source] % places))),
+             lists(per_source, pa.array(np.add.reduceat(times, by_source)))],
+            names=["lang", "term", "documents", "sources", "occurrences"])
+        yield from (found.slice(at, _ROWS_AT_ONCE) for at in range(0, found.num_rows, _ROWS_AT_ONCE))
 
 
 def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -91,26 +92,10 @@ def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
     ones too. Null texts, languages and sources count as empty. Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    docs = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")),
-                            F.monotonically_increasing_id().alias("id"))
-    chunks = stored(docs.mapInArrow(_chunk_counts(least_documents),
-                                    "lang string, chunk string, documents long, sources array<string>, occurrences array<long>, ids array<long>"), "chunks")
-    # Every distinct chunk once, with the languages that use it.
-    distinct = (chunks.groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
-                .groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("uses")))
-    lower = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = stored(distinct.select("chunk", "uses", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
-                   .select("chunk", "term", F.inline("uses")), "terms")
-    # A term's documents are at least those of its most frequent chunk and at most those of all its
-    # chunks together. Only where the limit lies between the two are single documents compared.
-    bounds = terms.groupBy("lang", "term").agg(F.max("documents").alias("low"), F.sum("documents").alias("high")).where(F.col("high") >= least_documents)
-    # Stored, so that the planner knows its size and sends a small table to the chunks instead of shuffling them.
-    doubtful = stored(terms.join(bounds.where(F.col("low") < least_documents), ["lang", "term"], "left_semi").select("lang", "chunk", "term").distinct(), "doubtful")
-    confirmed = (chunks.where(F.size("ids") > 0).select("lang", "chunk", "ids").join(doubtful, ["lang", "chunk"]).select("lang", "term", F.explode("ids").alias("id")).distinct()
-                 .groupBy("lang", "term").count().where(F.col("count") >= least_documents))
-    kept = bounds.where(F.col("low") >= least_documents).select("lang", "term").union(confirmed.select("lang", "term"))
-    live = stored(terms.select("lang", "chunk", "term").join(kept, ["lang", "term"]), "kept_terms")
-    return (chunks.select("lang", "chunk", "sources", "occurrences").join(live, ["lang", "chunk"])
+    docs = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    counts = docs.mapInArrow(_block_counts, "lang string, term string, documents long, sources array<string>, occurrences array<long>")
+    # A document lies in one block, so the blocks' numbers of documents add up. All that follows needs the rows of a term together, once.
+    return (counts.withColumn("documents", F.sum("documents").over(W.partitionBy("lang", "term"))).where(F.col("documents") >= least_documents)
             .select("lang", "term", F.inline(F.arrays_zip("sources", "occurrences")).alias("source", "n"))
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 

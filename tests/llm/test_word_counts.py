@@ -156,6 +156,11 @@ def test_source_comparison_equals_single_counts(documents, rows, least, top, mon
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == compared(rows, least, top)
 
 
+def test_term_counts_are_shuffled_once(documents, capsys):
+    source_divergence.term_counts(documents).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_empty_tables(documents):
     none = documents.where("false")
     assert licences.find_licences(none).count() == 0
