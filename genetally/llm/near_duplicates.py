@@ -206,6 +206,13 @@ def _central_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -
             .select("set_id", "central", "shingles", "central_shingles").mapInArrow(_compare_central(percent), "a long, b long"))
 
 
+def _meeting(paths: DataFrame) -> DataFrame:
+    """The rows of ``paths`` whose node other sets reach too, with the node's sets ``n`` and shingles ``weight``."""
+    paths = stored(paths, "paths")
+    nodes = paths.groupBy("path").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight")).where("n > 1")
+    return stored(paths.join(nodes, "path"), "meeting_sets")
+
+
 def _joined_nodes(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Descend all trees until every node is small or connected.
 
@@ -214,77 +221,57 @@ def _joined_nodes(docs: DataFrame, sets: DataFrame, size: int, percent: int) ->
     depth = FIRST_DEPTH + max(0, round(math.log(max(1, sets.count()) / FIRST_SETS, 5)))
     deepest, trees = depth + MORE_DEPTH, trees_for(depth, percent)
     columns = "path long, set_id long, n_shingles long"
-    paths = sets.mapInArrow(_descend(depth, range(trees)), columns)
-    links = groups = None
-    found = []
+    small = (F.col("n") <= NODE_SETS) & ((F.col("weight") <= NODE_SHINGLES) | (F.col("n") == 2))
+    meeting = _meeting(sets.mapInArrow(_descend(depth, range(trees)), columns))
+    pairs = stored(_central_pairs(meeting.where(~small).select("path", "set_id", "n"), sets), "central_pairs")
+    links = stored(_central_links(docs, pairs, size, percent), "central_links")
+    groups = stored(components(links), "central_groups")
+    rows = stored(_with_groups(meeting, groups), "grouped_sets")
+    settled, blocks = _settled_copies(docs, sets, rows, groups, links, trees, size, percent)
+    rows = _meeting(rows.join(settled, "set_id", "left_anti").select("path", "set_id", "n_shingles", "component"))
+    lists = None
     while True:
-        paths = stored(paths, "paths")
-        nodes = paths.groupBy("path").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight")).where("n > 1")
-        small = (F.col("n") <= NODE_SETS) & ((F.col("weight") <= NODE_SHINGLES) | (F.col("n") == 2))
-        members = paths.join(nodes.where(small).select("path"), "path")
-        found.append(members.groupBy("path").agg(F.sort_array(F.collect_list("set_id")).alias("members")).select("members"))
-        large = stored(nodes.where(~small).select("path", "n"), "large_nodes")
-        if links is None:
-            pairs = stored(_central_pairs(paths.join(large, "path").select("path", "set_id", "n"), sets), "central_pairs")
-            links = stored(_central_links(docs, pairs, size, percent), "central_links")
-            groups = stored(components(links), "central_groups")
-        rest = _with_groups(paths.join(large, "path"), groups)
-        apart = stored(rest.groupBy("path").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("path"), "unconnected_nodes")
-        if apart.isEmpty():
+        apart = (F.min("component") != F.max("component")).alias("apart")
+        found = (rows.where(small).groupBy("path").agg(F.sort_array(F.collect_list(F.struct("set_id", "component"))).alias("members"), apart)
+                 .where("apart").select("members"))
+        lists = lists.union(found) if lists else found
+        rest = rows.where(~small)
+        unconnected = stored(rest.groupBy("path").agg(apart).where("apart").select("path"), "unconnected_nodes")
+        if unconnected.isEmpty():
             break
-        rest = rest.join(apart, "path")
+        rest = stored(rest.join(unconnected, "path"), "large_rest")
         if depth >= deepest:
-            found.append(_blocks(stored(rest, "large_rest")))
+            blocks = blocks.union(_blocks(rest))
             break
         # Pairs part with every level, so the sets of large nodes also go down new trees.
         depth, before, trees = depth + 3, trees, trees_for(depth + 3, percent)
         further = (rest.select("path", "set_id").join(sets, "set_id").select("path", "set_id", "n_shingles", "tokens")
                    .mapInArrow(_descend(3), columns))
-        paths = further.union(sets.join(rest.select("set_id").distinct(), "set_id").mapInArrow(_descend(depth, range(before, trees)), columns))
-    lists = found[0]
-    for more in found[1:]:
-        lists = lists.union(more)
-    members = _with_groups(lists.distinct().select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id")), groups)
-    return _without_far_copies(docs, sets, members, groups, links, size, percent), links
-
-
-def _without_far_copies(docs: DataFrame, sets: DataFrame, members: DataFrame, groups: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``(node, set_id, component)`` that can still hold links between components.
-
-    Copies of a central set fill many nodes in which other sets aren't like any of them. The Jaccard
-    distance obeys the triangle inequality: with copies at most d from their central set, a set
-    further than 2d from it is further than d from each copy. So the other sets of a node are compared
-    with the central set of most copies there, and only sets near it have to meet copies. They
-    meet all of them once, in blocks, unless that takes more rows than the nodes have.
+        rows = _with_groups(_meeting(further.union(sets.join(rest.select("set_id").distinct(), "set_id").mapInArrow(_descend(depth, range(before, trees)), columns))), groups)
+    node = F.xxhash64("members").alias("node")
+    nodes = lists.distinct().select(node, F.explode("members").alias("x")).select("node", "x.set_id", "x.component")
+    dealt = _with_groups(blocks.distinct().select(node, F.explode("members").alias("set_id")), groups)
+    return nodes.union(dealt.select("node", "set_id", "component")), links
+
+
+def _settled_copies(docs: DataFrame, sets: DataFrame, rows: DataFrame, groups: DataFrame, links: DataFrame, trees: int,
+                    size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Copies of central sets that need no trees, ``(set_id)``, and lists of ``members`` in which they meet all sets that can be like them.
+
+    The Jaccard distance obeys the triangle inequality: with copies at most d from their central set, a
+    set further than 2d from it is further than d from each copy. So what shares a node with copies is
+    compared with their central set, and only sets near it meet the copies, once, in blocks. Where so many
+    are near that a copy would be in more blocks than trees, its copies stay in the trees.
     """
     central = links.select(F.col("b").alias("set_id"), F.col("b").alias("central")).distinct()
-    copies = links.select(F.col("a").alias("set_id"), F.col("b").alias("central")).join(central.select("set_id"), "set_id", "left_anti").union(central)
-    split = stored(members.join(copies, "set_id", "left").groupBy("node")
-                   .agg(F.sort_array(F.collect_list(F.struct("set_id", "component", "central"))).alias("members"), F.mode("central").alias("most"),
-                        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").drop("low", "high"), "split_nodes")
-    is_copy = lambda x: x["central"].eqNullSafe(F.col("most"))
-    joined = F.get(F.filter("members", is_copy), F.lit(0))["component"]
-    others = stored(split.where("most is not null").withColumn("joined", joined)
-                    .select("node", F.col("most").alias("central"), F.explode(F.filter("members", lambda x: x["component"] != F.col("joined"))["set_id"]).alias("set_id")), "others")
-    near = stored(_central_links(docs, others.select("set_id", "central").distinct(), size, 2 * percent - 100)
-                  .select(F.col("a").alias("set_id"), F.col("b").alias("central")), "near_central")
-    met = stored(others.join(near, ["set_id", "central"], "left_semi").select("node", "central").distinct(), "nodes_with_near_sets")
-
-    in_nodes = split.join(met.select("node"), "node").groupBy(F.col("most").alias("central")).agg(F.sum(F.size(F.filter("members", is_copy))).alias("rows"))
-    blocks = lambda count: F.ceil(2 * F.col(count) / NODE_SETS)
-    in_blocks = F.col("copies") * blocks("near") + F.col("near") * (blocks("near") + blocks("copies"))
-    at_once = stored(copies.groupBy("central").agg(F.count("*").alias("copies")).join(near.groupBy("central").agg(F.count("*").alias("near")), "central")
-                     .join(in_nodes, "central").where(in_blocks < F.col("rows")).select("central"), "compared_at_once")
-    whole = copies.union(near.select("set_id", "central")).join(at_once, "central").join(sets.select("set_id", "n_shingles"), "set_id")
-    dealt = _blocks(stored(_with_groups(whole.withColumnRenamed("central", "path"), groups), "copies_and_near_sets"))
-    dealt = _with_groups(dealt.select(F.xxhash64("members").alias("node"), F.explode("members").alias("set_id")), groups)
-
-    needed = met.join(at_once, "central", "left_anti").select("node", F.lit(True).alias("needed"))
-    rest = (split.join(needed, "node", "left")
-            .select(F.when(F.col("needed") | F.col("most").isNull(), F.col("members")).otherwise(F.filter("members", lambda x: ~is_copy(x))).alias("members"))
-            .where(F.size(F.array_distinct(F.col("members")["component"])) > 1).distinct())
-    return (rest.select(F.xxhash64("members").alias("node"), F.explode("members").alias("x")).select("node", "x.set_id", "x.component")
-            .union(dealt.select("node", "set_id", "component")))
+    copies = stored(links.select(F.col("a").alias("set_id"), F.col("b").alias("central")).join(central.select("set_id"), "set_id", "left_anti").union(central), "copies")
+    held = rows.join(copies, "set_id").select(F.col("path").alias("at"), "central", F.col("component").alias("joined")).distinct()
+    others = stored(rows.join(held, (F.col("path") == F.col("at")) & (F.col("component") != F.col("joined"))).select("set_id", "central").distinct(), "others")
+    near = stored(_central_links(docs, others, size, 2 * percent - 100).select(F.col("a").alias("set_id"), F.col("b").alias("central")), "near_central")
+    counts = stored(near.groupBy("central").agg((F.ceil(2 * F.count("*") / NODE_SETS) > trees).alias("crowded")), "near_counts")
+    settled = stored(copies.join(counts.where("crowded"), "central", "left_anti").select("set_id"), "settled_copies")
+    whole = copies.union(near.select("set_id", "central")).join(counts.where("not crowded").select("central"), "central").join(sets.select("set_id", "n_shingles"), "set_id")
+    return settled, _blocks(stored(_with_groups(whole.withColumnRenamed("central", "path"), groups), "copies_and_near_sets"))
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:

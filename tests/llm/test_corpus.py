@@ -82,6 +82,29 @@ def test_copies_alike_only_through_their_source_stay_together(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == {**{n: 0 for n, _ in rows}, 1000: 1000}
 
 
+def test_copies_leave_the_trees_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SETS", 40)
+    rng, written, stored = random.Random(3), [], near_duplicates.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        written.extend([table.count()] if name == "paths" else [])
+        return table
+
+    def changed(text, places):
+        return [f"new{rng.randrange(10**9)}" if at in places else word for at, word in enumerate(text)]
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    source = [f"w{n}" for n in range(200)]
+    texts = {0: source} | {n: changed(source, rng.sample(range(1, 99, 2), 9)) for n in range(1, 400)}
+    texts |= {1000 + n: changed(texts[n], rng.sample(range(101, 199, 2), 9)) for n in range(1, 9)}  # like one copy, 0.69 with the source
+    texts |= {2000 + n: changed(source, rng.sample(range(1, 199, 2), 18)) for n in range(8)}        # 0.69 with the source, like no copy
+    data = spark.createDataFrame([(n, " ".join(words)) for n, words in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(data, 2).collect()}
+    assert found == {n: n if n >= 2000 else 0 for n in texts}
+    assert sum(written[1:]) < len(texts)
+
+
 def test_similar_pairs_still_meet_deep_in_the_trees():
     rng, levels, pairs = np.random.default_rng(0), 9, 2000
     one = rng.integers(0, 1 << 16, (pairs, near_duplicates.SIGNATURE), dtype=np.uint16)
