@@ -81,7 +81,7 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
                        width: int = BIN_WIDTH, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                        feature_type: str = "exon", group_key: str = "gene_id",
                        countable_only: bool = False, exon_stats: ExonBinStats | None = None,
-                       with_strand: bool = False) -> DataFrame:
+                       with_strand: bool = False, n_records: int | None = None) -> DataFrame:
     """One row per distinct alignment record: sample_id, status and the gene it is assigned to.
 
     ``stranded`` is 'none' (strand ignored) or 'reverse' (first-in-pair and unpaired
@@ -95,7 +95,8 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     aggregation stays hash-based; the gene id is restored by a join on that key
     afterwards. Should two gene ids of the annotation share a key, the exact
     string aggregation is used instead. ``exon_stats`` passes the result of
-    :func:`exon_bin_stats` when it is known already (one annotation job saved).
+    :func:`exon_bin_stats` when it is known already (one annotation job saved), and
+    ``n_records`` the number of rows of ``alignments`` (one scan saved).
     """
     flag = F.col("flag")
     countable = (~has_bit(flag, UNMAPPED) & ~has_bit(flag, SECONDARY)
@@ -103,7 +104,9 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     recs = alignments.select(*RECORD_COLUMNS)
     if countable_only:
         recs = recs.where(countable)
-    tasks = max(alignments.sparkSession.sparkContext.defaultParallelism, ceil(alignments.count() / TASK_RECORDS))
+    if n_records is None:
+        n_records = alignments.count()
+    tasks = max(alignments.sparkSession.sparkContext.defaultParallelism, ceil(n_records / TASK_RECORDS))
     recs = recs.repartition(tasks, *RECORD_COLUMNS).withColumn(
         "blocks", F.when(countable, aligned_blocks()).otherwise(
             F.array().cast("array<struct<block_start:bigint,block_end:bigint>>")))
@@ -196,8 +199,12 @@ def assignment_summary(assignments: DataFrame) -> DataFrame:
 
 
 def alignment_samples(alignments: DataFrame) -> DataFrame:
-    """Distinct sample ids of the alignment files (a one-column scan and a distinct)."""
-    return alignments.select(names.bam_sample_id(F.col("bam_path")).alias("sample_id")).distinct()
+    """Distinct sample ids of the alignment files (a one-column scan and a distinct).
+
+    Record assignments or their counts, which name the sample of every record, serve as well.
+    """
+    sample = names.bam_sample_id(F.col("bam_path")) if "bam_path" in alignments.columns else F.col("sample_id")
+    return alignments.select(sample.alias("sample_id")).distinct()
 
 
 def sample_list(samples: DataFrame) -> list[str]:

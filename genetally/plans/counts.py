@@ -23,34 +23,36 @@ class CountResult:
     kept: DataFrame
 
 
-def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | None = None) -> CountResult:
+def count_reads(tables: Tables, *, stranded: str = "none", persist_dir: str | None = None,
+                n_records: int | None = None) -> CountResult:
     """Assign every alignment record and build the zero-filled count matrix.
 
-    The sample list comes from a one-column distinct over the alignment files. When
-    ``persist_dir`` is given the records per sample, status and gene are written there once and
-    read back, so counts and the assignment summary share one pass over the alignments;
-    otherwise counts are built from countable records only (a smaller shuffle) and
-    the summary stays a lazy plan of its own.
+    When ``persist_dir`` is given the records per sample, status and gene are written there once and
+    read back, so counts, the assignment summary and the sample list share one pass over the alignments;
+    otherwise counts are built from countable records only (a smaller shuffle), the sample list comes
+    from a one-column distinct over the alignment files and the summary stays a lazy plan of its own.
+    ``n_records`` passes the number of alignment records when it is known.
     """
     stats = counting.exon_bin_stats(counting.binned_exons(tables.gene_features))
     full = counting.record_assignments(tables.alignments, tables.gene_features, stranded=stranded,
-                                       exon_stats=stats)
+                                       exon_stats=stats, n_records=n_records)
     if persist_dir:
         counting.assignment_counts(full).write.mode("overwrite").parquet(f"{persist_dir}/assignment_counts")
         full = tables.spark.read.parquet(f"{persist_dir}/assignment_counts")
         countable = full
     else:
         countable = counting.record_assignments(tables.alignments, tables.gene_features,
-                                                stranded=stranded, countable_only=True, exon_stats=stats)
+                                                stranded=stranded, countable_only=True, exon_stats=stats,
+                                                n_records=n_records)
     summary = counting.assignment_summary(full)
     if persist_dir:
         summary.write.mode("overwrite").parquet(f"{persist_dir}/assignment_summary")
         summary = tables.spark.read.parquet(f"{persist_dir}/assignment_summary")
-    samples = counting.sample_list(counting.alignment_samples(tables.alignments))
+    samples = counting.sample_list(counting.alignment_samples(full if persist_dir else tables.alignments))
     counts = counting.assigned_counts(countable, tables.gene_features, n_genes=stats.n_genes)
     genes = annotation.exon_lists(tables.gene_features).join(
         annotation.gene_lengths(tables.gene_features).select("gene_id", "length"), "gene_id")
-    wide = counting.counts_wide(counts, genes, samples)
+    wide = counting.counts_wide(counts, genes, samples, n_genes=stats.n_genes)
     # The long tables need only the gene ids, not the exon lists and lengths of ``genes``.
     gene_ids = annotation.gene_exons(tables.gene_features).select("gene_id").distinct()
     long = counting.counts_filled(counts, gene_ids, samples)

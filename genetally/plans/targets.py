@@ -43,8 +43,12 @@ def qc_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return qc_rollup_table(reads.read_qc_summary(t.fastq_records), aln.mapping_rate(t.alignments), summary)
 
 
-def run_counts(tables: Tables, out: str, organism: str = annotation.HUMAN) -> tuple[DataFrame, count_jobs.CountResult, DataFrame]:
-    """Count-only workflow body: manifest with its reports, read filter, counting, published counts."""
+def run_counts(tables: Tables, out: str, organism: str = annotation.HUMAN,
+               n_records: int | None = None) -> tuple[DataFrame, count_jobs.CountResult, DataFrame]:
+    """Count-only workflow body: manifest with its reports, read filter, counting, published counts.
+
+    ``n_records`` passes the number of alignment records when it is known.
+    """
     spark = tables.spark
     sinks.write_parquet(design.discover_samples(tables.seq_samples, tables.fastq_files),
                         f"{out}/sample_manifest")
@@ -53,7 +57,7 @@ def run_counts(tables: Tables, out: str, organism: str = annotation.HUMAN) -> tu
     sinks.write_parquet(design.samples_without_files(tables.seq_samples, tables.fastq_files),
                         f"{out}/samples_without_reads")
     decisions = steps.filter_reads(tables, f"{out}/filtered")
-    result = count_jobs.count_reads(tables, persist_dir=f"{out}/counting")
+    result = count_jobs.count_reads(tables, persist_dir=f"{out}/counting", n_records=n_records)
     count_jobs.write_raw_matrix(result, out)
     published = count_jobs.published_counts(tables, result, organism)
     sinks.write_parquet(published, f"{out}/published_counts_long")
@@ -89,7 +93,7 @@ def raw_file_run(spark: SparkSession, sheet: str, reads_folder: str, alignments:
         part.malformed.write.mode("overwrite").parquet(f"{out}/malformed_lines/table={name}")
     tables = Tables(spark, given={"seq_samples": files.read_sample_sheet(spark, sheet), "fastq_files": listing, "gene_symbols": gene_symbols,
                                   **{name: part.rows for name, part in parts.items()}})
-    return run_counts(tables, out, organism)[0]
+    return run_counts(tables, out, organism, parts["alignments"].n_rows)[0]
 
 
 def full_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from genetally.sources import files
 
@@ -19,22 +19,25 @@ _CIGAR = r"^(\*|([0-9]+[MIDNSHPX=])+)$"
 
 @dataclass
 class Checked:
-    """``rows`` in the schema of the table they stand for; ``malformed``: file_path and line."""
+    """``rows`` in the schema of the table they stand for and their number; ``malformed``: file_path and line."""
     rows: DataFrame
     malformed: DataFrame
+    n_rows: int
 
 
 def _set_apart(parsed: DataFrame, columns: list[str], out: str) -> Checked:
     """Write ``parsed`` (columns, file_path, line, malformed) once and return its two parts.
 
-    One folder holds both, as a folder for each would have every task sort its lines.
+    One folder holds both, as a folder for each would have every task sort its lines. The rows are
+    counted while they are written, so that nobody needs to read them for their number.
     """
     line = F.when(F.col("malformed"), F.col("line")).alias("line")
     apart = parsed.select(*columns, F.col("file_path").alias("_file"), line, "malformed")
-    apart.write.parquet(out)
+    written = Observation()
+    apart.observe(written, F.count_if(~F.col("malformed")).alias("n_rows")).write.parquet(out)
     back = parsed.sparkSession.read.schema(apart.schema).parquet(out)
     return Checked(back.where(~F.col("malformed")).select(*columns),
-                   back.where("malformed").select(F.col("_file").alias("file_path"), "line"))
+                   back.where("malformed").select(F.col("_file").alias("file_path"), "line"), written.get["n_rows"])
 
 
 def _file_path() -> Column:

@@ -30,6 +30,7 @@ def test_sam(spark, tmp_path):
     assert sorted((r.pos, r.cigar, r.flag, r.nh or 0) for r in found.rows.collect()) == [(0, "*", 4, 2), (9, "5M", 0, 0), (9, "5M", 0, 2)]
     assert {r.bam_path.rsplit("/", 1)[-1] for r in found.rows.collect()} == {"s.sorted.bam"}
     assert lines_of(found) == {("s.sorted.sam", line) for line in bad}
+    assert found.n_rows == 3
 
 
 def test_fastq_goes_on_after_a_bad_line(spark, tmp_path):

@@ -85,6 +85,17 @@ def test_tasks_decide_on_a_bounded_number_of_records(spark, monkeypatch):
     assert max(r["count"] for r in held) < 200
 
 
+def test_record_counts_name_every_sample(spark):
+    """Samples without a counted read, and files without a name, belong to the list as well."""
+    feats = spark.createDataFrame([_exon("chr1", 1, 90, "G1")], FEATURE_SCHEMA)
+    alns = spark.createDataFrame([("b/s1.sorted.bam", "q", 0, "chr1", 5, 60, "9M", 1), ("b/s1.sorted.bam", "q", 0, "chr1", 5, 60, "9M", 1),
+                                  ("b/s2.sorted.bam.sorted.bam", "q", 4, "*", 0, 0, "*", None), ("b/s3.bam", None, None, None, None, None, None, None),
+                                  (None, "q", 0, "chr1", 5, 60, "9M", 1)], RECORD_SCHEMA)
+    counts = counting.assignment_counts(counting.record_assignments(alns, feats, n_records=5))
+    assert counting.sample_list(counting.alignment_samples(counts)) == [None, "s1", "s2.sorted.bam", "s3.bam"]
+    assert counting.sample_list(counting.alignment_samples(alns)) == [None, "s1", "s2.sorted.bam", "s3.bam"]
+
+
 def test_bh_adjust_matches_definition(spark):
     rng = np.random.default_rng(3)
     p = np.concatenate([rng.uniform(size=200), rng.uniform(0, 1e-4, size=20)])
