@@ -52,6 +52,12 @@ def exon_strand(flag: F.Column) -> F.Column:
     return F.when(has_bit(flag, FIRST) | ~has_bit(flag, PAIRED), opposite).when(has_bit(flag, SECOND), read_strand)
 
 
+def countable() -> F.Column:
+    """Whether a record can count for a gene: mapped, primary and the read's only alignment."""
+    return (~has_bit(F.col("flag"), UNMAPPED) & ~has_bit(F.col("flag"), SECONDARY)
+            & (F.col("nh").isNull() | (F.col("nh") == 1)))
+
+
 def binned_exons(gene_features: DataFrame, width: int = BIN_WIDTH,
                  feature_type: str = "exon", group_key: str = "gene_id") -> DataFrame:
     """Distinct exons of every gene, one row per genome bin they touch, with a gene key."""
@@ -81,7 +87,7 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
                        width: int = BIN_WIDTH, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                        feature_type: str = "exon", group_key: str = "gene_id",
                        countable_only: bool = False, exon_stats: ExonBinStats | None = None,
-                       with_strand: bool = False, n_records: int | None = None) -> DataFrame:
+                       with_strand: bool = False, n_records: int | None = None, dealt: int = 0) -> DataFrame:
     """One row per distinct alignment record: sample_id, status and the gene it is assigned to.
 
     ``stranded`` is 'none' (strand ignored) or 'reverse' (first-in-pair and unpaired
@@ -96,19 +102,20 @@ def record_assignments(alignments: DataFrame, gene_features: DataFrame, *, stran
     afterwards. Should two gene ids of the annotation share a key, the exact
     string aggregation is used instead. ``exon_stats`` passes the result of
     :func:`exon_bin_stats` when it is known already (one annotation job saved), and
-    ``n_records`` the number of rows of ``alignments`` (one scan saved).
+    ``n_records`` the number of rows of ``alignments`` (one scan saved). ``dealt`` tells among how
+    many tasks equal records lie together already; they are dealt out anew only if a task holds too many.
     """
     flag = F.col("flag")
-    countable = (~has_bit(flag, UNMAPPED) & ~has_bit(flag, SECONDARY)
-                 & (F.col("nh").isNull() | (F.col("nh") == 1)))
     recs = alignments.select(*RECORD_COLUMNS)
     if countable_only:
-        recs = recs.where(countable)
+        recs = recs.where(countable())
     if n_records is None:
         n_records = alignments.count()
-    tasks = max(alignments.sparkSession.sparkContext.defaultParallelism, ceil(n_records / TASK_RECORDS))
-    recs = recs.repartition(tasks, *RECORD_COLUMNS).withColumn(
-        "blocks", F.when(countable, aligned_blocks()).otherwise(
+    tasks = ceil(n_records / TASK_RECORDS)
+    if not dealt or tasks > dealt:
+        recs = recs.repartition(max(alignments.sparkSession.sparkContext.defaultParallelism, tasks), *RECORD_COLUMNS)
+    recs = recs.withColumn(
+        "blocks", F.when(countable(), aligned_blocks()).otherwise(
             F.array().cast("array<struct<block_start:bigint,block_end:bigint>>")))
     if stranded == "reverse" or with_strand:
         recs = recs.withColumn("want_strand", exon_strand(flag))

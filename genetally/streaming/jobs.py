@@ -48,16 +48,18 @@ def stream_gene_counts(spark: SparkSession, alignments_path: str, gene_features:
                        table: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Maintain per-gene, per-sample counts of assigned reads from streamed alignment files.
 
-    Identical records are dropped across batches by the stream's de-duplication
-    state; each batch's new records are assigned with the batch counting plan and
-    their counts added to the previous snapshot.
+    Records that can't count are left out first. Identical records are dropped across batches by
+    the stream's de-duplication state; each batch's new records are assigned with the batch
+    counting plan, in the tasks where that left them, and their counts added to the previous snapshot.
     """
     schema = spark.read.parquet(alignments_path).schema
-    stream = _source(spark, alignments_path, schema, max_files).select(*RECORD_COLUMNS).dropDuplicates(
-        list(RECORD_COLUMNS))
+    # Batches keep their partitioning by these columns only under names of their own.
+    keys = [f"record_{c}" for c in RECORD_COLUMNS]
+    stream = _source(spark, alignments_path, schema, max_files).where(counting.countable()).select(
+        *[F.col(c).alias(key) for c, key in zip(RECORD_COLUMNS, keys)]).dropDuplicates(keys)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        asg = counting.record_assignments(batch, gene_features)
+        asg = counting.record_assignments(batch.toDF(*RECORD_COLUMNS), gene_features, dealt=batch.rdd.getNumPartitions())
         inc = counting.assigned_counts(asg, gene_features)
         prev = snapshots.latest(spark, table, COUNTS_SCHEMA, before=batch_id)
         merged = prev.unionByName(inc).groupBy("gene_id", "sample_id").agg(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from genetally.operators import counting
 from genetally.sources.tables import Tables
 from genetally.streaming import jobs
+from test_operators import FEATURE_SCHEMA, RECORD_SCHEMA, _exon
 
 
 def _rows(df):
@@ -33,6 +35,22 @@ def test_gene_counts_resume_after_stop(spark, data_root, tmp_path):
     assert _rows(got) == _rows(want)
 
 
+@pytest.mark.parametrize("task_records, shuffled", [(1000, False), (2, True)])
+def test_new_records_are_shuffled_again_only_if_a_task_holds_too_many(spark, tmp_path, monkeypatch, task_records, shuffled):
+    monkeypatch.setattr(counting, "TASK_RECORDS", task_records)
+    features = spark.createDataFrame([_exon("chr1", 1, 50, "G1"), _exon("chr1", 40, 90, "G2")], FEATURE_SCHEMA)
+    record = lambda name, flag=0, pos=5, nh=1, bam="b/s1.sorted.bam": (bam, name, flag, "chr1", pos, 60, "9M", nh)
+    rows = [*[record(f"q{n}") for n in range(30)], record("q1"), record("no tag", nh=None), record("no file", bam=None), record("none", flag=None),
+            record("unmapped", 4), record("secondary", 256), record("multi", nh=2), record("both genes", pos=40), record("outside", pos=200)]
+    for n in range(2):  # the second delivery repeats the first
+        spark.createDataFrame(rows + [record(f"late{n}", pos=70)], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    plans, write = [], jobs.snapshots.write
+    monkeypatch.setattr(jobs.snapshots, "write", lambda df, *args: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *args)))
+    found = jobs.stream_gene_counts(spark, f"{tmp_path}/inbox", features, f"{tmp_path}/table", f"{tmp_path}/checkpoint", max_files=1)
+    assert _rows(found) == {("G1", "s1", 31), ("G1", None, 1), ("G2", "s1", 2)}
+    assert len(plans) == 2 and ("Exchange hashpartitioning(bam_path" in plans[0]) == shuffled
+
+
 def test_manifest_upsert_is_idempotent(spark, data_root, tmp_path):
     listing = Tables(spark, f"{data_root}/sf0.001").fastq_files
     inbox, table, ckpt = str(tmp_path / "inbox"), str(tmp_path / "manifest"), str(tmp_path / "ckpt")
