@@ -49,6 +49,17 @@ def test_transcript_coverage_equals_counting_every_base(spark):
     assert all(r.value.count("\t") == 8 for r in lines) and lines
 
 
+def test_coverage_meets_the_exons_once_and_needs_a_sample(spark):
+    features = spark.createDataFrame([_exon("chr1", 1, 20, "G", "-", "T"), _exon("chr1", 11, 30, "G", "-", "T")], FEATURE_SCHEMA)
+    rows = [("b/s.bam", f"q{n}", 0, "chr1", 5, 60, "10M", 1) for n in range(3)] + [("b/s.bam", "q9", 0, "chr1", 12, 60, "40M", 1)]
+    odd = [(None, "q", 0, "chr1", 5, 60, "10M", 1), ("b/odd.bam", "q", None, "chr1", 5, 60, "10M", 1), ("b/odd.bam", "q", 0, None, 5, 60, "10M", 1),
+           ("b/odd.bam", "q", 0, "chr1", None, 60, "10M", 1), ("b/odd.bam", "q", 0, "chr1", 5, 60, None, 1)]
+    table = coverage.transcript_coverage(spark.createDataFrame(rows + rows[:2] + odd, RECORD_SCHEMA), features)
+    assert [tuple(r) for r in table.collect()] == [("s.bam", "T", 30, 26, (3 * 10 + 19) / 30, False)]
+    plan = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert len([line for line in plan if "LogicalRDD" in line and "cigar#" in line]) == 1
+
+
 def test_isoform_shares(spark):
     def line(sample, gene, transcript, fpkm, feature="transcript"):
         attributes = f'gene_id "{gene}"; transcript_id "{transcript}"; FPKM "{fpkm}";'
